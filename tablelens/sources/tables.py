@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # The 23 bureau features of a credit applicant, in the order of the entry form.
 CREDIT_FEATURES = [
@@ -83,9 +93,46 @@ SCHEMAS_DDL = {
 MARKETPLACE_TABLES = ["shop_orders", "order_lines", "payments", "reviews", "products", "sellers", "shoppers"]
 
 
+_SIMPLE_TYPES = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _parse_type(text: str) -> DataType:
+    text = text.strip()
+    if text.startswith("decimal(") and text.endswith(")"):
+        precision, scale = text[len("decimal(") : -1].split(",")
+        return DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[text]
+
+
+def _split_ddl(ddl: str) -> list[str]:
+    parts, depth, cur = [], 0, []
+    for ch in ddl:
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    parts.append("".join(cur))
+    return [p.strip() for p in parts if p.strip()]
+
+
 def schema_of(name: str) -> StructType:
-    """The declared schema of a stored table."""
-    return StructType.fromDDL(SCHEMAS_DDL[name])
+    """The declared schema of a stored table (built without a running session)."""
+    fields = []
+    for item in _split_ddl(SCHEMAS_DDL[name]):
+        col, typ = item.split(" ", 1)
+        fields.append(StructField(col, _parse_type(typ), True))
+    return StructType(fields)
 
 
 def table_path(data_dir: str, name: str) -> str:
