@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablelens.operators import commerce
 from tablelens.session import work_path
 from tablelens.sources.csv import read_csv, write_csv
-from tablelens.sources.storage import import_tables, keyed_layout
+from tablelens.sources.storage import LAYOUT_KEYS, import_tables, keyed_layout
 from tablelens.sources.tables import MARKETPLACE_TABLES, read_table, schema_of, table_path
 
 
@@ -74,3 +74,15 @@ def run_commerce_report(spark: SparkSession, data_dir: str, out_dir: str | None
     for c in counts[1:]:
         report = report.unionByName(c)
     return report
+
+
+COMMERCE_IMPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS n_rows FROM {name}" for name in MARKETPLACE_TABLES
+)
+
+KEYED_LAYOUT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{key}' AS layout_key, COUNT(*) AS n_rows FROM {name}"
+    for name, key in LAYOUT_KEYS.items()
+)
+
+CSV_EXPORT_SQL = "SELECT * FROM passengers"

@@ -243,7 +243,7 @@ OUTCOME_SHARES_SQL = f"WITH c AS ({_CLEANED_SQL}), s AS (\n" + _union(
         for g in SHARE_COLUMNS
     ]
 ) + """)
-SELECT by_column, by_value, Survived, n, SUM(n) OVER (PARTITION BY by_column, by_value) AS group_total,
+SELECT by_column, by_value, Survived, n, CAST(SUM(n) OVER (PARTITION BY by_column, by_value) AS BIGINT) AS group_total,
        100.0 * n / SUM(n) OVER (PARTITION BY by_column, by_value) AS pct
 FROM s"""
 

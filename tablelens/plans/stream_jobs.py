@@ -47,3 +47,19 @@ def run_score_requests_stream(
     requests = jobs.read_stream(spark, table_files(data_dir, "score_requests"), schema_of("score_requests"), max_files_per_trigger=1)
     jobs.await_all(jobs.start_request_scoring(requests, model, f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
+
+
+# After the whole stream is processed the maintained results equal the batch queries.
+ORDER_STATUS_STREAM_SQL = """
+SELECT order_status, CAST(COUNT(*) AS BIGINT) AS n_orders
+FROM shop_orders GROUP BY order_status ORDER BY n_orders DESC
+"""
+
+MONTHLY_SALES_STREAM_SQL = """
+SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+       CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month,
+       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS n_orders,
+       CAST(SUM(p.payment_value) AS DECIMAL(22,2)) AS revenue
+FROM shop_orders o JOIN payments p ON o.order_id = p.order_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
