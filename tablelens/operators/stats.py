@@ -31,9 +31,9 @@ def _r(tag: str, diagonal: bool = False):
     sx, sy = F.col(f"sx_{tag}"), F.col(f"sy_{tag}")
     if diagonal:
         return F.when(sx > 0, F.lit(1.0))
-    r = F.try_divide(F.col(f"cov_{tag}"), sx * sy)
-    r = F.when((sx > 0) & (sy > 0), r)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least and greatest skip nulls, so clamp first and null out undefined values after.
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col(f"cov_{tag}"), sx * sy)))
+    return F.when((sx > 0) & (sy > 0) & F.col(f"cov_{tag}").isNotNull(), r)
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
