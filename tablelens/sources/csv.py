@@ -1,13 +1,14 @@
 """CSV reading and writing.
 
-Reading binds columns by header name, never by position, and turns null tokens into nulls
+Reading binds columns by header name, never by position. Empty unquoted fields are null,
+quoted empty strings stay empty strings, and null tokens (``NA`` by default) become null
 before any type is decided. Types come either from a declared schema (cast by name) or are
 inferred in one distributed pass that checks, per column, whether every present value parses
 as an integer, a long or a double.
 
 Writing produces UTF-8 CSV with a header line and no row-number column: text with commas or
 quotes is quoted and inner quotes are doubled, nulls are empty fields and empty strings are
-written as ``""`` so the two stay apart.
+written as ``""`` so the two stay apart. Edge spaces are kept on both sides.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from pyspark.sql.types import StructType
 
 from tablelens.sources.tables import MissingColumnsError
 
-NULL_TOKENS = ("", "NA")
+NULL_TOKENS = ("NA",)
+
+# Marks an unquoted empty field while parsing, so it reads as null while a quoted empty
+# string ("") stays an empty string.
+_EMPTY_FIELD = "\u0000"
 
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -28,12 +33,18 @@ def _raw(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
         spark.read.options(**_CSV_OPTIONS)
         .option("inferSchema", "false")
         .option("multiLine", str(multiline).lower())
+        .option("nullValue", _EMPTY_FIELD)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
 def _null_tokens(df: DataFrame, tokens: tuple[str, ...]) -> DataFrame:
+    if not tokens:
+        return df
     return df.select(*[F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
@@ -96,6 +107,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .options(**_CSV_OPTIONS)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
