@@ -10,21 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 1000
-
+from tablelens.functions.quantiles import quantile_row
 
-def _quartile_array() -> object:
-    return F.array(F.lit(0.25), F.lit(0.75))
+MAX_LEVELS = 1000
 
 
 def fill_median(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace nulls by the column's exact median (linear interpolation). All-null columns stay null."""
     if not cols:
         return df
-    medians = df.agg(*[F.median(F.col(c).cast("double")).alias(f"__med_{c}") for c in cols])
+    medians = quantile_row(df, cols, [0.5], prefix="__med_")
     filled = df.crossJoin(F.broadcast(medians))
     out = [
-        (F.coalesce(F.col(c), F.col(f"__med_{c}").cast(df.schema[c].dataType)).alias(c) if c in cols else F.col(c))
+        (F.coalesce(F.col(c), F.col(f"__med_{c}")[0].cast(df.schema[c].dataType)).alias(c) if c in cols else F.col(c))
         for c in df.columns
     ]
     return filled.select(*out)
@@ -62,7 +60,7 @@ def clean_passengers(passengers: DataFrame) -> DataFrame:
 
 def iqr_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """One row with ``<col>__lower`` and ``<col>__upper`` per column: ``q25 - k*IQR`` and ``q75 + k*IQR``."""
-    wide = df.agg(*[F.percentile(F.col(c).cast("double"), _quartile_array()).alias(f"__q_{c}") for c in cols])
+    wide = quantile_row(df, cols, [0.25, 0.75], prefix="__q_")
     out = []
     for c in cols:
         q1, q3 = F.col(f"__q_{c}")[0], F.col(f"__q_{c}")[1]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import days_between, month_start, truncated_mean
+from tablelens.functions.ranking import rank_desc_within
 
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
@@ -189,14 +190,18 @@ def order_amounts(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def monthly_order_rank(orders: DataFrame, payments: DataFrame, top_n: int | None = None) -> DataFrame:
     """Every paid order ranked within its purchase month by total payment; ties share a rank.
 
-    With ``top_n`` only ranks up to ``top_n`` are kept (ties kept too); the filter on the rank
-    lets Spark cut each partition down to its top rows before the shuffle.
+    The full ranking splits each month into amount ranges ranked in parallel
+    (:func:`tablelens.functions.ranking.rank_desc_within`), so a busy month is not sorted in
+    one task. With ``top_n`` only ranks up to ``top_n`` are kept (ties kept too); there the
+    filter on a plain rank window lets Spark keep each partition's top rows before the shuffle.
     """
-    ranked = order_amounts(orders, payments).withColumn(
-        "rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("amount"))).cast("int")
-    )
-    if top_n is not None:
-        ranked = ranked.where(F.col("rank") <= top_n)
+    amounts = order_amounts(orders, payments)
+    if top_n is None:
+        ranked = rank_desc_within(amounts, "month", "amount", name="rank")
+    else:
+        ranked = amounts.withColumn(
+            "rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("amount"))).cast("int")
+        ).where(F.col("rank") <= top_n)
     return ranked.select("month", "order_id", "amount", "rank")
 
 

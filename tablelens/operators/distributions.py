@@ -12,15 +12,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.quantiles import quantile_row
+
 
 def box_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values inside the fences) and outlier counts per column."""
-    quart = df.agg(
-        *[
-            F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"__q_{c}")
-            for c in cols
-        ]
-    )
+    quart = quantile_row(df, cols, [0.25, 0.5, 0.75], prefix="__q_")
     fences = quart.select(
         *[
             x

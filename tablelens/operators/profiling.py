@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tablelens.functions.columns import present
+from tablelens.functions.quantiles import quantile_row
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
@@ -61,8 +62,10 @@ def schema_profile(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min, exact quartiles and max per numeric column.
 
-    Quartiles interpolate linearly between neighbours, as ``percentile`` does (1, 2, 3, 4 give
-    1.75, 2.5, 3.25). Nulls are ignored; a column without values gives null statistics.
+    Quartiles interpolate linearly between neighbours (1, 2, 3, 4 give 1.75, 2.5, 3.25) and are
+    found without holding a column's distinct values in one task (see
+    :mod:`tablelens.functions.quantiles`). Nulls are ignored; a column without values gives
+    null statistics.
     """
     cols = cols or numeric_columns(df)
     aggs = []
@@ -73,10 +76,9 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
             F.avg(x).alias(f"m{i}"),
             F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
-    wide = df.agg(*aggs)
+    wide = df.agg(*aggs).crossJoin(quantile_row(df, cols, [0.25, 0.5, 0.75], prefix="q_"))
     return _rows(
         wide,
         [
@@ -86,9 +88,9 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
                 F.col(f"m{i}").alias("mean"),
                 F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("std"),
                 F.col(f"lo{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("q25"),
-                F.col(f"q{i}")[1].alias("q50"),
-                F.col(f"q{i}")[2].alias("q75"),
+                F.col(f"q_{c}")[0].alias("q25"),
+                F.col(f"q_{c}")[1].alias("q50"),
+                F.col(f"q_{c}")[2].alias("q75"),
                 F.col(f"hi{i}").alias("max"),
             )
             for i, c in enumerate(cols)
