@@ -205,16 +205,49 @@ def monthly_order_rank(orders: DataFrame, payments: DataFrame, top_n: int | None
     return ranked.select("month", "order_id", "amount", "rank")
 
 
-def item_price_gaps(items: DataFrame, order_by: str = "price") -> DataFrame:
+def item_price_gaps(items: DataFrame, order_by: str = "price", split_above: int = 100_000, buckets: int = 64) -> DataFrame:
     """Each line's price gap to the previous line of its order.
 
     Lines are ordered by ``order_by`` (price by default), ties broken by ``order_item_id``
     and ``product_id``; the first line of an order has no previous price.
+
+    An order with more than ``split_above`` lines is cut into ranges of ``order_by`` at
+    approximate quantiles, so its lines are ordered in several tasks; the first line of each
+    range takes its previous price from the last line of the range before (a table of one row
+    per range of the large orders). Equal ``order_by`` values stay in one range.
     """
     tie_breakers = [c for c in ("price", "order_item_id", "product_id") if c != order_by]
-    w = Window.partitionBy("order_id").orderBy(order_by, *tie_breakers)
-    prev = F.lag("price").over(w)
-    return items.select(
+    sort_key = [order_by, *tie_breakers]
+    lines = items.select("order_id", "order_item_id", "product_id", "price")
+    large = (
+        lines.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > split_above)
+        .select("order_id")
+    )
+    cuts = (
+        lines.join(large, "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.percentile_approx(order_by, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("__cuts"))
+    )
+    keyed = lines.join(cuts, "order_id", "left").withColumn(
+        "__b", F.coalesce(F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(order_by))), F.lit(0))
+    )
+    last_of_range = (
+        keyed.where(F.col("__cuts").isNotNull())
+        .groupBy("order_id", "__b")
+        .agg(F.max_by("price", F.struct(*sort_key)).alias("__last"))
+    )
+    carried = last_of_range.select(
+        "order_id", "__b", F.lag("__last").over(Window.partitionBy("order_id").orderBy("__b")).alias("__carry")
+    )
+    w = Window.partitionBy("order_id", "__b").orderBy(*sort_key)
+    first_in_range = F.row_number().over(w) == 1
+    with_lag = keyed.select(
+        "order_id", "product_id", "price", "__b", F.lag("price").over(w).alias("__prev"), first_in_range.alias("__first")
+    )
+    prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
+    return with_lag.join(carried, ["order_id", "__b"], "left").select(
         "order_id",
         "product_id",
         "price",

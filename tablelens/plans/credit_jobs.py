@@ -38,19 +38,36 @@ def labelled_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
-def published_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The boosted-tree model with the published settings, fitted on the training applicants.
+def candidate_settings(best: dict | None = None) -> dict[str, tuple[str, dict]]:
+    """Classifier kind and settings of each candidate; ``best`` overrides the tuned depth and rate."""
+    tuned = dict(modeling.TUNED_BOOSTING)
+    if best:
+        tuned.update(best)
+    return {
+        "boosted_default": ("boosted", {}),
+        "boosted_tuned": ("boosted", tuned),
+        "forest": ("forest", {}),
+    }
 
-    Fitted once per application and data folder; later calls reuse it.
-    """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "tuned")
+
+def fitted_candidate(spark: SparkSession, data_dir: str, kind: str, settings: dict) -> PipelineModel:
+    """A candidate fitted on the training applicants, fitted once per application, data folder
+    and settings; later calls (scoring, comparison, saving) reuse it."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, tuple(sorted(settings.items())))
     with _LOCK:
         if key not in _MODELS:
             train, _ = labelled_split(spark, data_dir)
-            _MODELS[key] = modeling.fit_model(train, modeling.boosted_trees(**modeling.TUNED_BOOSTING))
+            clf = modeling.boosted_trees(**settings) if kind == "boosted" else modeling.random_forest(**settings)
+            _MODELS[key] = modeling.fit_model(train, clf)
         return _MODELS[key]
 
 
+def published_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The boosted-tree model with the published settings, fitted on the training applicants."""
+    kind, settings = candidate_settings()["boosted_tuned"]
+    return fitted_candidate(spark, data_dir, kind, settings)
+
+
 def _sql_features(expr) -> str:
     return ", ".join(expr(c) for c in _F)
 
@@ -177,41 +194,30 @@ FROM r
 """
 
 
-def _train_and_test(spark: SparkSession, data_dir: str, classifier) -> DataFrame:
+def _held_out_report(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:
     train, test = labelled_split(spark, data_dir)
-    model = modeling.fit_model(train, classifier)
     counts = train.agg(F.count(F.lit(1)).alias("n_train")).crossJoin(test.agg(F.count(F.lit(1)).alias("n_test")))
-    return model, counts.crossJoin(modeling.test_auc(model, test))
+    return counts.crossJoin(modeling.test_auc(model, test))
 
 
 def run_train_boosted(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Boosted trees with the published settings; saves the fitted model; reports held-out AUC."""
-    model, report = _train_and_test(spark, data_dir, modeling.boosted_trees(**modeling.TUNED_BOOSTING))
+    model = published_model(spark, data_dir)
     model.write().overwrite().save(out_path or work_path(spark, "boosted_model"))
-    return report
+    return _held_out_report(spark, data_dir, model)
 
 
 def run_train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, report = _train_and_test(spark, data_dir, modeling.random_forest())
-    return report
-
-
-def _candidates(best: dict | None = None) -> dict:
-    tuned = dict(modeling.TUNED_BOOSTING)
-    if best:
-        tuned.update(best)
-    return {
-        "boosted_default": modeling.boosted_trees(),
-        "boosted_tuned": modeling.boosted_trees(**tuned),
-        "forest": modeling.random_forest(),
-    }
+    kind, settings = candidate_settings()["forest"]
+    return _held_out_report(spark, data_dir, fitted_candidate(spark, data_dir, kind, settings))
 
 
-def _compare(spark: SparkSession, data_dir: str, candidates: dict) -> tuple[DataFrame, dict]:
-    train, test = labelled_split(spark, data_dir)
+def _compare(spark: SparkSession, data_dir: str, best: dict | None = None) -> tuple[DataFrame, dict]:
+    """Test-fifth AUC of every candidate, all fitted on the same training rows."""
+    _, test = labelled_split(spark, data_dir)
     models, reports = {}, []
-    for name, clf in candidates.items():
-        models[name] = modeling.fit_model(train, clf)
+    for name, (kind, settings) in candidate_settings(best).items():
+        models[name] = fitted_candidate(spark, data_dir, kind, settings)
         reports.append(modeling.test_auc(models[name], test).select(F.lit(name).alias("model"), "auc"))
     table = reports[0]
     for r in reports[1:]:
@@ -221,7 +227,7 @@ def _compare(spark: SparkSession, data_dir: str, candidates: dict) -> tuple[Data
 
 def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default boosted trees, tuned boosted trees and a random forest on the same split."""
-    table, _ = _compare(spark, data_dir, _candidates())
+    table, _ = _compare(spark, data_dir)
     base = table.where(F.col("model") == "boosted_default").select(F.col("auc").alias("__base"))
     return (
         table.crossJoin(F.broadcast(base))
@@ -246,7 +252,7 @@ def run_credit_model_training(spark: SparkSession, data_dir: str, out_path: str
     fifth, save the best as one unit (medians, feature order, preprocessing order, model)."""
     train, _ = labelled_split(spark, data_dir)
     _, _, best = modeling.grid_search(train, "applicant_id")
-    table, models = _compare(spark, data_dir, _candidates(best))
+    table, models = _compare(spark, data_dir, best)
     rows = table.collect()
     winner = max(rows, key=lambda r: (r["auc"] if r["auc"] is not None else -1.0))["model"]
     path = out_path or work_path(spark, "credit_model")

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.sources.tables import MARKETPLACE_TABLES, conform
+from tablelens.sources.csv import read_csv
+from tablelens.sources.tables import MARKETPLACE_TABLES, conform, schema_of
 
 # Join key of each marketplace table.
 LAYOUT_KEYS = {
@@ -53,6 +54,22 @@ def import_tables(spark: SparkSession, frames: dict[str, DataFrame], out_dir: st
     return _union_all(counts)
 
 
+def import_csv_tables(
+    spark: SparkSession, paths: dict[str, str], out_dir: str, null_tokens: tuple[str, ...] = ("NA",)
+) -> DataFrame:
+    """Load CSV exports (header row, any column order) into typed tables under ``out_dir``.
+
+    Each file set is bound by header name to its table's declared schema (failing on missing
+    columns), values are cast by name, and the tables are written and registered as in
+    :func:`import_tables`. Quoted text may span lines (review messages carry line breaks).
+    """
+    frames = {
+        name: read_csv(spark, path, schema=schema_of(name), null_tokens=null_tokens, multiline=True, table=name)
+        for name, path in paths.items()
+    }
+    return import_tables(spark, frames, out_dir)
+
+
 def keyed_layout(
     spark: SparkSession,
     frames: dict[str, DataFrame],
@@ -86,4 +103,4 @@ def keyed_layout(
     return _union_all(counts)
 
 
-__all__ = ["LAYOUT_KEYS", "MARKETPLACE_TABLES", "import_tables", "keyed_layout"]
+__all__ = ["LAYOUT_KEYS", "MARKETPLACE_TABLES", "import_csv_tables", "import_tables", "keyed_layout"]

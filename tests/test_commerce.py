@@ -161,3 +161,31 @@ def test_describe_numeric_approx_rank_error(spark, sf001):
             v = rows[col][name]
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_price_gaps_split_large_orders_like_one_sort(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = [("big", i, f"p{rng.randint(0, 30)}", "s", Decimal(rng.choice(["1.00", "2.50", "2.50", str(rng.randint(1, 400))]))) for i in range(600)]
+    rows += [("small", i, "q", "s", Decimal(i)) for i in range(3)]
+    lines = _lines(spark, rows).repartition(5)
+    split = commerce.item_price_gaps(lines, split_above=50, buckets=8)
+    whole = commerce.item_price_gaps(lines, split_above=10**9)
+    assert normalise(split.collect()) == normalise(whole.collect())
+
+
+def test_rank_by_value_ranges_matches_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tablelens.functions.ranking import rank_desc_within
+
+    rng = random.Random(9)
+    rows = [("hot", rng.choice([None, 5, 5, rng.randint(0, 1000)])) for _ in range(2000)] + [("cold", v) for v in (3, 3, 1)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(6).withColumn("id", F.monotonically_increasing_id())
+    got = rank_desc_within(df, "g", "v", buckets=16).select("id", "rank")
+    want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))).alias("rank"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
