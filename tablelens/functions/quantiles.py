@@ -11,7 +11,8 @@ neighbours) without that limit:
    is located in one range;
 4. only the ranges that hold a wanted rank are ordered, each in its own task.
 
-Everything stays one lazy plan; nothing is collected to the Spark driver.
+The value counts of step 1 are checkpointed (one job) so the later passes do not re-read the
+input; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.session import checkpoint_root
+
 
 def _long(df: DataFrame, cols: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])
@@ -28,7 +31,10 @@ def _long(df: DataFrame, cols: list[str]) -> DataFrame:
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], buckets: int = 64) -> DataFrame:
     """One row per column: ``column``, ``n`` (present values) and ``q``, an array of the
     quantiles in ``probs`` order (null for a column without values)."""
-    values = _long(df, cols).groupBy("column", "x").agg(F.count(F.lit(1)).alias("w"))
+    checkpoint_root(df.sparkSession)
+    # The value counts feed several passes; they are written once to the shared checkpoint
+    # folder so the input is read once and the passes read the (much smaller) counts.
+    values = _long(df, cols).groupBy("column", "x").agg(F.count(F.lit(1)).alias("w")).checkpoint()
     cut_probs = [i / buckets for i in range(1, buckets)]
     cuts = values.groupBy("column").agg(F.percentile_approx("x", cut_probs, 10 * buckets).alias("cuts"))
     bucketed = values.join(F.broadcast(cuts), "column").withColumn(

@@ -5,7 +5,8 @@ one large group (a busy month) bounds the whole job. Here each group's values ar
 ranges at approximate quantiles; every range is ranked in its own task, and the rank is
 completed by the number of rows of the group in higher ranges, read from a small table of
 range sizes. Equal values always fall in the same range, so ties share a rank exactly as with
-``rank()``. The two helper tables have one row per group and per (group, range); AQE
+``rank()``. The rows are hash-partitioned once by (group, range); the range sizes and the
+ranking both read that one exchange. The two helper tables have one row per group and per (group, range); AQE
 broadcasts them when they are small, which is the usual case (groups such as months).
 """
 
@@ -14,12 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.session import checkpoint_root
+
 
 def rank_desc_within(df: DataFrame, group: str, value: str, name: str = "rank", buckets: int = 64) -> DataFrame:
     """Adds ``name``: 1 plus the number of rows of the same group with a strictly larger value.
 
     Rows with a null value rank after every present value of their group, tied with each other.
     """
+    checkpoint_root(df.sparkSession)
+    # The input feeds three passes (cuts, range sizes, ranking); it is written once to the
+    # shared checkpoint folder instead of being recomputed for each.
+    df = df.checkpoint()
     cut_probs = [i / buckets for i in range(1, buckets)]
     cuts = df.where(F.col(value).isNotNull()).groupBy(group).agg(
         F.percentile_approx(value, cut_probs, 10 * buckets).alias("__cuts")
@@ -28,7 +35,7 @@ def rank_desc_within(df: DataFrame, group: str, value: str, name: str = "rank",
     bucketed = df.join(cuts, group, "left").withColumn(
         "__b",
         F.when(v.isNull(), F.lit(-1)).otherwise(F.size(F.filter(F.coalesce(F.col("__cuts"), F.array()), lambda c: c < v))),
-    ).drop("__cuts")
+    ).drop("__cuts").repartition(group, "__b")
     sizes = bucketed.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("__n"))
     above = sizes.select(
         group,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import days_between, month_start, truncated_mean
 from tablelens.functions.ranking import rank_desc_within
+from tablelens.session import checkpoint_root
 
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
@@ -225,26 +226,34 @@ def item_price_gaps(items: DataFrame, order_by: str = "price", split_above: int
         .where(F.col("__n") > split_above)
         .select("order_id")
     )
+    checkpoint_root(items.sparkSession)
+    # Cut points of the large orders only: one row per large order, written once so the two
+    # passes below do not recount the orders.
     cuts = (
         lines.join(large, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(F.percentile_approx(order_by, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("__cuts"))
+        .checkpoint()
     )
-    keyed = lines.join(cuts, "order_id", "left").withColumn(
-        "__b", F.coalesce(F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(order_by))), F.lit(0))
+
+    def range_of(df: DataFrame) -> DataFrame:
+        return df.withColumn("__b", F.coalesce(F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(order_by))), F.lit(0)))
+
+    w = Window.partitionBy("order_id", "__b").orderBy(*sort_key)
+    with_lag = range_of(lines.join(cuts, "order_id", "left")).select(
+        "order_id",
+        "product_id",
+        "price",
+        "__b",
+        F.lag("price").over(w).alias("__prev"),
+        (F.row_number().over(w) == 1).alias("__first"),
     )
-    last_of_range = (
-        keyed.where(F.col("__cuts").isNotNull())
+    # One row per range of the large orders: the last price of the range before it.
+    carried = (
+        range_of(lines.join(cuts, "order_id"))
         .groupBy("order_id", "__b")
         .agg(F.max_by("price", F.struct(*sort_key)).alias("__last"))
-    )
-    carried = last_of_range.select(
-        "order_id", "__b", F.lag("__last").over(Window.partitionBy("order_id").orderBy("__b")).alias("__carry")
-    )
-    w = Window.partitionBy("order_id", "__b").orderBy(*sort_key)
-    first_in_range = F.row_number().over(w) == 1
-    with_lag = keyed.select(
-        "order_id", "product_id", "price", "__b", F.lag("price").over(w).alias("__prev"), first_in_range.alias("__first")
+        .select("order_id", "__b", F.lag("__last").over(Window.partitionBy("order_id").orderBy("__b")).alias("__carry"))
     )
     prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
     return with_lag.join(carried, ["order_id", "__b"], "left").select(
@@ -379,3 +388,36 @@ def describe_numeric_approx(df: DataFrame, cols: list[str], accuracy: int = 1000
         for c in cols
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def late_delivery_rate(orders: DataFrame) -> DataFrame:
+    """Per purchase month: delivered orders, those delivered after their estimated date
+    (calendar days), and the late share in percent. Any status counts when a delivery date exists."""
+    delivered = orders.where(F.col("order_delivered_customer_date").isNotNull())
+    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    return (
+        delivered.groupBy(
+            F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month")
+        )
+        .agg(F.count(F.lit(1)).alias("n_delivered"), F.count_if(late).alias("n_late"))
+        .withColumn("pct_late", F.col("n_late") * 100.0 / F.col("n_delivered"))
+        .orderBy("year", "month")
+    )
+
+
+def payment_type_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per purchase month and payment type: payment rows, paid value and the type's share of
+    the month's paid value. The share's window runs over the aggregated rows only."""
+    months = orders.select(
+        "order_id", F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month")
+    )
+    per_type = (
+        payments.select("order_id", "payment_type", "payment_value")
+        .join(months, "order_id")
+        .groupBy("year", "month", "payment_type")
+        .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("payment_value").cast("decimal(22,2)").alias("value"))
+    )
+    month_total = F.sum("value").over(Window.partitionBy("year", "month"))
+    return per_type.withColumn(
+        "pct_value", F.try_divide(F.col("value").cast("double") * 100.0, month_total.cast("double"))
+    ).orderBy("year", "month", "payment_type")

@@ -20,7 +20,8 @@ from tablelens.sources.csv import write_csv
 from tablelens.sources.tables import CREDIT_FEATURES, read_table
 
 _F = CREDIT_FEATURES
-_MODELS: dict[tuple[str, str, str], PipelineModel] = {}
+_MODELS: dict[tuple, PipelineModel] = {}
+_GRIDS: dict[tuple, tuple] = {}
 _LOCK = threading.Lock()
 
 
@@ -240,18 +241,28 @@ def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def searched_grid(spark: SparkSession, data_dir: str) -> tuple[list[tuple], dict]:
+    """Grid-search rows ``(params, mean_auc, is_best)`` and the best settings on the training
+    applicants, searched once per application and data folder."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    with _LOCK:
+        if key not in _GRIDS:
+            train, _ = labelled_split(spark, data_dir)
+            table, _, best = modeling.grid_search(train, "applicant_id")
+            _GRIDS[key] = ([tuple(r) for r in table.collect()], best)
+        return _GRIDS[key]
+
+
 def run_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified five-fold cross-validated AUC of boosted trees over depth 3-5 and rate 0.05/0.1."""
-    train, _ = labelled_split(spark, data_dir)
-    table, _, _ = modeling.grid_search(train, "applicant_id")
-    return table
+    rows, _ = searched_grid(spark, data_dir)
+    return spark.createDataFrame(rows, "params string, mean_auc double, is_best boolean")
 
 
 def run_credit_model_training(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Select the credit model: grid search on the training rows, compare candidates on the test
     fifth, save the best as one unit (medians, feature order, preprocessing order, model)."""
-    train, _ = labelled_split(spark, data_dir)
-    _, _, best = modeling.grid_search(train, "applicant_id")
+    _, best = searched_grid(spark, data_dir)
     table, models = _compare(spark, data_dir, best)
     rows = table.collect()
     winner = max(rows, key=lambda r: (r["auc"] if r["auc"] is not None else -1.0))["model"]

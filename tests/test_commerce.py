@@ -28,6 +28,8 @@ QUERIES_WITH_SQL = [
     "top_products",
     "delivery_days_by_category",
     "delivered_lines",
+    "late_delivery_rate",
+    "payment_type_mix",
 ]
 
 

@@ -130,7 +130,7 @@ def test_model_quality_on_held_out_fifth(spark, sf001, published):
     assert modeling.test_auc(published, test).first()["auc"] >= 0.75
 
 
-def test_score_batch_contract(spark, sf001, published):
+def test_score_batch_columns_and_labels(spark, sf001, published):
     scored = kj.run_score_batch(spark, sf001)
     assert scored.columns == ["request_id", *CREDIT_FEATURES, "prob_good", "prediction", "class"]
     rows = scored.collect()
