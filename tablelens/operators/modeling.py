@@ -51,7 +51,7 @@ def holdout_split(df: DataFrame, id_col: str, test_fraction: float = 0.2, seed:
     return df.withColumn("split", F.when(_uniform(id_col, seed) < F.lit(test_fraction), "test").otherwise("train"))
 
 
-def stratified_folds(df: DataFrame, id_col: str, label_col: str, k: int = 5, seed: int = 11, buckets: int = 64) -> DataFrame:
+def stratified_folds(df: DataFrame, id_col: str, label_col: str, k: int = 5, seed: int = 11, buckets: int = 256) -> DataFrame:
     """Adds ``fold`` in 0..k-1 with fold sizes within each label differing by at most one.
 
     Rows are ordered within (label, hash bucket) by a seeded hash of the id and dealt out
@@ -77,7 +77,7 @@ def stratified_folds(df: DataFrame, id_col: str, label_col: str, k: int = 5, see
     )
 
 
-def roc_auc(df: DataFrame, score_col: str, label_col: str, buckets: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, score_col: str, label_col: str, buckets: int = 256) -> DataFrame:
     """One row ``auc``: probability that a positive scores above a negative, ties counting one half.
 
     Rows with a null score or label are left out; null when either class is empty. Scores are

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablelens.operators import credit, modeling
 from tablelens.operators.distributions import histogram
 from tablelens.session import work_path
-from tablelens.sources.csv import write_csv
+from tablelens.sources.csv import read_csv, write_csv
 from tablelens.sources.tables import CREDIT_FEATURES, read_table
 
 _F = CREDIT_FEATURES
@@ -305,7 +305,7 @@ def run_credit_batch_scoring(spark: SparkSession, data_dir: str, model_path: str
     out = out_dir or work_path(spark, "credit_batch_scoring")
     scored = modeling.score_batch(requests(spark, data_dir), model, keep=("request_id",))
     write_csv(scored, f"{out}/predictions")
-    exported = spark.read.csv(f"{out}/predictions", header=True, schema=scored.schema, enforceSchema=False)
+    exported = read_csv(spark, f"{out}/predictions", schema=scored.schema, null_tokens=(), table="predictions")
     modeling.score_summary(exported).write.parquet(f"{out}/summary")
     histogram(exported, "prob_good", bins=20).write.parquet(f"{out}/histogram")
     return exported
