@@ -13,17 +13,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import percent, round_half_even
 from tablelens.operators.credit import CreditPreprocessor, align_features
+from tablelens.session import checkpoint_root
 from tablelens.sources.tables import CREDIT_FEATURES
 
 LABEL = "label"
@@ -203,36 +204,51 @@ def grid_search(
     depths: tuple[int, ...] = GRID_DEPTHS,
     rates: tuple[float, ...] = GRID_RATES,
     base: dict | None = None,
-    parallelism: int = 4,
+    parallelism: int = 16,
     seed: int = 11,
 ):
     """Cross-validated AUC of boosted trees over depth x learning rate.
 
-    Folds are stratified by label; the preprocessing is part of the pipeline, so its medians
-    are fitted inside each training fold. Returns ``(table, cv_model)`` where the table has
-    ``params``, ``mean_auc`` and ``is_best`` (ties: smaller depth, then smaller rate).
+    Folds are stratified by label and the labelled rows with their folds are checkpointed
+    once. For each fold the preprocessing (medians) is fitted on the training part only and
+    applied to both parts; it does not depend on the tree settings, so it is fitted once per
+    fold rather than once per grid point. All ``k x grid`` tree fits then run side by side in a
+    pool of ``parallelism`` threads, each one its own Spark jobs. The mean over folds of the
+    validation AUC (exact, ties one half) picks the settings.
+
+    Returns ``(table, fold_aucs, best)``: the table has ``params``, ``mean_auc`` and ``is_best``
+    (ties: smaller depth, then smaller rate); ``best`` holds ``maxDepth`` and ``stepSize``.
     """
     settings = dict(TUNED_BOOSTING if base is None else base)
     settings.pop("maxDepth", None)
     settings.pop("stepSize", None)
-    gbt = boosted_trees(**settings)
-    pipeline = credit_pipeline(gbt)
-    grid = ParamGridBuilder().addGrid(gbt.maxDepth, list(depths)).addGrid(gbt.stepSize, list(rates)).build()
-    folded = stratified_folds(train, id_col, LABEL, k=k, seed=seed)
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction", numBins=0),
-        foldCol="fold",
-        numFolds=k,
-        parallelism=parallelism,
-        seed=seed,
-    )
-    cv_model = cv.fit(folded)
-    rows = [(int(pm[gbt.maxDepth]), float(pm[gbt.stepSize]), float(m)) for pm, m in zip(grid, cv_model.avgMetrics)]
-    best = sorted(rows, key=lambda r: (-r[2], r[0], r[1]))[0]
+    checkpoint_root(train.sparkSession)
+    folded = stratified_folds(train, id_col, LABEL, k=k, seed=seed).checkpoint()
+    prepared = {}
+    for fold in range(k):
+        fit_rows = folded.where(F.col("fold") != fold)
+        held_out = folded.where(F.col("fold") == fold)
+        pre = CreditPreprocessor().fit(fit_rows)
+        assembler = VectorAssembler(inputCols=pre.output_columns(), outputCol="features", handleInvalid="keep")
+        to_vectors = PipelineModel(stages=[pre, assembler])
+        prepared[fold] = (to_vectors.transform(fit_rows), to_vectors.transform(held_out))
+    grid = [(d, r) for d in depths for r in rates]
+
+    def fit_and_score(task: tuple[int, int, float]) -> tuple[int, int, float, float]:
+        fold, depth, rate = task
+        fit_rows, held_out = prepared[fold]
+        model = boosted_trees(maxDepth=depth, stepSize=rate, **settings).fit(fit_rows)
+        scored = model.transform(held_out).select(prob_good().alias("p"), LABEL)
+        return fold, depth, rate, roc_auc(scored, "p", LABEL).first()["auc"]
+
+    tasks = [(fold, d, r) for fold in range(k) for d, r in grid]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fit_and_score, tasks))
+    fold_aucs = {(d, r): [auc for _, dd, rr, auc in results if (dd, rr) == (d, r)] for d, r in grid}
+    rows = [(d, r, sum(a) / len(a)) for (d, r), a in fold_aucs.items()]
+    best = sorted(rows, key=lambda row: (-row[2], row[0], row[1]))[0]
     spark = train.sparkSession
     table = spark.createDataFrame(
         [(f"depth={d},rate={r}", m, (d, r, m) == best) for d, r, m in rows], "params string, mean_auc double, is_best boolean"
     )
-    return table, cv_model, {"maxDepth": best[0], "stepSize": best[1]}
+    return table, fold_aucs, {"maxDepth": best[0], "stepSize": best[1]}

@@ -177,3 +177,15 @@ def test_train_forest_quality(spark, sf001):
     row = kj.run_train_forest(spark, sf001).first()
     assert row["auc"] >= 0.75
     assert row["n_train"] + row["n_test"] == kj.applicants(spark, sf001).count()
+
+
+def test_grid_search_picks_one_best_row(spark, sf001):
+    train, _ = kj.labelled_split(spark, sf001)
+    table, fold_aucs, best = modeling.grid_search(train, "applicant_id", depths=(2, 3), rates=(0.1, 0.3), base={"maxIter": 5})
+    rows = table.collect()
+    assert sorted(r["params"] for r in rows) == ["depth=2,rate=0.1", "depth=2,rate=0.3", "depth=3,rate=0.1", "depth=3,rate=0.3"]
+    assert sum(r["is_best"] for r in rows) == 1
+    assert all(len(a) == 5 for a in fold_aucs.values())
+    top = max(rows, key=lambda r: r["mean_auc"])
+    assert top["is_best"] and top["params"] == f"depth={best['maxDepth']},rate={best['stepSize']}"
+    assert all(0.5 < r["mean_auc"] <= 1.0 for r in rows)
