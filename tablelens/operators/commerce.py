@@ -82,13 +82,19 @@ def high_value_customers(customers: DataFrame, orders: DataFrame, payments: Data
     )
 
 
-def premium_items(items: DataFrame, products: DataFrame) -> DataFrame:
+def premium_items(items: DataFrame, products: DataFrame, broadcast_categories_up_to: int = 100_000) -> DataFrame:
     """Lines priced strictly above the mean line price of their category.
 
     The category mean is an aggregate joined back by category (a window over the category
     would put a whole category into one task). Comparing ``price * n > total`` avoids a
     rounded mean. Lines of the null category never match the equi-join, as in the
     correlated subquery this replaces.
+
+    The per-category table has at most as many rows as there are distinct categories in
+    ``products``; that count is checked on the products table (a small scan) and, when it is
+    at most ``broadcast_categories_up_to``, the table is broadcast so the lines are never
+    shuffled by category (one category may hold a large share of all lines). Beyond that the
+    join is left to AQE, which splits skewed partitions.
     """
     lines = items.select("product_id", "price").join(
         products.select("product_id", "product_category_name"), "product_id"
@@ -98,6 +104,9 @@ def premium_items(items: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_category_name")
         .agg(F.sum("price").alias("_total"), F.count(F.lit(1)).alias("_n"))
     )
+    n_categories = products.agg(F.count_distinct("product_category_name").alias("n")).first()["n"]
+    if n_categories <= broadcast_categories_up_to:
+        stats = F.broadcast(stats)
     return (
         lines.join(stats, "product_category_name")
         .where(F.col("price") * F.col("_n") > F.col("_total"))

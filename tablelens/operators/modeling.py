@@ -121,8 +121,8 @@ def boosted_trees(**params) -> GBTClassifier:
 
 
 def random_forest(**params) -> RandomForestClassifier:
-    """The random-forest candidate; by default 200 trees of depth 8."""
-    settings = {"numTrees": 200, "maxDepth": 8, "seed": 17}
+    """The random-forest candidate; by default 100 trees of depth 8."""
+    settings = {"numTrees": 100, "maxDepth": 8, "seed": 17}
     settings.update(params)
     return RandomForestClassifier(featuresCol="features", labelCol=LABEL, **settings)
 

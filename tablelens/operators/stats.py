@@ -172,7 +172,7 @@ def crosstab(df: DataFrame, rows: list[str], col: str) -> DataFrame:
     occur anywhere. Zero cells come from a pivot over the (bounded) column levels, not from
     pairing key tables.
     """
-    col_levels = levels(df.na.drop(subset=list(rows)), col)
+    col_levels = levels(df, col)
     wide = _pivot_counts(df, list(rows), col, col_levels)
     row_total = sum((F.col(f"`{v}`") for v in col_levels[1:]), F.col(f"`{col_levels[0]}`")) if col_levels else F.lit(0)
     cells = F.array(*[F.struct(F.lit(v).alias("__lvl"), F.col(f"`{v}`").cast("bigint").alias("n")) for v in col_levels])

@@ -287,9 +287,10 @@ def run_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CROSSTAB_SQL = f"""
-WITH c AS (SELECT * FROM ({_CLEANED_SQL}) WHERE Sex IS NOT NULL AND Pclass IS NOT NULL),
+WITH a AS ({_CLEANED_SQL}),
+c AS (SELECT * FROM a WHERE Sex IS NOT NULL AND Pclass IS NOT NULL),
 rk AS (SELECT Sex, Pclass, COUNT(*) AS total FROM c GROUP BY Sex, Pclass),
-ck AS (SELECT DISTINCT Survived FROM c WHERE Survived IS NOT NULL),
+ck AS (SELECT DISTINCT Survived FROM a WHERE Survived IS NOT NULL),
 cnt AS (SELECT Sex, Pclass, Survived, COUNT(*) AS n FROM c GROUP BY Sex, Pclass, Survived)
 SELECT rk.Sex, rk.Pclass, ck.Survived, COALESCE(cnt.n, 0) AS n,
        round_even(100.0 * COALESCE(cnt.n, 0) / rk.total, 1) AS pct
