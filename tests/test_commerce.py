@@ -191,3 +191,12 @@ def test_rank_by_value_ranges_matches_window_rank(spark):
     got = rank_desc_within(df, "g", "v", buckets=16).select("id", "rank")
     want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))).alias("rank"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_premium_items_without_broadcast_gives_same_rows(spark, sf001):
+    from tablelens.sources.tables import read_table
+
+    items, products = read_table(spark, sf001, "order_lines"), read_table(spark, sf001, "products")
+    broadcast = commerce.premium_items(items, products)
+    shuffled = commerce.premium_items(items, products, broadcast_categories_up_to=0)
+    assert normalise(broadcast.collect()) == normalise(shuffled.collect())
