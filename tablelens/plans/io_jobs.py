@@ -3,6 +3,8 @@ marketplace report that writes every business query to its own folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,12 +58,25 @@ def commerce_queries(t: dict[str, DataFrame], order_id: str | None) -> dict[str,
     return queries
 
 
-def run_commerce_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, order_id: str | None = None) -> DataFrame:
-    """Import the marketplace tables, run the fourteen queries on the stored copies and write
-    each result to ``out_dir/<query>``. Returns ``query, n_rows`` counted from the written results."""
+def run_commerce_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    order_id: str | None = None,
+    num_buckets: int | None = None,
+) -> DataFrame:
+    """Store the marketplace tables laid out by join key, run the fourteen queries on the
+    stored copies and write each result to ``out_dir/results/<query>``.
+
+    Orders, lines, payments and reviews share one bucketing by ``order_id``, so the per-order
+    aggregations and the joins between them read co-located buckets instead of shuffling.
+    Returns ``query, n_rows`` counted from the written results.
+    """
     out = out_dir or work_path(spark, "commerce_report")
-    import_tables(spark, {n: spark.read.parquet(table_path(data_dir, n)) for n in MARKETPLACE_TABLES}, f"{out}/tables")
-    stored = {n: spark.read.parquet(f"{out}/tables/{n}") for n in MARKETPLACE_TABLES}
+    database = "report_" + uuid.uuid4().hex[:12]
+    frames = {n: read_table(spark, data_dir, n) for n in MARKETPLACE_TABLES}
+    keyed_layout(spark, frames, f"{out}/tables", num_buckets=num_buckets, database=database)
+    stored = {n: spark.table(f"`{database}`.`{n}`") for n in MARKETPLACE_TABLES}
     if order_id is None:
         first = commerce.smallest_shared_order_id(stored["shop_orders"], stored["order_lines"]).first()
         order_id = first["order_id"] if first else None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.plans import io_jobs
+from tablelens.plans import commerce_jobs, io_jobs
 from tablelens.sources.csv import read_csv, write_csv
 from tablelens.sources.storage import import_tables, keyed_layout
 from tablelens.sources.tables import MissingColumnsError, read_table, schema_of
@@ -88,3 +88,7 @@ def test_keyed_layout_joins_without_shuffle(spark, sf0001, tmp_dir):
 def test_commerce_report_writes_each_query(spark, sf0001, tmp_dir):
     report = {r["query"]: r["n_rows"] for r in io_jobs.run_commerce_report(spark, sf0001, out_dir=f"{tmp_dir}/report").collect()}
     assert len(report) == 14 and report["top_products"] == 5
+    for name in ("monthly_sales", "category_review_score", "high_value_customers", "premium_items"):
+        written = spark.read.parquet(f"{tmp_dir}/report/results/{name}")
+        direct = getattr(commerce_jobs, f"run_{name}")(spark, sf0001)
+        assert normalise(written.collect()) == normalise(direct.collect())
