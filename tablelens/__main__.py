@@ -3,7 +3,7 @@
     python -m tablelens <job> <data_dir> [--out PATH] [--show N] [--master local[*]]
 
 ``<job>`` is the name of a job function without its ``run_`` prefix, e.g. ``monthly_sales``
-or ``passenger_eda_report``; ``python -m tablelens --list`` prints them all. With ``--out``
+or ``passenger_eda_report``; ``python -m tablelens --list`` prints them all with what each does. With ``--out``
 the result is written as Parquet, otherwise the first ``--show`` rows are printed.
 """
 
@@ -37,7 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
+        for name in sorted(available):
+            doc = (available[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:32s} {doc}")
         return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; use --list")

@@ -74,6 +74,7 @@ def _sql_features(expr) -> str:
 
 
 def run_sentinel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each missing code and of nulls per credit feature."""
     return credit.sentinel_counts(applicants(spark, data_dir))
 
 
@@ -87,6 +88,7 @@ FROM applicants"""
 
 
 def run_replace_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicants with the missing codes -7, -8 and -9 turned into nulls."""
     return credit.replace_sentinels(applicants(spark, data_dir))
 
 
@@ -98,6 +100,7 @@ REPLACE_SENTINELS_SQL = (
 
 
 def run_log1p_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicant features as ln(1 + x) after the missing codes are removed."""
     return credit.log1p_features(credit.replace_sentinels(applicants(spark, data_dir)))
 
 
@@ -109,6 +112,7 @@ LOG1P_FEATURES_SQL = (
 
 
 def run_align_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request batch checked for all 23 features, reordered, extras dropped."""
     return credit.align_features(requests(spark, data_dir), _F, keep=("request_id",))
 
 
@@ -116,6 +120,7 @@ ALIGN_FEATURES_SQL = f"SELECT request_id, {', '.join(_F)} FROM score_requests"
 
 
 def run_apply_feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests with absent features set to form defaults and a count of out-of-range values."""
     return credit.apply_feature_spec(requests(spark, data_dir), keep=("request_id",))
 
 
@@ -168,10 +173,12 @@ PREPROCESS_SQL = (
 
 
 def run_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant assigned to train or test, one fifth held out, by a seeded hash."""
     return modeling.holdout_split(applicants(spark, data_dir), "applicant_id", 0.2).select("applicant_id", "split")
 
 
 def run_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five cross-validation folds per applicant that keep the Good/Bad balance."""
     return modeling.stratified_folds(applicants(spark, data_dir), "applicant_id", "RiskPerformance", k=5).select(
         "applicant_id", "RiskPerformance", "fold"
     )
@@ -209,6 +216,7 @@ def run_train_boosted(spark: SparkSession, data_dir: str, out_path: str | None =
 
 
 def run_train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest candidate on the same split, with its held-out AUC."""
     kind, settings = candidate_settings()["forest"]
     return _held_out_report(spark, data_dir, fitted_candidate(spark, data_dir, kind, settings))
 
@@ -272,22 +280,27 @@ def run_credit_model_training(spark: SparkSession, data_dir: str, out_path: str
 
 
 def run_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request scored with the published model: probability, 0/1 prediction and label."""
     return modeling.score_batch(requests(spark, data_dir), published_model(spark, data_dir), keep=("request_id",))
 
 
 def run_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good and Bad percentages per scored request, with display labels."""
     return modeling.class_probabilities(run_score_batch(spark, data_dir), "request_id")
 
 
 def run_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows scored, rows predicted Good and their share."""
     return modeling.score_summary(run_score_batch(spark, data_dir))
 
 
 def run_score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten scored requests with the smallest ids."""
     return modeling.score_preview(run_score_batch(spark, data_dir), "request_id", n=10)
 
 
 def run_probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-bin histogram of the predicted probability of Good over the scored batch."""
     return histogram(run_score_batch(spark, data_dir), "prob_good", bins=20, lo=0.0, hi=1.0)
 
 

@@ -48,10 +48,12 @@ FROM passengers WHERE Embarked IS NOT NULL
 
 
 def run_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty rows drawn at random with a fixed seed, for a first look."""
     return profiling.sample_rows(passengers(spark, data_dir), "PassengerId", n=20, seed=42)
 
 
 def run_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column with its type and count of present values."""
     return profiling.schema_profile(passengers(spark, data_dir))
 
 
@@ -65,6 +67,7 @@ SCHEMA_PROFILE_SQL = _union(
 
 
 def run_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of each numeric column."""
     return profiling.describe_numeric(passengers(spark, data_dir), NUMERIC_COLUMNS)
 
 
@@ -80,6 +83,7 @@ DESCRIBE_NUMERIC_SQL = _union(
 
 
 def run_describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, distinct values and most frequent value of each text column."""
     return profiling.describe_categorical(passengers(spark, data_dir), TEXT_COLUMNS)
 
 
@@ -96,6 +100,7 @@ DESCRIBE_CATEGORICAL_SQL = _union(
 
 
 def run_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency and share of every value of each text column."""
     return profiling.value_counts(passengers(spark, data_dir), TEXT_COLUMNS)
 
 
@@ -110,6 +115,7 @@ FROM passengers WHERE {c} IS NOT NULL GROUP BY {c}"""
 
 
 def run_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and present counts per column with the missing percentage."""
     return profiling.missing_profile(passengers(spark, data_dir))
 
 
@@ -129,6 +135,7 @@ MISSING_PROFILE_SQL = _union(
 
 
 def run_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts per pattern of missing age, cabin and port."""
     return profiling.missing_patterns(passengers(spark, data_dir), PATTERN_COLUMNS)
 
 
@@ -154,6 +161,7 @@ CLEAN_PASSENGERS_SQL = _CLEANED_SQL
 
 
 def run_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows whose fare lies outside the 1.5 IQR fences (reported, not removed)."""
     return cleaning.iqr_outliers(cleaned(spark, data_dir), "Fare", k=1.5)
 
 
@@ -165,6 +173,7 @@ SELECT c.* FROM c, q WHERE c.Fare < q1 - 1.5 * (q3 - q1) OR c.Fare > q3 + 1.5 *
 
 
 def run_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IQR fences, outlier counts and shares for age and fare on the cleaned list."""
     return cleaning.outlier_summary(cleaned(spark, data_dir), ["Age", "Fare"], k=1.5)
 
 
@@ -181,6 +190,7 @@ FROM (SELECT QUANTILE_CONT({c}, 0.25) - 1.5 * (QUANTILE_CONT({c}, 0.75) - QUANTI
 
 
 def run_encode_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned list with sex coded male 0, female 1."""
     return cleaning.encode_values(cleaned(spark, data_dir), "Sex", cleaning.SEX_CODES)
 
 
@@ -193,6 +203,7 @@ FROM ({_CLEANED_SQL})
 
 
 def run_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Port indicators on the cleaned list, first level dropped."""
     out = cleaning.one_hot(cleaned(spark, data_dir), "Embarked", "Emb")
     return out.select("PassengerId", "Embarked", *[c for c in out.columns if c.startswith("Emb_")])
 
@@ -211,6 +222,7 @@ FROM ({_CLEANED_SQL})
 
 
 def run_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations between all numeric columns of the cleaned, encoded list."""
     return stats.correlation_matrix(encoded(cleaned(spark, data_dir)), CORRELATION_COLUMNS)
 
 
@@ -224,6 +236,7 @@ CORRELATION_MATRIX_SQL = f"WITH e AS ({_ENCODED_SQL})\n" + _union(
 
 
 def run_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each numeric column with survival, ascending."""
     return stats.target_correlations(encoded(cleaned(spark, data_dir)), "Survived", CORRELATION_COLUMNS)
 
 
@@ -233,6 +246,7 @@ TARGET_CORRELATIONS_SQL = f"WITH e AS ({_ENCODED_SQL})\n" + _union(
 
 
 def run_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivor counts and within-group percentages by sex, class and port."""
     return stats.outcome_shares(cleaned(spark, data_dir), SHARE_COLUMNS, "Survived")
 
 
@@ -249,6 +263,7 @@ FROM s"""
 
 
 def run_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivor counts by siblings or spouses and by parents or children aboard."""
     return stats.outcome_counts(cleaned(spark, data_dir), COUNT_COLUMNS, "Survived")
 
 
@@ -262,6 +277,7 @@ OUTCOME_COUNTS_SQL = f"WITH c AS ({_CLEANED_SQL})\n" + _union(
 
 
 def run_rate_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate by deck (first letter of the cabin), highest first."""
     return stats.rate_by_prefix(cleaned(spark, data_dir), "Cabin", "Survived", name="deck")
 
 
@@ -273,6 +289,7 @@ GROUP BY deck ORDER BY rate_pct DESC
 
 
 def run_outcome_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate by class and sex."""
     return stats.outcome_rate(cleaned(spark, data_dir), ["Pclass", "Sex"], "Survived")
 
 
@@ -283,6 +300,7 @@ FROM ({_CLEANED_SQL}) WHERE Pclass IS NOT NULL AND Sex IS NOT NULL GROUP BY Pcla
 
 
 def run_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival by sex and class as a contingency table with row percentages, zero cells kept."""
     return stats.crosstab(cleaned(spark, data_dir), ["Sex", "Pclass"], "Survived")
 
 
@@ -300,10 +318,12 @@ LEFT JOIN cnt ON cnt.Sex = rk.Sex AND cnt.Pclass = rk.Pclass AND cnt.Survived =
 
 
 def run_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square tests of survival against sex, class and port on the cleaned list."""
     return stats.chi_square(cleaned(spark, data_dir), SHARE_COLUMNS, "Survived", alpha=0.05)
 
 
 def run_rate_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate by ten-year age band."""
     return stats.rate_by_band(cleaned(spark, data_dir), "Age", stats.AGE_BAND_EDGES, "Survived")
 
 
@@ -321,6 +341,7 @@ SELECT band, COUNT(*) AS n, round_even(100.0 * AVG(Survived), 1) AS rate_pct FRO
 
 
 def run_rate_by_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate by family size (relatives aboard)."""
     return stats.rate_by_sum(cleaned(spark, data_dir), ["SibSp", "Parch"], "Survived", name="total")
 
 
@@ -331,6 +352,7 @@ FROM ({_CLEANED_SQL}) WHERE SibSp IS NOT NULL AND Parch IS NOT NULL GROUP BY tot
 
 
 def run_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of the numeric columns of the cleaned list."""
     return distributions.box_stats(cleaned(spark, data_dir), BOX_COLUMNS)
 
 
@@ -348,6 +370,7 @@ FROM (SELECT QUANTILE_CONT({x}::DOUBLE, 0.25) AS q1, QUANTILE_CONT({x}::DOUBLE,
 
 
 def run_grouped_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of age per survival group on a 100-point grid (violin shape)."""
     return distributions.grouped_density(cleaned(spark, data_dir), "Age", "Survived", grid=100, cut=2.0)
 
 
@@ -370,6 +393,7 @@ GROUP BY pts.Survived, pts.i, pts.x, pts.n, pts.h
 
 
 def run_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare histogram in log10 bins shared by the survival groups."""
     return distributions.log_histogram(cleaned(spark, data_dir), "Fare", "Survived", bins=50)
 
 

@@ -20,6 +20,7 @@ def table_files(data_dir: str, name: str) -> str:
 
 
 def run_order_status_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Order counts per status maintained while order files arrive."""
     work = work_dir or work_path(spark, "order_status_stream")
     orders = jobs.read_stream(spark, table_files(data_dir, "shop_orders"), schema_of("shop_orders"), max_files_per_trigger=1)
     jobs.await_all(jobs.start_order_status(orders, f"{work}/out", f"{work}/checkpoint"))
@@ -27,6 +28,7 @@ def run_order_status_stream(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def run_monthly_sales_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Monthly paid orders and revenue maintained while payment files arrive."""
     work = work_dir or work_path(spark, "monthly_sales_stream")
     payments = jobs.read_stream(spark, table_files(data_dir, "payments"), schema_of("payments"), max_files_per_trigger=1)
     orders = read_table(spark, data_dir, "shop_orders")
