@@ -198,3 +198,21 @@ def test_clean_passengers_laws(spark, sf001):
 def test_eda_report_writes_every_table(spark, sf0001, tmp_dir):
     report = {r["table_name"]: r["n_rows"] for r in pj.run_passenger_eda_report(spark, sf0001, out_dir=f"{tmp_dir}/eda").collect()}
     assert report["chi_square"] == 3 and report["correlation_matrix"] == 81 and "cleaned" in report
+
+
+@pytest.mark.parametrize("seed", [3, 8])
+def test_exact_quantiles_equal_spark_percentile(spark, seed):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tablelens.functions.quantiles import exact_quantiles
+
+    rng = random.Random(seed)
+    rows = [(rng.choice([None, rng.random() * 100, float(rng.randint(0, 20))]), float(rng.randint(0, 3))) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    got = {r["column"]: r["q"] for r in exact_quantiles(df, ["a", "b"], probs, buckets=8).collect()}
+    want = df.agg(*[F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs])).alias(c) for c in "ab"]).first()
+    for c in "ab":
+        assert got[c] == pytest.approx(want[c])
