@@ -133,7 +133,8 @@ def category_sales_rank(items: DataFrame, products: DataFrame) -> DataFrame:
     """Categories ranked by number of joined lines; ties share a rank, the null category included.
 
     Lines are counted per product before the join with products, so the join sees one row
-    per product. The rank window runs over one row per category.
+    per product. The ranking splits the categories into count ranges ranked in parallel, so
+    no single task has to sort every category.
     """
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     counts = (
@@ -141,7 +142,8 @@ def category_sales_rank(items: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_category_name")
         .agg(F.sum("_n").cast("bigint").alias("n_sales"))
     )
-    return counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("n_sales"))).cast("int"))
+    ranked = rank_desc_within(counts.withColumn("__all", F.lit(0)), "__all", "n_sales", name="rank")
+    return ranked.select("product_category_name", "n_sales", "rank")
 
 
 def delivered_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
