@@ -89,8 +89,13 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str, buckets: int = 256) -
     data = df.select(F.col(score_col).cast("double").alias("s"), F.col(label_col).cast("double").alias("y")).where(
         F.col("s").isNotNull() & F.col("y").isNotNull()
     )
-    counts = data.groupBy("s").agg(
-        F.sum(F.when(F.col("y") > 0, 1).otherwise(0)).alias("pos"), F.sum(F.when(F.col("y") > 0, 0).otherwise(1)).alias("neg")
+    checkpoint_root(df.sparkSession)
+    # The counts feed three passes (cut points, bucket offsets, running sums); they are written
+    # once so the scores (often a model's output) are computed once.
+    counts = (
+        data.groupBy("s")
+        .agg(F.sum(F.when(F.col("y") > 0, 1).otherwise(0)).alias("pos"), F.sum(F.when(F.col("y") > 0, 0).otherwise(1)).alias("neg"))
+        .checkpoint()
     )
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.agg(F.percentile_approx("s", probs, 10000).alias("c")).first()["c"] or []
