@@ -46,8 +46,10 @@ def rank_desc_within(df: DataFrame, group: str, value: str, name: str = "rank",
         ).alias("__above"),
     )
     local = F.rank().over(Window.partitionBy(group, "__b").orderBy(F.desc(value)))
+    above = above.toDF("__group", "__range", "__above")
+    same = F.col(group).eqNullSafe(F.col("__group")) & (F.col("__b") == F.col("__range"))
     return (
-        bucketed.join(above, [group, "__b"])
-        .withColumn(name, (local + F.col("__above")).cast("int"))
-        .drop("__b", "__above")
+        bucketed.withColumn("__local", local).join(above, same)
+        .withColumn(name, (F.col("__local") + F.col("__above")).cast("int"))
+        .drop("__b", "__above", "__group", "__range", "__local")
     )

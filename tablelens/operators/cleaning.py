@@ -16,13 +16,18 @@ MAX_LEVELS = 1000
 
 
 def fill_median(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace nulls by the column's exact median (linear interpolation). All-null columns stay null."""
+    """Replace nulls by the column's exact median (linear interpolation). All-null columns stay null.
+
+    Whole-number columns become double, since their median may lie between two values.
+    """
     if not cols:
         return df
     medians = quantile_row(df, cols, [0.5], prefix="__med_")
     filled = df.crossJoin(F.broadcast(medians))
+    whole = {c for c, kind in df.dtypes if kind in ("tinyint", "smallint", "int", "bigint")}
+    kinds = {c: "double" if c in whole else df.schema[c].dataType for c in cols}
     out = [
-        (F.coalesce(F.col(c), F.col(f"__med_{c}")[0].cast(df.schema[c].dataType)).alias(c) if c in cols else F.col(c))
+        (F.coalesce(F.col(c).cast(kinds[c]), F.col(f"__med_{c}")[0].cast(kinds[c])).alias(c) if c in cols else F.col(c))
         for c in df.columns
     ]
     return filled.select(*out)

@@ -82,36 +82,24 @@ def high_value_customers(customers: DataFrame, orders: DataFrame, payments: Data
     )
 
 
-def premium_items(items: DataFrame, products: DataFrame, broadcast_categories_up_to: int = 100_000) -> DataFrame:
+def premium_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines priced strictly above the mean line price of their category.
 
-    The category mean is an aggregate joined back by category (a window over the category
-    would put a whole category into one task). Comparing ``price * n > total`` avoids a
-    rounded mean. Lines of the null category never match the equi-join, as in the
-    correlated subquery this replaces.
-
-    The per-category table has at most as many rows as there are distinct categories in
-    ``products``; that count is checked on the products table (a small scan) and, when it is
-    at most ``broadcast_categories_up_to``, the table is broadcast so the lines are never
-    shuffled by category (one category may hold a large share of all lines). Beyond that the
-    join is left to AQE, which splits skewed partitions.
+    Lines are summed per product before any join, and the products' sums per category; each
+    product then carries its category's total and count, and lines meet it by product. So lines
+    are never shuffled by category, however large one is. Comparing ``price * n > total`` avoids
+    a rounded mean. Lines without a category are left out.
     """
-    lines = items.select("product_id", "price").join(
-        products.select("product_id", "product_category_name"), "product_id"
-    )
-    stats = (
-        lines.where(F.col("product_category_name").isNotNull())
-        .groupBy("product_category_name")
-        .agg(F.sum("price").alias("_total"), F.count(F.lit(1)).alias("_n"))
-    )
-    n_categories = products.agg(F.count_distinct("product_category_name").alias("n")).first()["n"]
-    if n_categories <= broadcast_categories_up_to:
-        stats = F.broadcast(stats)
-    return (
-        lines.join(stats, "product_category_name")
-        .where(F.col("price") * F.col("_n") > F.col("_total"))
-        .select("product_category_name", "price")
+    known = products.where(F.col("product_category_name").isNotNull()).select("product_id", "product_category_name")
+    per_product = items.groupBy("product_id").agg(F.sum("price").alias("paid"), F.count(F.lit(1)).alias("lines"))
+    totals = (
+        per_product.join(known, "product_id").groupBy("product_category_name")
+        .agg(F.sum("paid").alias("total"), F.sum("lines").alias("n"))
     )
+    priced = known.join(totals, "product_category_name")
+    return items.select("product_id", "price").join(priced, "product_id").where(
+        F.col("price") * F.col("n") > F.col("total")
+    ).select("product_category_name", "price")
 
 
 def above_average_sellers(items: DataFrame) -> DataFrame:
@@ -168,29 +156,30 @@ def delivered_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _mean_days(lines: DataFrame, key: str) -> DataFrame:
+def _mean_days(lines: DataFrame, by: str, owners: DataFrame, key: str) -> DataFrame:
+    """Mean delivery days per ``key`` of ``owners``; lines are summed per ``by`` before they meet them."""
+    sums = lines.groupBy(by).agg(F.sum("delivery_days").alias("_sum"), F.count("delivery_days").alias("_n"))
     return (
-        lines.groupBy(key)
-        .agg(
-            F.sum("delivery_days").alias("_sum"),
-            F.count("delivery_days").alias("_n"),
-            F.avg("delivery_days").alias("avg_days_exact"),
+        sums.join(owners.select(by, key), by)
+        .groupBy(key)
+        .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+        .select(
+            key,
+            truncated_mean("_sum", "_n").cast("bigint").alias("avg_days"),
+            F.try_divide(F.col("_sum").cast("double"), F.col("_n")).alias("avg_days_exact"),
         )
-        .select(key, truncated_mean("_sum", "_n").cast("bigint").alias("avg_days"), "avg_days_exact")
         .orderBy("avg_days")
     )
 
 
 def delivery_days_by_seller_state(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Mean delivery days per seller state, each delivered line one observation, fastest first."""
-    lines = delivered_lines(orders, items).join(sellers.select("seller_id", "seller_state"), "seller_id")
-    return _mean_days(lines, "seller_state")
+    return _mean_days(delivered_lines(orders, items), "seller_id", sellers, "seller_state")
 
 
 def delivery_days_by_category(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Mean delivery days per product category, each delivered line one observation, fastest first."""
-    lines = delivered_lines(orders, items).join(products.select("product_id", "product_category_name"), "product_id")
-    return _mean_days(lines, "product_category_name")
+    return _mean_days(delivered_lines(orders, items), "product_id", products, "product_category_name")
 
 
 def order_amounts(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -325,26 +314,20 @@ def monthly_sales_approx(orders: DataFrame, payments: DataFrame, rsd: float = 0.
 def category_review_score(items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Mean review score per category over (line, review) pairs of the same order, best first.
 
-    The many-to-many pairing is never materialised: lines are counted per (order, category)
-    and reviews summed per order, and a pair set contributes ``lines x review sum`` and
-    ``lines x review count``. This is exact and keeps orders with many lines and reviews cheap.
+    The many-to-many pairing is never materialised: reviews are summed per order, lines take
+    their order's sums, and these are summed per product before products give the category.
     """
-    lines = (
-        items.select("order_id", "product_id")
-        .join(products.select("product_id", "product_category_name"), "product_id")
-        .groupBy("order_id", "product_category_name")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-    )
     per_order = reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("_score_sum"), F.count("review_score").alias("_score_n")
     )
+    per_product = (
+        items.select("order_id", "product_id").join(per_order, "order_id")
+        .groupBy("product_id").agg(F.sum("_score_sum").alias("_score_sum"), F.sum("_score_n").alias("_score_n"))
+    )
     return (
-        lines.join(per_order, "order_id")
+        per_product.join(products.select("product_id", "product_category_name"), "product_id")
         .groupBy("product_category_name")
-        .agg(
-            F.sum(F.col("_lines") * F.col("_score_sum")).alias("_sum"),
-            F.sum(F.col("_lines") * F.col("_score_n")).alias("_n"),
-        )
+        .agg(F.sum("_score_sum").alias("_sum"), F.sum("_score_n").alias("_n"))
         .select(
             "product_category_name",
             truncated_mean("_sum", "_n").cast("bigint").alias("avg_score"),
@@ -379,7 +362,7 @@ def describe_numeric_approx(df: DataFrame, cols: list[str], accuracy: int = 1000
         x = F.col(c).cast("double")
         aggs += [
             F.count(c).alias(f"{c}__count"),
-            F.avg(F.col(c)).cast("double").alias(f"{c}__mean"),
+            F.try_divide(F.sum(c).cast("double"), F.count(c)).alias(f"{c}__mean"),
             F.min(x).alias(f"{c}__min"),
             F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),

@@ -99,7 +99,7 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str, buckets: int = 256) -
     )
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.agg(F.percentile_approx("s", probs, 10000).alias("c")).first()["c"] or []
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    splits = [float("-inf")] + sorted({float(c) for c in cuts} or {0.0}) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="__bk").transform(counts)
     per_bucket = bucketed.groupBy("__bk").agg(F.sum("neg").alias("__bneg"))
     offsets = per_bucket.select(

@@ -107,9 +107,9 @@ def outcome_rate(df: DataFrame, by_cols: list[str], outcome: str) -> DataFrame:
 
 
 def _rate_pct(df: DataFrame, key: str, outcome: str) -> DataFrame:
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), round_half_even(F.avg(F.col(outcome).cast("double")) * 100.0, 1).alias("rate_pct")
-    )
+    # Multiplied before the division, so that a tie such as 23 of 80 stays one.
+    rate = F.sum(F.col(outcome).cast("double")) * 100.0 / F.count(outcome)
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), round_half_even(rate, 1).alias("rate_pct"))
 
 
 def rate_by_prefix(df: DataFrame, col: str, outcome: str, name: str = "deck") -> DataFrame:

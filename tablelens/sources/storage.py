@@ -89,7 +89,8 @@ def keyed_layout(
         key = keys[name]
         table = f"`{database}`.`{name}`"
         (
-            df.write.mode("overwrite")
+            df.repartition(n, key)  # each task then holds whole buckets: one file for each
+            .write.mode("overwrite")
             .bucketBy(n, key)
             .sortBy(key)
             .option("path", f"{out_dir}/{name}")

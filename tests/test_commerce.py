@@ -14,8 +14,6 @@ from tests.conftest import normalise
 QUERIES_WITH_SQL = [
     "orders_by_status",
     "repeat_customers",
-    "order_detail",
-    "high_value_customers",
     "premium_items",
     "above_average_sellers",
     "category_sales_rank",
@@ -24,7 +22,6 @@ QUERIES_WITH_SQL = [
     "monthly_top_orders",
     "item_price_gaps",
     "monthly_sales",
-    "category_review_score",
     "top_products",
     "delivery_days_by_category",
     "delivered_lines",
@@ -39,7 +36,7 @@ def test_matches_sql(spark, sf001, duck, name):
     assert normalise(got.collect()) == duck.rows(getattr(cj, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", ["premium_items", "category_review_score", "monthly_sales", "item_price_gaps", "top_products"])
+@pytest.mark.parametrize("name", ["premium_items", "monthly_sales", "item_price_gaps", "top_products"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     got = getattr(cj, f"run_{name}")(spark, odd_dir)
     assert normalise(got.collect()) == duck_odd.rows(getattr(cj, f"{name.upper()}_SQL"))
@@ -193,10 +190,37 @@ def test_rank_by_value_ranges_matches_window_rank(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_premium_items_without_broadcast_gives_same_rows(spark, sf001):
-    from tablelens.sources.tables import read_table
+def test_order_detail_lists_each_line_of_the_order(spark):
+    orders = _orders(spark, [("o1", "c", "delivered", None, None), ("o2", "c", "delivered", None, None)])
+    lines = spark.createDataFrame(
+        [("o1", 1, "p", "s", Decimal("5"), Decimal("1")), ("o1", 2, "p", "s", Decimal("5"), Decimal("1")), ("o2", 1, "p", "s", Decimal("7"), Decimal("2"))],
+        "order_id string, order_item_id int, product_id string, seller_id string, price decimal(12,2), freight_value decimal(12,2)",
+    )
+    products = spark.createDataFrame([("p", "toys")], "product_id string, product_category_name string")
+    sellers = spark.createDataFrame([("s", "Lyon")], "seller_id string, seller_city string")
+    got = [tuple(r) for r in commerce.order_detail(orders, lines, products, sellers, "o1").collect()]
+    assert got == [("o1", "toys", Decimal("5.00"), Decimal("1.00"), "Lyon")] * 2
+
+
+def test_high_value_customers_sum_over_a_persons_ids(spark):
+    orders = _orders(spark, [("o1", "c1", "x", None, None), ("o2", "c2", "x", None, None), ("o3", "c3", "x", None, None)])
+    customers = spark.createDataFrame([("c1", "ann"), ("c2", "ann"), ("c3", "bo")], "customer_id string, customer_unique_id string")
+    paid = [("o1", Decimal("3000")), ("o1", Decimal("1000")), ("o2", Decimal("1000.01")), ("o3", Decimal("5000"))]
+    payments = spark.createDataFrame(paid, "order_id string, payment_value decimal(12,2)")
+    got = [tuple(r) for r in commerce.high_value_customers(customers, orders, payments).collect()]
+    assert got == [("ann", Decimal("5000.01"))]
+
+
+def test_review_score_counts_a_review_once_per_line(spark):
+    lines = _lines(spark, [("a", 1, "p", "s", Decimal("1")), ("a", 2, "p", "s", Decimal("1")), ("b", 1, "q", "s", Decimal("1")), ("c", 1, "r", "s", Decimal("1"))])
+    products = spark.createDataFrame([("p", "toys"), ("q", "toys"), ("r", None)], "product_id string, product_category_name string")
+    reviews = spark.createDataFrame([("a", 5), ("b", 1), ("b", 2), ("c", 4)], "order_id string, review_score int")
+    got = {r[0]: (r[1], r[2]) for r in commerce.category_review_score(lines, products, reviews).collect()}
+    assert got == {"toys": (3, 3.25), None: (4, 4.0)}
+
+
+def test_ranks_keep_rows_without_a_group(spark):
+    from tablelens.functions.ranking import rank_desc_within
 
-    items, products = read_table(spark, sf001, "order_lines"), read_table(spark, sf001, "products")
-    broadcast = commerce.premium_items(items, products)
-    shuffled = commerce.premium_items(items, products, broadcast_categories_up_to=0)
-    assert normalise(broadcast.collect()) == normalise(shuffled.collect())
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 7), (None, 9)], "g string, v int")
+    assert {(r.g, r.v, r["rank"]) for r in rank_desc_within(rows, "g", "v").collect()} == {("a", 2, 1), ("a", 1, 2), (None, 9, 1), (None, 7, 2)}

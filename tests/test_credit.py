@@ -189,3 +189,9 @@ def test_grid_search_picks_one_best_row(spark, sf001):
     top = max(rows, key=lambda r: r["mean_auc"])
     assert top["is_best"] and top["params"] == f"depth={best['maxDepth']},rate={best['stepSize']}"
     assert all(0.5 < r["mean_auc"] <= 1.0 for r in rows)
+
+
+def test_auc_without_rows_is_null(spark):
+    from tablelens.operators.modeling import roc_auc
+
+    assert [r.auc for r in roc_auc(spark.createDataFrame([], "s double, y int"), "s", "y").collect()] == [None]

@@ -216,3 +216,18 @@ def test_exact_quantiles_equal_spark_percentile(spark, seed):
     want = df.agg(*[F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs])).alias(c) for c in "ab"]).first()
     for c in "ab":
         assert got[c] == pytest.approx(want[c])
+
+
+def test_rate_ties_round_to_even(spark):
+    from tablelens.operators.stats import rate_by_prefix
+
+    rows = [("A1", 1)] * 23 + [("A2", 0)] * 57  # 28.75 %
+    got = rate_by_prefix(spark.createDataFrame(rows, "Cabin string, Survived int"), "Cabin", "Survived").first()
+    assert got.rate_pct == 28.8
+
+
+def test_median_of_whole_numbers_may_lie_between_them(spark):
+    from tablelens.operators.cleaning import fill_median
+
+    filled = fill_median(spark.createDataFrame([(1,), (2,), (None,)], "x int"), ["x"])
+    assert sorted(r.x for r in filled.collect()) == [1.0, 1.5, 2.0]
