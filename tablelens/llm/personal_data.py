@@ -65,7 +65,8 @@ class Kind:
     """One kind of personal data.
 
     A match of ``pattern`` that passes ``check`` scores ``score``, and ``lift`` more if a
-    ``context`` pattern is found in the text just before it. Spans of ``MIN_SCORE`` count.
+    ``context`` pattern is found in the text just before it. Spans of ``MIN_SCORE`` count. Texts without the
+    characters in ``needs`` can't have a match and aren't searched.
     """
 
     name: str
@@ -74,19 +75,20 @@ class Kind:
     score: float = 1.0
     lift: float = 0.0
     context: str = ""
+    needs: str = ""
 
 
 BASE_KINDS = (
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip),
     Kind("card", r"[0-9](?:[\x20-]?+[0-9])++", _is_card),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(10, 15)),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(10, 15), needs="+"),
 )
 OTHER_KINDS = (
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]{4}){2,7}+(?:\x20?+[A-Z0-9]{1,3})?+(?![A-Za-z0-9])", _is_iban),
     Kind(
         "ssn", r"(?<![0-9A-Za-z-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z-])",
-        score=0.3, lift=0.4, context=r"(?i)\b(?:ssn|social\s+security|tax\s+id|taxpayer)\b",
+        needs="-", score=0.3, lift=0.4, context=r"(?i)\b(?:ssn|social\s+security|tax\s+id|taxpayer)\b",
     ),
     Kind(
         "secret", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,200}+(?![A-Za-z0-9_/+-])",
@@ -125,7 +127,8 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
         return F.struct(end.alias("at"), spans.cast(_SPANS).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
+    found = F.aggregate(parts, start, step, lambda state: state["spans"])
+    return F.when(text.contains(kind.needs), found).otherwise(F.array().cast(_SPANS)) if kind.needs else found
 
 
 def personal_data(docs: DataFrame, kinds: Sequence[Kind] = BASE_KINDS + OTHER_KINDS) -> DataFrame:
@@ -146,9 +149,14 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def count_of(kind: Kind) -> Column:
+    """How many of a document's ``spans`` are of one kind."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind.name)).cast("long")
+
+
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every stored document: counts, places, and a checksum of the common kinds."""
     found = personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
     base = F.filter("spans", lambda s: s["rank"] < len(BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k.name)).cast("long").alias(f"n_{k.name}") for k in BASE_KINDS]
+    counts = [count_of(kind).alias(f"n_{kind.name}") for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+from collections import Counter
 
-from tablelens.llm.personal_data import BASE_KINDS, personal_data
+from tablelens.llm.personal_data import BASE_KINDS, personal_data, run_personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -59,3 +61,16 @@ def test_other_kinds_need_checks_or_context(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [s.kind for s in r.spans if s.kind in ("iban", "ssn", "secret")] for r in personal_data(docs).collect()}
     assert got == dict(enumerate(texts.values()))
+
+
+def test_counts_and_checksum(spark, sf001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    rows = run_personal_data(spark, sf001).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        want = plain(texts[r.doc_id])
+        kinds = Counter(kind for kind, _, _ in want)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(kinds[k] for k in PATTERNS)
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in want]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r.spans.split(",")) | {""}
