@@ -10,11 +10,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelens.llm.words import mix, shingle_hashes, span_hashes, text_bytes, text_slices, word_spans
 
-SAMPLE_DOCS = 2_000
+SAMPLE_DOCS = 200
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -143,24 +142,19 @@ def passing(measures: Measures, rules: Sequence[Rule]) -> np.ndarray:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_docs: int = SAMPLE_DOCS) -> list[Rule]:
-    """The rules by rejections per second of work, measured on up to ``sample_docs`` documents.
+    """The rules by rejections per second of work, measured on the first ``sample_docs`` documents.
 
-    The order changes only the time taken, never the verdict, so a bounded sample is enough.
+    The order changes only the time taken, never the verdict, so a few rows of the first
+    partition are enough; no other partition is read.
     """
+    texts = pa.array([row.text for row in docs.select("text").head(sample_docs)], pa.string())
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            rejected, seconds = [], []
-            for rule in rules:
-                began = time.process_time()
-                rejected.append(int(rule.rejects(Measures(batch["text"])).sum()))
-                seconds.append(time.process_time() - began)
-            yield pa.RecordBatch.from_pydict({"rule": list(range(len(rules))), "rejected": rejected, "seconds": seconds})
-
-    sample = docs.select("text").limit(sample_docs).mapInArrow(measure, "rule long, rejected long, seconds double")
-    seen = sample.groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()
-    worth = {r.rule: ((r.rejected + 0.5) / (r.seconds + 1e-6)) for r in seen}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth.get(i, 0.0))]
+    def worth(rule: Rule) -> float:
+        began = time.process_time()
+        rejected = int(rule.rejects(Measures(texts)).sum())
+        return (rejected + 0.5) / (time.process_time() - began + 1e-6)
+
+    return sorted(rules, key=worth, reverse=True)
 
 
 def quality_verdicts(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
