@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -39,7 +40,7 @@ class WordEncoder:
         if whole != b"".join(parts):
             raise ValueError(f"{path}: its tokens depend on white space, so words can't be encoded one by one")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pattern = self._split_pattern()
+        self.pattern = None if any(s.isalpha() for s in self.special) else self._split_pattern()
         self.alphabet = _byte_alphabet()
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -62,27 +63,32 @@ class WordEncoder:
         ids = self.pieces.get(piece)
         if ids is None:
             mapped = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.alphabet)
-            ids = self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], dtype="<u4").tobytes()
+            ids = self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(mapped)]).tobytes()
         return ids
 
+    def _word(self, word: str) -> bytes:
+        letters = word.isalpha()
+        if self.pattern is None or not (letters and word.isascii() or _PLAIN.fullmatch(word)):
+            return self._encode([word])[0]
+        if letters:
+            return self._piece(word.lower())
+        if any(s in word for s in self.special):
+            return self._encode([word])[0]
+        return b"".join(map(self._piece, self.pattern.findall(word.lower())))
+
     def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as little-endian 32-bit integers."""
+        """The ids of each word as 32-bit integers."""
         if len(self.words) > MAX_CACHED:
             self.words.clear()
         if len(self.pieces) > MAX_CACHED:
             self.pieces.clear()
-        known, rest = self.words, []
+        known, found = self.words, []
         for word in words:
-            if word in known:
-                continue
-            if self.pattern is None or not _PLAIN.fullmatch(word) or any(s in word for s in self.special):
-                rest.append(word)
-            elif word.isalpha():
-                known[word] = self._piece(word.lower())
-            else:
-                known[word] = b"".join(map(self._piece, self.pattern.findall(word.lower())))
-        known.update(zip(rest, self._encode(rest)))
-        return [known[word] for word in words]
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = self._word(word)
+            found.append(ids)
+        return found
 
 
 @lru_cache(maxsize=2)
