@@ -22,9 +22,21 @@ from pyspark.sql.types import DoubleType
 # executors that do not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-16
+_EPS = 1e-15
 _TINY = 1e-300
-_MAX_ITER = 10_000
+
+
+def _steps(a: float) -> range:
+    """More steps than either expansion needs; near ``x = a`` both need some multiple of sqrt(a)."""
+    return range(1, 1_000 + int(40 * math.sqrt(a)))
+
+
+def _density(a: float, x: float) -> float:
+    """x^a e^-x / gamma(a); large ``a`` by Stirling's series, where the plain terms would cancel."""
+    if a < 1_000:
+        return math.exp(-x + a * math.log(x) - math.lgamma(a))
+    off = (x - a) / a
+    return math.sqrt(a / (2 * math.pi)) * math.exp(a * (math.log1p(off) - off) - 1 / (12 * a) + 1 / (360 * a**3))
 
 
 def _lower_series(a: float, x: float) -> float:
@@ -32,13 +44,13 @@ def _lower_series(a: float, x: float) -> float:
     term = 1.0 / a
     total = term
     ap = a
-    for _ in range(_MAX_ITER):
+    for _ in _steps(a):
         ap += 1.0
         term *= x / ap
         total += term
         if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
+            return total * _density(a, x)
+    raise ArithmeticError(f"no convergence for a={a}, x={x}")
 
 
 def _upper_fraction(a: float, x: float) -> float:
@@ -47,7 +59,7 @@ def _upper_fraction(a: float, x: float) -> float:
     c = 1.0 / _TINY
     d = 1.0 / b
     h = d
-    for i in range(1, _MAX_ITER):
+    for i in _steps(a):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -60,8 +72,8 @@ def _upper_fraction(a: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+            return _density(a, x) * h
+    raise ArithmeticError(f"no convergence for a={a}, x={x}")
 
 
 def gamma_q(a: float, x: float) -> float:

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.quantiles import quantile_row
 
-MAX_LEVELS = 1000
-
 
 def fill_median(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace nulls by the column's exact median (linear interpolation). All-null columns stay null.
@@ -124,41 +122,13 @@ def encode_values(df: DataFrame, col: str, mapping: dict[str, int]) -> DataFrame
 SEX_CODES = {"male": 0, "female": 1}
 
 
-def levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct present values of a column in code point order; fails above ``max_levels``.
-
-    The distinct values become output column names, so their number is bounded before
-    anything is collected: at most ``max_levels + 1`` values reach the Spark driver.
-    """
-    values = (
-        df.select(F.col(col).cast("string").alias("v"))
-        .where(F.col("v").isNotNull())
-        .distinct()
-        .orderBy("v")
-        .limit(max_levels + 1)
-        .collect()
-    )
-    if len(values) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} distinct values; pass the categories explicitly")
-    return sorted((r["v"] for r in values), key=lambda s: s.encode("utf-8"))
-
-
-def one_hot(
-    df: DataFrame,
-    col: str,
-    prefix: str,
-    drop_first: bool = True,
-    categories: list[str] | None = None,
-    max_levels: int = MAX_LEVELS,
-) -> DataFrame:
-    """Adds a 0/1 column ``<prefix>_<value>`` per level, in code point order, first level dropped.
+def one_hot(df: DataFrame, col: str, prefix: str, categories: list[str], drop_first: bool = True) -> DataFrame:
+    """Adds a 0/1 column ``<prefix>_<value>`` per category, in code point order, first one dropped.
 
-    The source column is kept. Null rows get 0 in every indicator.
+    The caller names the categories, so the columns are the same whatever rows a batch holds. The
+    source column is kept. Null rows and other values get 0 in every indicator.
     """
-    cats = list(categories) if categories is not None else levels(df, col, max_levels)
-    cats = sorted(cats, key=lambda s: s.encode("utf-8"))
-    if drop_first:
-        cats = cats[1:]
+    kept = sorted(categories, key=lambda s: s.encode("utf-8"))[1 if drop_first else 0 :]
     return df.withColumns(
-        {f"{prefix}_{v}": F.coalesce((F.col(col).cast("string") == F.lit(v)).cast("int"), F.lit(0)) for v in cats}
+        {f"{prefix}_{v}": F.coalesce((F.col(col).cast("string") == F.lit(v)).cast("int"), F.lit(0)) for v in kept}
     )

@@ -206,62 +206,34 @@ def monthly_order_rank(orders: DataFrame, payments: DataFrame, top_n: int | None
     return ranked.select("month", "order_id", "amount", "rank")
 
 
-def item_price_gaps(items: DataFrame, order_by: str = "price", split_above: int = 100_000, buckets: int = 64) -> DataFrame:
+def item_price_gaps(items: DataFrame, order_by: str = "price") -> DataFrame:
     """Each line's price gap to the previous line of its order.
 
-    Lines are ordered by ``order_by`` (price by default), ties broken by ``order_item_id``
+    Lines are ordered by ``order_by`` (price by default), ties broken by price, ``order_item_id``
     and ``product_id``; the first line of an order has no previous price.
 
-    An order with more than ``split_above`` lines is cut into ranges of ``order_by`` at
-    approximate quantiles, so its lines are ordered in several tasks; the first line of each
-    range takes its previous price from the last line of the range before (a table of one row
-    per range of the large orders). Equal ``order_by`` values stay in one range.
+    All lines are cut into ranges of order and sort key, stored once, and each range is ordered
+    in its own task, so an order of any size spreads over several. The first line of a range takes
+    its previous price from the last line of the range before, if that is of the same order.
     """
-    tie_breakers = [c for c in ("price", "order_item_id", "product_id") if c != order_by]
-    sort_key = [order_by, *tie_breakers]
-    lines = items.select("order_id", "order_item_id", "product_id", "price")
-    large = (
-        lines.groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > split_above)
-        .select("order_id")
-    )
     checkpoint_root(items.sparkSession)
-    # Cut points of the large orders only: one row per large order, written once so the two
-    # passes below do not recount the orders.
-    cuts = (
-        lines.join(large, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.percentile_approx(order_by, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("__cuts"))
+    key = [order_by, *(c for c in ("price", "order_item_id", "product_id") if c != order_by)]
+    ranges = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = (
+        items.select("order_id", "order_item_id", "product_id", "price")
+        .repartitionByRange(ranges, "order_id", *key)
+        .withColumn("__range", F.spark_partition_id())
         .checkpoint()
     )
-
-    def range_of(df: DataFrame) -> DataFrame:
-        return df.withColumn("__b", F.coalesce(F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(order_by))), F.lit(0)))
-
-    w = Window.partitionBy("order_id", "__b").orderBy(*sort_key)
-    with_lag = range_of(lines.join(cuts, "order_id", "left")).select(
-        "order_id",
-        "product_id",
-        "price",
-        "__b",
-        F.lag("price").over(w).alias("__prev"),
-        (F.row_number().over(w) == 1).alias("__first"),
-    )
-    # One row per range of the large orders: the last price of the range before it.
-    carried = (
-        range_of(lines.join(cuts, "order_id"))
-        .groupBy("order_id", "__b")
-        .agg(F.max_by("price", F.struct(*sort_key)).alias("__last"))
-        .select("order_id", "__b", F.lag("__last").over(Window.partitionBy("order_id").orderBy("__b")).alias("__carry"))
-    )
-    prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
-    return with_lag.join(carried, ["order_id", "__b"], "left").select(
-        "order_id",
-        "product_id",
-        "price",
-        prev.alias("prev_price"),
-        (F.col("price") - prev).cast("decimal(13,2)").alias("gap"),
+    ends = lines.groupBy("__range").agg(F.max(F.struct("order_id", *key)).alias("__end"))
+    carried = ends.select("__range", F.lag("__end").over(Window.orderBy("__range")).alias("__before"))  # one row per range
+    inside = Window.partitionBy("__range", "order_id").orderBy(*key)
+    first = (F.row_number().over(inside) == 1) & F.col("order_id").eqNullSafe(F.col("__before.order_id"))
+    prev = F.when(first, F.col("__before.price")).otherwise(F.lag("price").over(inside))
+    return (
+        lines.join(F.broadcast(carried), "__range")
+        .select("order_id", "product_id", "price", prev.alias("prev_price"))
+        .withColumn("gap", (F.col("price") - F.col("prev_price")).cast("decimal(13,2)"))
     )
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import percent, round_half_even
 from tablelens.functions.distributions import chi2_p_value
-from tablelens.operators.cleaning import levels
 
 
 def _pair_stats(x: str, y: str, tag: str) -> list:
@@ -153,82 +152,58 @@ def rate_by_sum(df: DataFrame, cols: list[str], outcome: str, name: str = "total
     return _rate_pct(keyed, name, outcome)
 
 
-def _pivot_counts(df: DataFrame, keys: list[str], col: str, col_levels: list[str]) -> DataFrame:
-    """Counts per key combination with one count column per level of ``col`` (zero cells as 0)."""
-    pivoted = (
-        df.na.drop(subset=keys + [col])
-        .withColumn("__lvl", F.col(col).cast("string"))
-        .groupBy(*keys)
-        .pivot("__lvl", col_levels)
-        .agg(F.count(F.lit(1)))
-    )
-    return pivoted.na.fill(0, subset=col_levels)
-
-
 def crosstab(df: DataFrame, rows: list[str], col: str) -> DataFrame:
     """Contingency table in long form, zero cells included, with row percentages (1 decimal).
 
     Row keys are the key combinations that occur; column keys are the values of ``col`` that
-    occur anywhere. Zero cells come from a pivot over the (bounded) column levels, not from
-    pairing key tables.
+    occur anywhere. These values are gathered in one row, which every row key takes its zero
+    cells from. An empty table gives no rows.
     """
-    col_levels = levels(df, col)
-    wide = _pivot_counts(df, list(rows), col, col_levels)
-    row_total = sum((F.col(f"`{v}`") for v in col_levels[1:]), F.col(f"`{col_levels[0]}`")) if col_levels else F.lit(0)
-    cells = F.array(*[F.struct(F.lit(v).alias("__lvl"), F.col(f"`{v}`").cast("bigint").alias("n")) for v in col_levels])
-    col_type = df.schema[col].dataType
-    return (
-        wide.select(*rows, row_total.alias("__row_total"), F.explode(cells).alias("c"))
-        .select(
-            *rows,
-            F.col("c.__lvl").cast(col_type).alias(col),
-            F.col("c.n").alias("n"),
-            round_half_even(percent(F.col("c.n"), F.col("__row_total")), 1).alias("pct"),
-        )
+    counts = df.na.drop(subset=[*rows, col]).groupBy(*rows, col).agg(F.count(F.lit(1)).alias("__n"))
+    by_row = counts.groupBy(*rows).agg(
+        F.sum("__n").alias("__total"), F.map_from_entries(F.collect_list(F.struct(col, "__n"))).alias("__cells")
     )
+    values = df.agg(F.collect_set(col).alias("__values"))
+    cells = by_row.crossJoin(values).select(*rows, "__total", "__cells", F.explode("__values").alias(col))
+    n = F.coalesce(F.try_element_at("__cells", F.col(col)), F.lit(0)).cast("bigint")
+    return cells.select(*rows, col, n.alias("n"), round_half_even(percent(n, F.col("__total")), 1).alias("pct"))
 
 
 def chi_square(df: DataFrame, cols: list[str], target: str, alpha: float = 0.05) -> DataFrame:
     """Chi-square test of independence of each column from the target.
 
-    Cells of every occurring (value, target level) pair count, zeros included; dof 1 uses
-    Yates' continuity correction. The data is reduced to one small contingency table per
-    column by a single unpivot and grouping; only the tail probabilities are evaluated in
-    Python, on one row per column.
+    Cells stay in long form, so columns may have any number of values. Cells without rows add
+    their expected counts, which are what the other cells' leave of the total. With dof 1, Yates'
+    continuity correction applies; all four cells then differ from expectation by the same amount.
+    Only the tail probabilities are evaluated in Python, on one row per column. A column without
+    rows gives none.
     """
-    target_levels = levels(df, target)
     long = df.select(
-        F.col(target).cast("string").alias("__t"),
+        F.col(target).cast("string").alias("outcome"),
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])).alias("s"),
-    ).select("s.column", "s.value", "__t")
-    long = long.where(F.col("value").isNotNull() & F.col("__t").isNotNull())
-    wide = long.groupBy("column", "value").pivot("__t", target_levels).agg(F.count(F.lit(1))).na.fill(0, subset=target_levels)
-    lv = [F.col(f"`{v}`").cast("double") for v in target_levels]
-    row_total = sum(lv[1:], lv[0])
-    cells = F.array(*[F.struct(F.lit(i).alias("j"), x.alias("o")) for i, x in enumerate(lv)])
-    per_cell = wide.select("column", "value", row_total.alias("r"), F.explode(cells).alias("c")).select(
-        "column", "r", "c.j", "c.o"
-    )
-    # Column totals and table sizes have one row per (column, level) or per column: bounded.
-    level_totals = per_cell.groupBy("column", "j").agg(F.sum("o").alias("k"))
-    sizes = (
-        wide.groupBy("column")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(row_total).alias("n"))
-        .join(level_totals.groupBy("column").agg(F.count_if(F.col("k") > 0).alias("n_cols")), "column")
-        .withColumn("dof", ((F.col("n_rows") - 1) * (F.col("n_cols") - 1)).cast("int"))
+    ).select("s.column", "s.value", "outcome")
+    cells = long.na.drop().groupBy("column", "value", "outcome").agg(F.count(F.lit(1)).cast("double").alias("seen"))
+    by_value = cells.groupBy("column", "value").agg(F.sum("seen").alias("r"))
+    by_outcome = cells.groupBy("column", "outcome").agg(F.sum("seen").alias("k"))
+    values = by_value.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n_values"), F.sum("r").alias("n"), F.sum(1 / F.col("r")).alias("per_r")
     )
-    c = F.when(F.col("dof") == 1, F.lit(0.5)).otherwise(F.lit(0.0))
+    outcomes = by_outcome.groupBy("column").agg(F.count(F.lit(1)).alias("n_outcomes"), F.sum(1 / F.col("k")).alias("per_k"))
+    sizes = values.join(outcomes, "column")
     expected = F.col("r") * F.col("k") / F.col("n")
-    contrib = F.pow(F.greatest(F.abs(F.col("o") - expected) - c, F.lit(0.0)), 2) / expected
-    chi2 = (
-        per_cell.join(F.broadcast(level_totals), ["column", "j"])
-        .join(F.broadcast(sizes), "column")
-        .where(F.col("k") > 0)
-        .groupBy("column", "dof")
-        .agg(F.sum(contrib).alias("chi2"))
+    gap = F.abs(F.col("seen") - expected)
+    sums = (
+        cells.join(by_value, ["column", "value"]).join(by_outcome, ["column", "outcome"]).join(sizes, "column")
+        .groupBy(*sizes.columns)
+        .agg(
+            F.count(F.lit(1)).alias("filled"), F.sum(gap * gap / expected).alias("chi2"),
+            F.sum(expected).alias("covered"), F.max(gap).alias("gap"),
+        )
     )
-    tested = chi2.select("column", "dof", F.when(F.col("dof") > 0, F.col("chi2")).otherwise(F.lit(0.0)).alias("chi2"))
+    empty = F.when(F.col("filled") < F.col("n_values") * F.col("n_outcomes"), F.col("n") - F.col("covered")).otherwise(0.0)
+    corrected = F.pow(F.greatest(F.col("gap") - 0.5, F.lit(0.0)), 2) * F.col("n") * F.col("per_r") * F.col("per_k")
+    dof = ((F.col("n_values") - 1) * (F.col("n_outcomes") - 1)).cast("int")
+    chi2 = F.when(dof == 0, 0.0).when(dof == 1, corrected).otherwise(F.col("chi2") + empty)
+    tested = sums.select("column", chi2.alias("chi2"), dof.alias("dof"))
     p = chi2_p_value(F.col("chi2"), F.col("dof"))
-    return tested.select(
-        "column", "chi2", "dof", p.alias("p_value"), (p < F.lit(alpha)).alias("significant")
-    )
+    return tested.select("column", "chi2", "dof", p.alias("p_value"), (p < F.lit(alpha)).alias("significant"))

@@ -17,7 +17,7 @@ from tablelens.operators import credit, modeling
 from tablelens.operators.distributions import histogram
 from tablelens.session import work_path
 from tablelens.sources.csv import read_csv, write_csv
-from tablelens.sources.tables import CREDIT_FEATURES, read_table
+from tablelens.sources.tables import CREDIT_FEATURES, read_table, table_path
 
 _F = CREDIT_FEATURES
 _MODELS: dict[tuple, PipelineModel] = {}
@@ -30,7 +30,8 @@ def applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "score_requests")
+    """The batch to score as stored; the operators check the features and drop other columns."""
+    return spark.read.parquet(table_path(data_dir, "score_requests"))
 
 
 def labelled_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -31,7 +31,7 @@ def run_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write passengers as CSV with a header and return the files read back by header."""
     path = out_dir or work_path(spark, "csv_export")
     write_csv(read_table(spark, data_dir, "passengers"), path)
-    return read_csv(spark, path, schema=schema_of("passengers"), null_tokens=(), table="passengers")
+    return read_csv(spark, path, schema=schema_of("passengers"), null_tokens=(), multiline=True, table="passengers")
 
 
 def commerce_queries(t: dict[str, DataFrame], order_id: str | None) -> dict[str, DataFrame]:

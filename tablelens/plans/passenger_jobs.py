@@ -21,6 +21,7 @@ BOX_COLUMNS = ["Pclass", "SibSp", "Parch", "Age", "Fare"]
 SHARE_COLUMNS = ["Sex", "Pclass", "Embarked"]
 COUNT_COLUMNS = ["SibSp", "Parch"]
 PATTERN_COLUMNS = ["Age", "Cabin", "Embarked"]
+PORTS = ["C", "Q", "S"]
 
 
 def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,14 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_passengers(passengers(spark, data_dir))
 
 
+def boarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned list with ages as stored, for jobs that don't read them: no median is computed."""
+    return cleaning.clean(passengers(spark, data_dir), constants={"Cabin": "Unknown"}, required=["Embarked"])
+
+
 def encoded(clean_df: DataFrame) -> DataFrame:
     """Cleaned passengers with Sex coded 0/1 and port indicators, ready for correlation."""
-    return cleaning.one_hot(cleaning.encode_values(clean_df, "Sex", cleaning.SEX_CODES), "Embarked", "Emb")
+    return cleaning.one_hot(cleaning.encode_values(clean_df, "Sex", cleaning.SEX_CODES), "Embarked", "Emb", PORTS)
 
 
 def _union(parts: list[str]) -> str:
@@ -151,10 +157,15 @@ FROM p GROUP BY pattern
 
 
 def run_clean_passengers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the cleaned passenger table and return it as stored."""
+    """Write the cleaned passenger table and return it as stored.
+
+    The missing values left per column are counted in a table next to it (``<path>-missing``).
+    """
     path = out_path or work_path(spark, "clean_passengers")
     cleaned(spark, data_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    profiling.missing_profile(stored).write.mode("errorifexists").parquet(f"{path}-missing")
+    return stored
 
 
 CLEAN_PASSENGERS_SQL = _CLEANED_SQL
@@ -204,7 +215,7 @@ FROM ({_CLEANED_SQL})
 
 def run_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Port indicators on the cleaned list, first level dropped."""
-    out = cleaning.one_hot(cleaned(spark, data_dir), "Embarked", "Emb")
+    out = cleaning.one_hot(boarded(spark, data_dir), "Embarked", "Emb", PORTS)
     return out.select("PassengerId", "Embarked", *[c for c in out.columns if c.startswith("Emb_")])
 
 
@@ -247,7 +258,7 @@ TARGET_CORRELATIONS_SQL = f"WITH e AS ({_ENCODED_SQL})\n" + _union(
 
 def run_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survivor counts and within-group percentages by sex, class and port."""
-    return stats.outcome_shares(cleaned(spark, data_dir), SHARE_COLUMNS, "Survived")
+    return stats.outcome_shares(boarded(spark, data_dir), SHARE_COLUMNS, "Survived")
 
 
 OUTCOME_SHARES_SQL = f"WITH c AS ({_CLEANED_SQL}), s AS (\n" + _union(
@@ -264,7 +275,7 @@ FROM s"""
 
 def run_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survivor counts by siblings or spouses and by parents or children aboard."""
-    return stats.outcome_counts(cleaned(spark, data_dir), COUNT_COLUMNS, "Survived")
+    return stats.outcome_counts(boarded(spark, data_dir), COUNT_COLUMNS, "Survived")
 
 
 OUTCOME_COUNTS_SQL = f"WITH c AS ({_CLEANED_SQL})\n" + _union(
@@ -278,7 +289,7 @@ OUTCOME_COUNTS_SQL = f"WITH c AS ({_CLEANED_SQL})\n" + _union(
 
 def run_rate_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate by deck (first letter of the cabin), highest first."""
-    return stats.rate_by_prefix(cleaned(spark, data_dir), "Cabin", "Survived", name="deck")
+    return stats.rate_by_prefix(boarded(spark, data_dir), "Cabin", "Survived", name="deck")
 
 
 RATE_BY_PREFIX_SQL = f"""
@@ -290,7 +301,7 @@ GROUP BY deck ORDER BY rate_pct DESC
 
 def run_outcome_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate by class and sex."""
-    return stats.outcome_rate(cleaned(spark, data_dir), ["Pclass", "Sex"], "Survived")
+    return stats.outcome_rate(boarded(spark, data_dir), ["Pclass", "Sex"], "Survived")
 
 
 OUTCOME_RATE_SQL = f"""
@@ -301,7 +312,7 @@ FROM ({_CLEANED_SQL}) WHERE Pclass IS NOT NULL AND Sex IS NOT NULL GROUP BY Pcla
 
 def run_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival by sex and class as a contingency table with row percentages, zero cells kept."""
-    return stats.crosstab(cleaned(spark, data_dir), ["Sex", "Pclass"], "Survived")
+    return stats.crosstab(boarded(spark, data_dir), ["Sex", "Pclass"], "Survived")
 
 
 CROSSTAB_SQL = f"""
@@ -319,7 +330,7 @@ LEFT JOIN cnt ON cnt.Sex = rk.Sex AND cnt.Pclass = rk.Pclass AND cnt.Survived =
 
 def run_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square tests of survival against sex, class and port on the cleaned list."""
-    return stats.chi_square(cleaned(spark, data_dir), SHARE_COLUMNS, "Survived", alpha=0.05)
+    return stats.chi_square(boarded(spark, data_dir), SHARE_COLUMNS, "Survived", alpha=0.05)
 
 
 def run_rate_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +353,7 @@ SELECT band, COUNT(*) AS n, round_even(100.0 * AVG(Survived), 1) AS rate_pct FRO
 
 def run_rate_by_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate by family size (relatives aboard)."""
-    return stats.rate_by_sum(cleaned(spark, data_dir), ["SibSp", "Parch"], "Survived", name="total")
+    return stats.rate_by_sum(boarded(spark, data_dir), ["SibSp", "Parch"], "Survived", name="total")
 
 
 RATE_BY_SUM_SQL = f"""
@@ -394,7 +405,7 @@ GROUP BY pts.Survived, pts.i, pts.x, pts.n, pts.h
 
 def run_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare histogram in log10 bins shared by the survival groups."""
-    return distributions.log_histogram(cleaned(spark, data_dir), "Fare", "Survived", bins=50)
+    return distributions.log_histogram(boarded(spark, data_dir), "Fare", "Survived", bins=50)
 
 
 LOG_HISTOGRAM_SQL = f"""

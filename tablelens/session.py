@@ -10,19 +10,14 @@ from pyspark.sql import SparkSession
 WORK_SUBDIR = "tablelens"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tablelens") -> SparkSession:
-    """A session with the settings the jobs expect: AQE on, UTC, no web UI."""
-    return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "tablelens") -> SparkSession:
+    """A session in UTC without the web UI; master and shuffle partitions stay as submitted unless given."""
+    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

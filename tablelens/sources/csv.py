@@ -25,6 +25,9 @@ NULL_TOKENS = ("NA",)
 # string ("") stays an empty string.
 _EMPTY_FIELD = "\u0000"
 
+# What counts as a number when types are inferred; a cast would also take codes such as 5D or 3F.
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
@@ -60,7 +63,7 @@ def infer_types(df: DataFrame) -> dict[str, str]:
         checks += [
             F.count_if(present & F.expr(f"try_cast(`{c}` AS INT)").isNull()).alias(f"i{i}"),
             F.count_if(present & F.expr(f"try_cast(`{c}` AS BIGINT)").isNull()).alias(f"l{i}"),
-            F.count_if(present & F.expr(f"try_cast(`{c}` AS DOUBLE)").isNull()).alias(f"d{i}"),
+            F.count_if(present & ~x.rlike(_NUMBER)).alias(f"d{i}"),
         ]
     row = df.agg(*checks).first()
     types = {}

@@ -61,10 +61,11 @@ def import_csv_tables(
 
     Each file set is bound by header name to its table's declared schema (failing on missing
     columns), values are cast by name, and the tables are written and registered as in
-    :func:`import_tables`. Quoted text may span lines (review messages carry line breaks).
+    :func:`import_tables`. Review messages may span lines, so each reviews file
+    is read in one task; the other files are split.
     """
     frames = {
-        name: read_csv(spark, path, schema=schema_of(name), null_tokens=null_tokens, multiline=True, table=name)
+        name: read_csv(spark, path, schema=schema_of(name), null_tokens=null_tokens, multiline=name == "reviews", table=name)
         for name, path in paths.items()
     }
     return import_tables(spark, frames, out_dir)

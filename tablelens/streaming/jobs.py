@@ -16,6 +16,7 @@ For very large state (one key per order for the distinct count) use the RocksDB
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
 
 def _epoch_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{EPOCH_COLUMN}={batch_id}")
+        # One file, so that a result appears whole or not at all.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{EPOCH_COLUMN}={batch_id}")
 
     return write
 
@@ -45,7 +47,9 @@ def latest_epoch(spark: SparkSession, out_dir: str, schema: StructType) -> DataF
     """The newest complete result written by a complete-mode job (empty before the first batch)."""
     try:
         epochs = spark.read.parquet(out_dir)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
     newest = epochs.agg(F.max(EPOCH_COLUMN).alias("m")).first()["m"]
     if newest is None:
@@ -81,20 +85,14 @@ def order_status_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Monthly paid orders and revenue ---------------------------------------------------------
 
-REVENUE_SCHEMA = StructType.fromJson(
+MONTHS_SCHEMA = StructType.fromJson(
     {"type": "struct", "fields": [
         {"name": "year", "type": "integer", "nullable": True, "metadata": {}},
         {"name": "month", "type": "integer", "nullable": True, "metadata": {}},
+        {"name": "n_orders", "type": "long", "nullable": True, "metadata": {}},
         {"name": "revenue", "type": "decimal(22,2)", "nullable": True, "metadata": {}},
     ]}
 )
-ORDERS_SCHEMA = StructType.fromJson(
-    {"type": "struct", "fields": [
-        {"name": "year", "type": "integer", "nullable": True, "metadata": {}},
-        {"name": "month", "type": "integer", "nullable": True, "metadata": {}},
-        {"name": "n_orders", "type": "long", "nullable": False, "metadata": {}},
-    ]}
-)
 
 
 def _paid_months(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -113,35 +111,26 @@ def start_monthly_sales(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Two stateful queries over the payment stream joined to the (static) orders table.
+    """Paid orders and revenue per month over the payment stream joined to the (static) orders table.
 
-    Revenue per month is a running decimal sum (one state row per month). Paid orders per
-    month count each order once: the stream is deduplicated on ``order_id`` (one state row per
-    order, kept across batches, so payments of one order arriving in different batches still
-    count once) and then counted per month. Late rows update their month; nothing is dropped.
-    Returns both started queries.
+    One query keeps both: every payment adds its value to its month, and the first payment of an
+    order (one state row per order, kept across batches) adds one order. So each finished batch
+    leaves one consistent table. Late rows update their month; nothing is dropped.
     """
     paid = _paid_months(payments, orders)
-    revenue = paid.groupBy("year", "month").agg(F.sum("payment_value").cast("decimal(22,2)").alias("revenue"))
-    distinct_orders = (
-        paid.select("order_id", "year", "month")
-        .dropDuplicates(["order_id"])
-        .groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
+    no_value = F.lit(None).cast(payments.schema["payment_value"].dataType)
+    firsts = paid.select("order_id", "year", "month").dropDuplicates(["order_id"])
+    rows = paid.select("year", "month", F.lit(0).alias("orders"), "payment_value").union(
+        firsts.select("year", "month", F.lit(1), no_value)
     )
-    q1 = _start_complete(revenue, f"{out_dir}/revenue", f"{checkpoint}/revenue", available_now, None)
-    q2 = _start_complete(distinct_orders, f"{out_dir}/orders", f"{checkpoint}/orders", available_now, None)
-    return [q1, q2]
+    months = rows.groupBy("year", "month").agg(
+        F.sum("orders").alias("n_orders"), F.sum("payment_value").cast("decimal(22,2)").alias("revenue")
+    )
+    return _start_complete(months, out_dir, checkpoint, available_now, None)
 
 
 def monthly_sales_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    revenue = latest_epoch(spark, f"{out_dir}/revenue", REVENUE_SCHEMA)
-    orders = latest_epoch(spark, f"{out_dir}/orders", ORDERS_SCHEMA)
-    return (
-        orders.join(revenue, ["year", "month"])
-        .select("year", "month", "n_orders", "revenue")
-        .orderBy("year", "month")
-    )
+    return latest_epoch(spark, out_dir, MONTHS_SCHEMA).orderBy("year", "month")
 
 
 # Scoring credit requests -------------------------------------------------------------------

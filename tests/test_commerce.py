@@ -169,9 +169,13 @@ def test_price_gaps_split_large_orders_like_one_sort(spark):
     rows = [("big", i, f"p{rng.randint(0, 30)}", "s", Decimal(rng.choice(["1.00", "2.50", "2.50", str(rng.randint(1, 400))]))) for i in range(600)]
     rows += [("small", i, "q", "s", Decimal(i)) for i in range(3)]
     lines = _lines(spark, rows).repartition(5)
-    split = commerce.item_price_gaps(lines, split_above=50, buckets=8)
-    whole = commerce.item_price_gaps(lines, split_above=10**9)
-    assert normalise(split.collect()) == normalise(whole.collect())
+    rows.sort(key=lambda r: (r[0], r[4], r[1], r[2]))
+    wanted = [(b[0], b[2], float(b[4]), float(a[4]) if a and a[0] == b[0] else None) for a, b in zip([None, *rows], rows)]
+    found = [
+        (r.order_id, r.product_id, float(r.price), None if r.prev_price is None else float(r.prev_price))
+        for r in commerce.item_price_gaps(lines).collect()
+    ]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
 
 
 def test_rank_by_value_ranges_matches_window_rank(spark):

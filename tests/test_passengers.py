@@ -93,7 +93,7 @@ def test_value_counts_shares_sum_to_one(spark, sf001):
 
 def test_one_hot_drops_first_level(spark):
     df = spark.createDataFrame([("S",), ("C",), ("Q",), (None,)], "Embarked string")
-    out = cleaning.one_hot(df, "Embarked", "Emb")
+    out = cleaning.one_hot(df, "Embarked", "Emb", ["C", "Q", "S"])
     assert out.columns == ["Embarked", "Emb_Q", "Emb_S"]
     assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted([("S", 0, 1), ("C", 0, 0), ("Q", 1, 0), (None, 0, 0)], key=repr)
 
