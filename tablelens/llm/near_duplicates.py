@@ -16,6 +16,7 @@ from tablelens.llm.words import mix, shingle_sets, text_slices
 from tablelens.session import checkpoint_root
 
 MAX_SUBSET_SIZE = 200
+COST_SAMPLE = 64
 SHORT_LIST = 50
 BLOCK_DOCS = 1_000
 
@@ -102,17 +103,32 @@ def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _subsets() -> Column:
+    """Hashes of all pairs among the first ``spare + 2`` shingles of a set."""
+    first = F.slice("shingles", F.lit(1), F.col("spare") + 2)
+    return F.flatten(F.transform(first, lambda x, i: F.transform(
+        F.slice(first, i + 2, F.size(first)), lambda y: F.xxhash64(F.least(x, y), F.greatest(x, y)))))
+
+
 def _boundary(sets: DataFrame, percent: int) -> int:
     """The set size up to which keys of two shingles cost less than inverted lists of single ones.
 
-    A subset costs the row that it makes; a list costs a visit to each of its entries.
+    A key costs the row that it makes and a visit to each entry of its list. The lists of single
+    shingles are known; those of subsets are estimated from one in ``COST_SAMPLE`` keys. Among
+    copies, a subset's list is as long as a single shingle's and there are more of them.
     """
+    small = sets.where(F.col("n") <= MAX_SUBSET_SIZE)
     pairs = (F.col("spare") + 2) * (F.col("spare") + 1) / 2
-    visits = F.aggregate("docs", F.lit(0).cast("long"), lambda a, x: a + x)
-    rows = (
-        sets.where(F.col("n") <= MAX_SUBSET_SIZE).groupBy("n").agg(F.sum(pairs).alias("pairs"), F.sum(visits).alias("visits")).collect()
+    visits = F.aggregate("docs", F.lit(0).cast("long"), lambda a, x: a + x + 1)
+    rows = small.groupBy("n").agg(F.sum(pairs).alias("pairs"), F.sum(visits).alias("visits")).collect()
+    some = small.select("n", F.explode(F.filter(_subsets(), lambda k: F.pmod(k, F.lit(COST_SAMPLE)) == 0)).alias("key"))
+    lists = (
+        some.groupBy("key", "n").agg(F.count("*").alias("own")).groupBy("key")
+        .agg(F.sum("own").alias("docs"), F.collect_list(F.struct("n", "own")).alias("sizes"))
+        .select("docs", F.inline("sizes")).groupBy("n").agg(F.sum(F.col("own") * F.col("docs")).alias("visits"))
     )
-    cost = {r.n: (r.pairs, r.visits) for r in rows}
+    sampled = {r.n: r.visits * COST_SAMPLE for r in lists.collect()}
+    cost = {r.n: (r.pairs + sampled.get(r.n, 0), r.visits) for r in rows}
 
     def total(limit: int) -> float:
         subsets = sum(p for n, (p, _) in cost.items() if n <= limit)
@@ -123,10 +139,7 @@ def _boundary(sets: DataFrame, percent: int) -> int:
 
 def _keys(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     """Rows (key, doc_id) such that any two linked sets have a key in common."""
-    first = F.slice("shingles", F.lit(1), F.col("spare") + 2)
-    subsets = F.flatten(F.transform(first, lambda x, i: F.transform(
-        F.slice(first, i + 2, F.size(first)), lambda y: F.xxhash64(F.least(x, y), F.greatest(x, y)))))
-    small = sets.where(F.col("n") <= boundary).select(F.explode(subsets).alias("key"), "doc_id")
+    small = sets.where(F.col("n") <= boundary).select(F.explode(_subsets()).alias("key"), "doc_id")
     large = sets.where(100 * F.col("n") > percent * boundary)
     return small.union(large.select(F.explode(F.slice("shingles", F.lit(1), F.col("spare") + 1)).alias("key"), "doc_id"))
 

@@ -70,5 +70,14 @@ def test_groups(spark, monkeypatch, words, percent, block):
         assert {r.doc_id for r in kept.collect()} == {g for _, g in want.values()}
 
 
+@pytest.mark.parametrize("boundary", [0, 40, 200])
+def test_any_boundary_finds_the_same_groups(spark, monkeypatch, boundary):
+    monkeypatch.setattr(module, "_boundary", lambda sets, percent: boundary)
+    texts = made_up_texts(9)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 5, 80).collect()}
+    assert got == plain_groups(texts, 5, 80)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
