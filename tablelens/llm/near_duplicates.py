@@ -232,8 +232,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     same = possible.groupBy("n", "sum", "check").agg(F.min("doc_id").alias("first"))
     members = possible.join(same, ["n", "sum", "check"]).select("doc_id", "first").distinct().checkpoint()
 
-    sets = _shingles(docs.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi"), words)
-    sets = _rare_first(sets.dropDuplicates(["doc_id"]).checkpoint(), percent).checkpoint()
+    heads = members.where("doc_id = first").select("doc_id")
+    texts = docs.select("doc_id", "text").join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = _rare_first(_shingles(texts, words).checkpoint(), percent).checkpoint()
     keys = _keys(sets, _boundary(sets, percent), percent)
     listed = keys.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1")
     keys = keys.join(listed, "key").checkpoint()
