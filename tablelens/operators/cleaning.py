@@ -14,13 +14,15 @@ from tablelens.functions.quantiles import quantile_row
 
 
 def fill_median(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace nulls by the column's exact median (linear interpolation). All-null columns stay null.
+    """Replace nulls and NaN by the column's exact median (linear interpolation). All-null columns stay null.
 
     Whole-number columns become double, since their median may lie between two values.
     """
     if not cols:
         return df
     medians = quantile_row(df, cols, [0.5], prefix="__med_")
+    fractions = [c for c in cols if dict(df.dtypes)[c] in ("float", "double")]
+    df = df.withColumns({c: F.nullif(F.col(c), F.lit(float("nan"))) for c in fractions})
     filled = df.crossJoin(F.broadcast(medians))
     whole = {c for c, kind in df.dtypes if kind in ("tinyint", "smallint", "int", "bigint")}
     kinds = {c: "double" if c in whole else df.schema[c].dataType for c in cols}

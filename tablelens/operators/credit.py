@@ -211,3 +211,11 @@ def preprocess(df: DataFrame, model: CreditPreprocessorModel, keep: tuple[str, .
     feats = model.getOrDefault(model.features)
     prepared = model.transform(df)
     return prepared.select(*keep, *[F.col(o).alias(c) for c, o in zip(feats, model.output_columns())])
+
+
+def refused_fields(
+    df: DataFrame, features: list[str] = CREDIT_FEATURES, maxima: list[int] = FORM_MAXIMA, minimum: int = FORM_MINIMUM
+) -> DataFrame:
+    """Adds ``refused_fields``: the features outside their bounds in form order, joined by commas, or null."""
+    outside = [F.when(~F.col(c).between(minimum, m), F.lit(c)) for c, m in zip(features, maxima)]
+    return df.withColumn("refused_fields", F.nullif(F.concat_ws(",", *outside), F.lit("")))

@@ -22,7 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import percent, round_half_even
+from tablelens.functions.columns import month_start, percent, round_half_even
+from tablelens.functions.ranking import rank_desc_within
 from tablelens.operators.credit import CreditPreprocessor, align_features
 from tablelens.session import checkpoint_root
 from tablelens.sources.tables import CREDIT_FEATURES
@@ -120,6 +121,31 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str, buckets: int = 256) -
     )
 
 
+def monthly_outcomes(scored: DataFrame, outcomes: DataFrame, id_col: str, at_col: str) -> DataFrame:
+    """Predictions per calendar month of ``at_col`` against the outcomes observed since.
+
+    ``scored`` has one row per id with ``prob_good``; of several outcomes the latest counts. The
+    AUC of a month comes from ranks that are taken in ranges, so a busy month spreads over tasks.
+    """
+    latest = outcomes.groupBy(id_col).agg(F.max_by("outcome", "observed_at").alias("outcome"))
+    rows = scored.select(id_col, month_start(at_col).alias("month"), "prob_good").join(latest, id_col, "left")
+    ranked = rank_desc_within(rows.where(F.col("outcome").isNotNull()), "month", "prob_good", name="above")
+    good = F.count_if(F.col("outcome") == GOOD)
+    ties = ranked.groupBy("month", "prob_good", "above").agg(good.alias("pos"), F.count(F.lit(1)).alias("n"))
+    # Rows ranked above a tie, plus half of the tie, gives the mean number of rows above each row in it.
+    above = F.sum(F.col("pos") * (F.col("above") - 1 + F.col("n") / 2.0))
+    months = ties.groupBy("month").agg(
+        F.sum("n").alias("n_observed"), F.sum("pos").alias("n_good"), F.sum(F.col("prob_good") * F.col("n")).alias("sum"), above.alias("over")
+    )
+    n, pos = F.col("n_observed"), F.col("n_good")
+    auc = 1 - F.try_divide(F.col("over") - pos * pos / 2.0, (pos * (n - pos)).cast("double"))
+    seen = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_requests"))
+    return seen.join(months, "month", "left").select(
+        "month", "n_requests", F.coalesce(n, F.lit(0)).alias("n_observed"), F.coalesce(pos, F.lit(0)).alias("n_good"),
+        (100.0 * pos / n).alias("good_pct"), (F.col("sum") / n).alias("mean_prob_good"), auc.alias("auc"),
+    )
+
+
 def boosted_trees(**params) -> GBTClassifier:
     """The boosted-tree classifier on the assembled features; ``params`` override MLlib defaults."""
     return GBTClassifier(featuresCol="features", labelCol=LABEL, seed=params.pop("seed", 17), **params)

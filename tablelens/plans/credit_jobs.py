@@ -12,6 +12,7 @@ import threading
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tablelens.operators import credit, modeling
 from tablelens.operators.distributions import histogram
@@ -70,6 +71,14 @@ def published_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     return fitted_candidate(spark, data_dir, kind, settings)
 
 
+def stored_model(spark: SparkSession, data_dir: str, model_path: str | None) -> PipelineModel:
+    """The model saved at ``model_path``; without a path, the published model is saved first."""
+    if model_path is None:
+        model_path = work_path(spark, "credit_model")
+        published_model(spark, data_dir).write().save(model_path)
+    return PipelineModel.load(model_path)
+
+
 def _sql_features(expr) -> str:
     return ", ".join(expr(c) for c in _F)
 
@@ -312,10 +321,7 @@ def run_credit_batch_scoring(spark: SparkSession, data_dir: str, model_path: str
     path is given). Writes ``predictions`` (CSV with header), ``summary`` and ``histogram``
     under ``out_dir`` and returns the scored rows as exported.
     """
-    if model_path is None:
-        model_path = work_path(spark, "credit_model")
-        published_model(spark, data_dir).write().save(model_path)
-    model = PipelineModel.load(model_path)
+    model = stored_model(spark, data_dir, model_path)
     out = out_dir or work_path(spark, "credit_batch_scoring")
     scored = modeling.score_batch(requests(spark, data_dir), model, keep=("request_id",))
     write_csv(scored, f"{out}/predictions")
@@ -325,6 +331,38 @@ def run_credit_batch_scoring(spark: SparkSession, data_dir: str, model_path: str
     return exported
 
 
+def run_csv_scoring(spark: SparkSession, data_dir: str, csv_path: str, model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score a CSV of applicants that has the 23 features in any order; other columns are dropped.
+
+    Writes ``predictions`` (CSV with header) and ``summary`` under ``out_dir``.
+    """
+    features = StructType([StructField(c, IntegerType()) for c in _F])
+    batch = read_csv(spark, csv_path, schema=features, table="uploaded applicants")
+    scored = modeling.score_batch(batch, stored_model(spark, data_dir, model_path))
+    out = out_dir or work_path(spark, "csv_scoring")
+    write_csv(scored, f"{out}/predictions")
+    modeling.score_summary(scored).write.parquet(f"{out}/summary")
+    return scored
+
+
+def run_form_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score submitted forms: untouched fields take their defaults, values out of bounds are refused."""
+    forms = credit.refused_fields(credit.apply_feature_spec(requests(spark, data_dir), keep=("request_id",)))
+    scored = modeling.score_batch(forms, stored_model(spark, data_dir, model_path), keep=("request_id", "refused_fields"))
+    accepted = F.col("refused_fields").isNull()
+    return scored.select(
+        "request_id", accepted.alias("accepted"), "refused_fields",
+        F.when(accepted, F.col("prob_good")).alias("prob_good"), F.when(accepted, F.col("class")).alias("class"),
+    )
+
+
+def run_credit_model_monitoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Month by month, the model's predictions against the outcomes observed later."""
+    once = requests(spark, data_dir).dropDuplicates(["request_id"])
+    scored = modeling.score_batch(once, stored_model(spark, data_dir, model_path), keep=("request_id", "submitted_at"))
+    return modeling.monthly_outcomes(scored, read_table(spark, data_dir, "request_outcomes"), "request_id", "submitted_at")
+
+
 def run_model_roundtrip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Fit, save, reload and score the request batch with both models in one pass."""
     model = published_model(spark, data_dir)

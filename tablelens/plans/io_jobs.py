@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import commerce
+from tablelens.operators.order_cleaning import clean_tables
 from tablelens.session import work_path
 from tablelens.sources.csv import read_csv, write_csv
 from tablelens.sources.storage import LAYOUT_KEYS, import_tables, keyed_layout
@@ -21,6 +22,12 @@ def run_commerce_import(spark: SparkSession, data_dir: str, out_dir: str | None
     return import_tables(spark, frames, out_dir or work_path(spark, "commerce_import"))
 
 
+def run_commerce_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the seven marketplace tables for joins, set aside what can't be joined, and count both."""
+    frames = {name: read_table(spark, data_dir, name) for name in MARKETPLACE_TABLES}
+    return clean_tables(frames, out_dir or work_path(spark, "commerce_cleaning"))
+
+
 def run_keyed_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None, num_buckets: int | None = None) -> DataFrame:
     """Store the marketplace tables bucketed and sorted by their join keys."""
     frames = {name: read_table(spark, data_dir, name) for name in MARKETPLACE_TABLES}

@@ -171,6 +171,17 @@ def run_clean_passengers(spark: SparkSession, data_dir: str, out_path: str | Non
 CLEAN_PASSENGERS_SQL = _CLEANED_SQL
 
 
+def run_cleaning_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values and rows of every passenger column before and after cleaning."""
+
+    def counts(df: DataFrame, when: str) -> DataFrame:
+        rows = (F.col("n_missing") + F.col("n_present")).alias(f"rows_{when}")
+        return profiling.missing_profile(df).select("column", F.col("n_missing").alias(f"missing_{when}"), rows)
+
+    both = counts(passengers(spark, data_dir), "before").join(counts(run_clean_passengers(spark, data_dir), "after"), "column")
+    return both.select("column", "missing_before", "missing_after", "rows_before", "rows_after")
+
+
 def run_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows whose fare lies outside the 1.5 IQR fences (reported, not removed)."""
     return cleaning.iqr_outliers(cleaned(spark, data_dir), "Fare", k=1.5)

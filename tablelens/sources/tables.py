@@ -88,6 +88,7 @@ SCHEMAS_DDL = {
     ),
     "applicants": f"applicant_id bigint, {_FEATURE_DDL}, RiskPerformance string",
     "score_requests": f"request_id bigint, submitted_at timestamp_ntz, channel string, {_FEATURE_DDL}",
+    "request_outcomes": "request_id bigint, observed_at timestamp_ntz, outcome string",
 }
 
 MARKETPLACE_TABLES = ["shop_orders", "order_lines", "payments", "reviews", "products", "sellers", "shoppers"]
