@@ -1,7 +1,8 @@
-"""Removal of passages that the corpus has already given, in chunks of whole lines.
+"""Removal of passages of whole lines that the corpus has already given.
 
-Only Spark SQL functions run here. Chunk boundaries depend on the lines next to them alone, so
-they stay the same wherever a passage stands.
+Only Spark SQL functions run here. From every line the shortest run of lines with enough words is
+taken, once onwards and once backwards. Both depend on the passage alone, so they are the same
+wherever it stands, and together they reach each of its lines.
 """
 
 from __future__ import annotations
@@ -10,79 +11,74 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_WORDS = 25
-BOUNDARY_ODDS = 4
 
-# Stands before the first line of a chunk while lines are joined; a line that has it starts a chunk.
-MARK = "\x01"
 
+def _runs(text: Column, min_words: int) -> Column:
+    """For every line, the lines from it on until they have ``min_words`` words; empty if they never do."""
+    run = r"[ \t\x0B\f\r]*+(?:[^ \t-\r]++[ \t-\r]++){%d}[^ \t-\r][^\n]*+" % (min_words - 1)
+    return F.regexp_extract_all(text, F.lit(rf"(?md)^(?=({run}|))[^\n]*+"), F.lit(1))
 
-def _words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"[^ \t-\r]+"))
 
+def _places(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every run of lines by its hashes: ``place`` is its first line, or its last one counted from -1 at the end."""
+    onwards = F.transform(_runs(F.col("text"), min_words), lambda run, i: F.struct(i.alias("place"), run.alias("run")))
+    back = F.transform(_runs(F.reverse("text"), min_words), lambda run, i: F.struct((-1 - i).alias("place"), run.alias("run")))
+    runs = docs.select("doc_id", F.xxhash64("text").alias("version"), F.inline(F.concat(onwards, back)))
+    backwards = F.col("place") < 0
+    # A single line is the same run both ways.
+    return runs.where((F.col("run") != "") & (~backwards | F.col("run").contains("\n"))).select(
+        "doc_id", "version", "place", F.xxhash64(F.lit(1), backwards, "run").alias("hash"),
+        F.xxhash64(F.lit(2), backwards, "run").alias("check"), (F.regexp_count("run", F.lit("\n")) + 1).alias("lines"),
+    )
 
-def _with_chunks(docs: DataFrame, min_words: int) -> DataFrame:
-    """``docs`` with ``_chunks``: its lines in runs, which joined by line feeds give the text again.
 
-    A run ends where a hash over the hashes of the two lines at the gap says so, one gap in
-    ``BOUNDARY_ODDS``. A line of ``min_words`` is a passage by itself and stands alone.
-    """
+def _without(text: Column, gone: Column) -> Column:
+    """``text`` without the lines in ``gone``, which has the last line and the number of lines of each run."""
+
+    def numbers(size: Column) -> Column:
+        def of_run(run: Column) -> Column:
+            last = F.when(run["last"] < 0, size + run["last"]).otherwise(run["last"])
+            return F.sequence(last - run["lines"] + 1, last)
 
-    def sized(line: Column) -> Column:
-        return F.struct(line.alias("text"), (_words(line) >= min_words).alias("long"))
+        return F.array_except(F.sequence(F.lit(0), size - 1), F.flatten(F.transform(gone, of_run)))
 
-    def marked(pair: Column) -> Column:
-        before, line = pair["before"], pair["line"]
-        rolling = F.pmod(F.xxhash64(F.xxhash64(before["text"]), F.xxhash64(line["text"])), F.lit(BOUNDARY_ODDS)) == 0
-        starts = before.isNotNull() & (before["long"] | line["long"] | rolling | line["text"].startswith(MARK))
-        return F.when(starts, F.concat(F.lit(MARK), line["text"])).otherwise(line["text"])
+    def joined(of: Column) -> Column:
+        left = F.transform(of["left"], lambda i: F.get(of["lines"], i))
+        return F.struct(F.array_join(left, "\n").alias("text"), (F.size(of["lines"]) - F.size(left)).alias("n"))
 
-    lines = docs.withColumn("_lines", F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1), sized))
-    none = F.array(F.lit(None).cast("struct<text:string,long:boolean>"))
-    pairs = F.arrays_zip(F.concat(none, "_lines").alias("before"), F.col("_lines").alias("line"))
-    # The last pair has no line; joining leaves it out.
-    joined = F.array_join(F.transform(pairs, marked), "\n")
-    return lines.withColumn("_chunks", F.split(joined, f"\n{MARK}", -1)).drop("_lines")
+    # Each array of one element holds a value that is then computed once, not for every line.
+    lines = F.transform(F.array(F.split(text, "\n", -1)), lambda x: F.struct(x.alias("lines"), numbers(F.size(x)).alias("left")))
+    return F.get(F.transform(lines, joined), F.lit(0))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with every chunk of at least ``min_words`` words kept only where it first stands.
+    """``docs`` with every passage of at least ``min_words`` words kept only where it first stands.
 
-    First is the smallest ``doc_id``, then the earliest place in the text. Chunks are grouped by
-    hash and bytes, summed up before the shuffle, so a chunk in a third of all documents costs one
-    row per task; a chunk is removed only if all chunks of its hash have equal bytes.
+    A passage is any number of whole lines in a row, long or short. First is the smallest
+    ``doc_id``, then the earliest place in the text; a passage that overlaps its own first place
+    loses only the lines after that. Passages are compared by 128 bits of hashes, summed up before
+    the shuffle, so one in a third of all documents costs a few rows per task.
 
-    All columns stay; ``n_removed`` (chunks taken out) is added, replacing a column of that name.
-    A text that loses all its chunks becomes empty; null texts and rows with a null ``doc_id``
-    stay as they are. Rows that repeat a ``doc_id`` count as one document. An empty table gives
-    no rows.
+    All columns stay; ``n_removed`` (lines taken out) is added, replacing a column of that name.
+    A text that loses all its lines becomes empty; null texts and rows with a null ``doc_id``
+    stay as they are. Rows that repeat a ``doc_id`` and its text count as one document. An empty
+    table gives no rows.
     """
-    places = (
-        _with_chunks(docs.where("doc_id is not null and text is not null").select("doc_id", "text"), min_words)
-        .select("doc_id", F.posexplode_outer("_chunks").alias("place", "chunk"))
-        .where(_words(F.col("chunk")) >= min_words)
-        .withColumn("hash", F.xxhash64("chunk"))
-    )
-    repeated = (
-        places.groupBy("hash", "chunk")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
-        .groupBy("hash")
-        .agg(F.count("*").alias("texts"), F.max("n").alias("n"), F.min("first").alias("first"))
-        .where("texts = 1 and n > 1")
-        .select("hash", "first")
-    )
+    places = _places(docs.where("doc_id is not null and text is not null"), min_words)
+    own = F.struct("doc_id", "version", "place")
+    repeated = places.groupBy("hash", "check").agg(F.count("*").alias("n"), F.min(own).alias("first")).where("n > 1").drop("n")
+    within = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
+    last = F.when(F.col("place") < 0, F.col("place")).otherwise(F.col("place") + F.col("lines") - 1)
+    lines = F.when(within, F.least("lines", F.col("place") - F.col("first.place"))).otherwise(F.col("lines"))
     removed = (
-        places.select("hash", "doc_id", "place").join(repeated, "hash")
-        .where(F.struct("doc_id", "place") != F.col("first"))
-        .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("place").alias("_places"))
-    )
-    gone = F.coalesce("_places", F.array().cast("array<int>"))
-    left = F.filter("_chunks", lambda c, i: ~F.array_contains(gone, i))
-    joined = docs.join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
-    cleaned = _with_chunks(joined, min_words).withColumn(
-        "text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+        places.join(repeated, ["hash", "check"]).where(own != F.col("first"))
+        .groupBy(F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"))
+        .agg(F.collect_set(F.struct(last.alias("last"), lines.alias("lines"))).alias("_gone"))
     )
-    others = [c for c in docs.columns if c != "n_removed"]
-    return cleaned.select(*others, F.size(gone).cast("long").alias("n_removed"))
+    joined = docs.join(removed, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    cleaned = joined.withColumn("_left", F.when(F.col("_gone").isNotNull(), _without(F.col("text"), F.col("_gone"))))
+    others = [F.coalesce("_left.text", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
+    return cleaned.select(*others, F.coalesce("_left.n", F.lit(0)).cast("long").alias("n_removed"))
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

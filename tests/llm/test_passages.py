@@ -55,3 +55,26 @@ def test_hot_passage_and_many_lines(spark):
     got = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
     assert got[900] == "a\n" * 30_000 or len(got[900]) < 60_000
     assert sum(passage in t for t in got.values()) == 1 and passage in got[0]
+
+
+def test_passages_of_short_lines(spark):
+    rng = random.Random(3)
+    passages = [[sentence(rng, words) for _ in range(lines)] for lines, words in [(6, 9), (3, 20), (20, 9), (5, 5), (4, 6)] * 4]
+    passages.append([sentence(rng, 3), sentence(rng, 30), "", sentence(rng, 4)])
+    texts, want = {}, {}
+    for i, passage in enumerate(passages):
+        for doc_id in (i, 100 + i, 200 + i):
+            before, after = ([sentence(rng, 7) for _ in range(3)] for _ in range(2))
+            texts[doc_id] = "\n".join([*before, *passage, *after])
+            short = sum(len(line.split()) for line in passage) < 25
+            want[doc_id] = (texts[doc_id], 0) if doc_id < 100 or short else ("\n".join(before + after), len(passage))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_passages(docs).collect()} == want
+
+
+def test_passage_repeated_within_a_text(spark):
+    rng = random.Random(4)
+    verse, other = [sentence(rng, 9) for _ in range(4)], [sentence(rng, 9) for _ in range(4)]
+    rows = [(1, "\n".join([*verse, "é", *verse, "🙂"])), (2, "la\n" * 40), (3, "\n".join(other)), (3, "\n".join(verse))]
+    got = [tuple(r) for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got) == sorted([(1, "\n".join([*verse, "é", "🙂"]), 4), (2, "la\n" * 25, 15), (3, "\n".join(other), 0), (3, "", 4)])
