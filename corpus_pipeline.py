@@ -15,7 +15,7 @@ from tablelens.llm.mixing import mix_sources, take_mix, word_count
 from tablelens.llm.near_duplicates import keep_one_of_each
 from tablelens.llm.packing import pack_documents
 from tablelens.llm.passages import remove_repeated_passages
-from tablelens.llm.quality_rules import MIN_WORDS, keep_good_documents
+from tablelens.llm.quality_rules import keep_good_documents
 from tablelens.session import work_path
 
 
@@ -27,14 +27,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds.
 
-    One that loses passages goes as a whole if what is left is too short for the quality rules,
-    as with copies. ``n_chars``, where there is one, follows the text.
+    One that loses passages goes only if no word is left; short remains may stand nowhere else.
+    ``n_chars``, where there is one, follows the text.
     """
     cleaned = remove_repeated_passages(docs)
     if "n_chars" in docs.columns:
         size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
-    return cleaned.where((F.col("n_removed") == 0) | (word_count() >= MIN_WORDS)).select(docs.columns)
+    return cleaned.where((F.col("n_removed") == 0) | (word_count() > 0)).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
