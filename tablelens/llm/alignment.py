@@ -21,7 +21,7 @@ from tablelens.llm.tokens import _byte_alphabet
 from tablelens.session import work_path
 
 # Texts are worked on in bags of about so many bytes; each holds its distinct pieces of text once.
-BAG_BYTES = 8_000_000
+BAG_BYTES = 4_000_000
 
 # No token of either kind reaches from a word over the space after it, so texts are cut there.
 CUT = re.compile(r"(?<=\S)(?= [\s\S])")
@@ -49,18 +49,27 @@ class TokenizerPair:
         special, value = {t["content"] for t in stored["added_tokens"]}, {c: b for b, c in _byte_alphabet().items()}
         ranks = {bytes(value[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
         self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.a_bytes = {i: token for token, i in ranks.items()}
+        if len({token for token in ranks if len(token) == 1}) < 256:
+            raise ValueError(f"{byte_level}: can't encode every byte")
+        self.a_sizes = np.zeros(1 + max(ranks.values()), dtype=np.int64)
+        self.a_sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError(f"{pieces}: has pieces that reach over a space")
         self.b_bytes = [bytes([int(name[1:-1], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.b_sizes = np.array([len(token) for token in self.b_bytes])
 
     def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """A's and B's ids of every piece, which starts with a space, and which pieces both give back byte by byte."""
+        """A's and B's ids of every piece, which starts with a space, and which pieces B gives back byte by byte.
+
+        A always does, as it has a token for every byte.
+        """
         a, b = [self.a.encode_ordinary(p) for p in pieces], self.b.encode([p[1:] for p in pieces], num_threads=1)
-        same = [b"".join([self.a_bytes[i] for i in x]) == p.encode() == b"".join([self.b_bytes[i] for i in y]) for p, x, y in zip(pieces, a, b)]
-        return a, b, np.array(same, dtype=bool)
+        back = lambda ids: b"".join([self.b_bytes[i] for i in ids])
+        if back(chain.from_iterable(b)) == "".join(pieces).encode():
+            return a, b, np.ones(len(pieces), dtype=bool)
+        return a, b, np.array([back(y) == p.encode() for p, y in zip(pieces, b)], dtype=bool)
 
 
 @lru_cache(maxsize=1)
@@ -96,6 +105,12 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - counts]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values of 0 or more, each once; faster here than by hashing."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
+
+
 def align_bag(doc_ids: list, texts: list, pair: TokenizerPair) -> dict:
     """What is known of a bag of documents before the links of the whole corpus are counted.
 
@@ -105,12 +120,13 @@ def align_bag(doc_ids: list, texts: list, pair: TokenizerPair) -> dict:
     known: dict[str, int] = {}
     coded = [[known.setdefault(p, len(known)) for p in CUT.split(" " + text)] if text else [] for text in texts]
     a_ids, b_ids, same = pair.encode(list(known))
-    coded = [c if same[c].all() else [] for c in coded]
-    a_ids, b_ids = ([x if ok else [] for x, ok in zip(ids, same)] for ids in (a_ids, b_ids))
+    if not same.all():
+        coded = [c if same[c].all() else [] for c in coded]
+        a_ids, b_ids = ([x if ok else [] for x, ok in zip(ids, same)] for ids in (a_ids, b_ids))
     sides, spans, counts = [], [], []
-    for ids, sizes in ((a_ids, pair.a_bytes), (b_ids, pair.b_bytes)):
+    for ids, sizes in ((a_ids, pair.a_sizes), (b_ids, pair.b_sizes)):
         side = np.fromiter(chain.from_iterable(ids), dtype=np.int64)
-        ends = np.cumsum(np.fromiter((len(sizes[i]) for i in side.tolist()), dtype=np.int64, count=len(side)))
+        ends = np.cumsum(sizes[side])
         sides.append(side)
         spans.append((np.concatenate([[0], ends[:-1]])[: len(side)], ends))
         counts.append(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
@@ -128,10 +144,10 @@ def align_bag(doc_ids: list, texts: list, pair: TokenizerPair) -> dict:
     # How many documents hold each pair: distinct pieces of a document first, then distinct pairs.
     sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
     codes = np.fromiter(chain.from_iterable(coded), dtype=np.int64)
-    held = np.unique(np.repeat(np.arange(len(coded)), sizes) * len(known) + codes)
+    held = _distinct(np.repeat(np.arange(len(coded)), sizes) * len(known) + codes)
     doc, code = np.divmod(held, max(1, len(known)))
     of_doc = links[_spread((np.cumsum(n_links) - n_links)[code], n_links[code])]
-    in_docs = np.unique(np.repeat(doc, n_links[code]) * len(pairs) + of_doc) % max(1, len(pairs))
+    in_docs = _distinct(np.repeat(doc, n_links[code]) * len(pairs) + of_doc) % max(1, len(pairs))
     return {
         "doc_id": doc_ids, "codes": codes, "code_counts": sizes, "tokens": np.concatenate([a, b])[order], "marks": marks,
         "token_counts": n_a + n_b, "totals": totals.ravel(), "links": links, "pair_a": pairs >> 32, "pair_b": pairs & 0xFFFFFFFF,
