@@ -11,6 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -29,10 +30,7 @@ CUT = re.compile(r"(?<=\S)(?= [\s\S])")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARKS = [";", "|", ","]
 
-BAG_SCHEMA = (
-    "bag long, doc_id array<long>, codes array<int>, code_counts array<int>, tokens array<int>, marks array<byte>, "
-    "token_counts array<int>, totals array<int>, links array<int>, pair_a array<int>, pair_b array<int>, pair_docs array<int>"
-)
+BAG_SCHEMA = "bag long, packed binary, pair_a array<int>, pair_b array<int>, pair_docs array<int>"
 ALIGNED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -111,7 +109,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) > 0]
 
 
-def align_bag(doc_ids: list, texts: list, pair: TokenizerPair) -> dict:
+def align_bag(texts: list, pair: TokenizerPair) -> dict:
     """What is known of a bag of documents before the links of the whole corpus are counted.
 
     ``codes`` are the pieces of each document in turn. Of each distinct piece it holds the token
@@ -149,8 +147,15 @@ def align_bag(doc_ids: list, texts: list, pair: TokenizerPair) -> dict:
     of_doc = links[_spread((np.cumsum(n_links) - n_links)[code], n_links[code])]
     in_docs = _distinct(np.repeat(doc, n_links[code]) * len(pairs) + of_doc) % max(1, len(pairs))
     return {
-        "doc_id": doc_ids, "codes": codes, "code_counts": sizes, "tokens": np.concatenate([a, b])[order], "marks": marks,
-        "token_counts": n_a + n_b, "totals": totals.ravel(), "links": links, "pair_a": pairs >> 32, "pair_b": pairs & 0xFFFFFFFF,
+        "codes": codes.astype(np.int32),
+        "code_counts": sizes.astype(np.int32),
+        "tokens": np.concatenate([a, b])[order].astype(np.int32),
+        "marks": marks.astype(np.int8),
+        "token_counts": (n_a + n_b).astype(np.int32),
+        "totals": totals.ravel().astype(np.int32),
+        "links": links.astype(np.int32),
+        "pair_a": pairs >> 32,
+        "pair_b": pairs & 0xFFFFFFFF,
         "pair_docs": np.bincount(in_docs, minlength=len(pairs)),
     }
 
@@ -168,6 +173,20 @@ def finish_bag(bag: dict[str, np.ndarray], count: np.ndarray, best: np.ndarray)
     return dict(zip(["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"], sums)) | {"groups": groups}
 
 
+def pack(arrays: dict) -> bytes:
+    """Arrays of any lengths as one compressed Arrow message."""
+    row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], pa.array(array)) for name, array in arrays.items()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes) -> dict[str, pa.Array]:
+    row = pa.ipc.open_stream(packed).read_next_batch()
+    return {name: row.column(name).flatten() for name in row.schema.names}
+
+
 def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Tokens of two tokenizers side by side, for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -181,22 +200,23 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     Null and empty texts have no tokens, nor do texts that either side can't give back byte by
     byte: zeros and an empty ``groups``. Repeated rows count as documents of their own.
 
-    Each bag of texts is aligned once and written to the shared work folder with its distinct
-    pieces. Only its distinct id pairs are shuffled to be counted, and come back as one group.
+    Each bag of texts is aligned once and written to the shared work folder, packed, with its
+    distinct pieces. Only its distinct id pairs are shuffled to be counted, and come back as one group.
     """
     spark = docs.sparkSession
-    bag_type = pa.schema([("bag", pa.int64()), ("doc_id", pa.list_(pa.int64())), *((n, pa.list_(pa.int8() if n == "marks" else pa.int32())) for n in re.findall(r"(\w+) array", BAG_SCHEMA)[1:])])
-    aligned_type = pa.schema([(n, pa.string() if n == "groups" else pa.int64()) for n in re.findall(r"(\w+) \w+(?:,|$)", ALIGNED_SCHEMA)])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, bag = tokenizer_pair(byte_level, pieces), TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, texts = (batch.column(n).to_pylist() for n in ("doc_id", "text"))
-            ends = np.cumsum([len(t or "") for t in texts])
-            for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(ends // BAG_BYTES)) + 1):
-                if len(rows):
-                    found = align_bag(ids[rows[0] : rows[-1] + 1], texts[rows[0] : rows[-1] + 1], pair) | {"bag": bag}
-                    yield pa.RecordBatch.from_arrays([pa.array([found[f.name]], type=f.type) for f in bag_type], schema=bag_type)
+            ids, texts = (batch.column(n) for n in ("doc_id", "text"))
+            ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(ends // BAG_BYTES)) + 1).tolist(), len(ids)]
+            for first, last in zip(cuts, cuts[1:]):
+                if last > first:
+                    found = align_bag(texts[first:last].to_pylist(), pair)
+                    pairs = [pa.array([found.pop(n).astype(np.int32)]) for n in ("pair_a", "pair_b", "pair_docs")]
+                    packed = pack({"doc_id": ids[first:last]} | found)
+                    yield pa.RecordBatch.from_arrays([pa.array([bag]), pa.array([packed]), *pairs], names=["bag", "packed", "pair_a", "pair_b", "pair_docs"])
                     bag += 1
 
     folder = work_path(spark, "aligned-tokens")
@@ -209,13 +229,15 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     known = held.join(counted, ["pair_a", "pair_b"]).select("bag", "place", "count", "best")
 
     def finish(own: pa.Table, counts: pa.Table) -> pa.Table:
-        bag = {n: own.column(n).combine_chunks().flatten().to_numpy(zero_copy_only=False) for n in own.column_names if n not in ("bag", "doc_id")}
-        count, best = (np.zeros(len(bag["pair_a"]), dtype=np.int64) for _ in range(2))
+        count, best = (np.zeros(own.column("pairs")[0].as_py(), dtype=np.int64) for _ in range(2))
         place = counts.column("place").to_numpy()
         count[place], best[place] = counts.column("count").to_numpy(), counts.column("best").to_numpy()
-        rows = finish_bag(bag, count, best) | {"doc_id": own.column("doc_id").combine_chunks().flatten()}
-        return pa.table([pa.array(rows[f.name], type=f.type) for f in aligned_type], schema=aligned_type)
+        bag = unpack(own.column("packed")[0].as_py())
+        ids = bag.pop("doc_id")
+        rows = finish_bag({n: x.to_numpy() for n, x in bag.items()}, count, best)
+        return pa.table({"doc_id": ids} | rows)
 
+    bags = bags.select("bag", "packed", F.size("pair_a").alias("pairs"))
     return bags.groupBy("bag").cogroup(known.groupBy("bag")).applyInArrow(finish, ALIGNED_SCHEMA)
 
 
