@@ -22,7 +22,7 @@ from tablelens.llm.tokens import _byte_alphabet
 from tablelens.session import work_path
 
 # Texts are worked on in bags of about so many bytes; each holds its distinct pieces of text once.
-BAG_BYTES = 4_000_000
+BAG_BYTES = 3_000_000
 
 # No token of either kind reaches from a word over the space after it, so texts are cut there.
 CUT = re.compile(r"(?<=\S)(?= [\s\S])")
@@ -109,73 +109,74 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) > 0]
 
 
-def align_bag(texts: list, pair: TokenizerPair) -> dict:
-    """What is known of a bag of documents before the links of the whole corpus are counted.
+class Pieces:
+    """The aligned tokens of distinct pieces of text, given each side's ids and how many each piece has.
 
-    ``codes`` are the pieces of each document in turn. Of each distinct piece it holds the token
-    ids with the marks between them, the counts of tokens, groups and links, and the id pairs linked.
+    ``tokens`` lists the ids group by group, A before B, with the ``marks`` before them. ``pairs``
+    are the distinct id pairs linked, ``links`` their places, link by link.
+    """
+
+    def __init__(self, tokenizers: TokenizerPair, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray):
+        (a_starts, a_ends), (b_starts, b_ends) = spans = [(np.cumsum(x) - x, np.cumsum(x)) for x in (tokenizers.a_sizes[a], tokenizers.b_sizes[b])]
+        group = coalesce(*map(np.concatenate, zip(*spans)))
+        side = np.repeat([0, 1], [len(a), len(b)])
+        order = np.lexsort((side, group))  # stable, so tokens stay in text order
+        group, side = group[order], side[order]
+        self.tokens = np.concatenate([a, b])[order]
+        self.marks = np.where(np.diff(group, prepend=-1) > 0, 0, np.where(np.diff(side, prepend=0) > 0, 1, 2))
+        self.token_counts = n_a + n_b
+        linked_a, linked_b = overlaps(a_starts, a_ends, b_starts, b_ends)
+        pairs, self.links = np.unique(a[linked_a] << 32 | b[linked_b], return_inverse=True)
+        self.pairs = np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
+        self.n_links = np.bincount(np.repeat(np.arange(len(n_a)), n_a)[linked_a], minlength=len(n_a))
+        self.totals = [n_a, n_b, _sums(self.marks == 0, self.token_counts), self.n_links]
+
+
+def align_bag(texts: list[str | None], tokenizers: TokenizerPair) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Texts as codes of their distinct pieces, with the ids of these; and the linked pairs.
+
+    Each column of the pairs has A's id, B's id and the number of documents with that pair.
     """
     known: dict[str, int] = {}
     coded = [[known.setdefault(p, len(known)) for p in CUT.split(" " + text)] if text else [] for text in texts]
-    a_ids, b_ids, same = pair.encode(list(known))
+    a_ids, b_ids, same = tokenizers.encode(list(known))
     if not same.all():
         coded = [c if same[c].all() else [] for c in coded]
         a_ids, b_ids = ([x if ok else [] for x, ok in zip(ids, same)] for ids in (a_ids, b_ids))
-    sides, spans, counts = [], [], []
-    for ids, sizes in ((a_ids, pair.a_sizes), (b_ids, pair.b_sizes)):
-        side = np.fromiter(chain.from_iterable(ids), dtype=np.int64)
-        ends = np.cumsum(sizes[side])
-        sides.append(side)
-        spans.append((np.concatenate([[0], ends[:-1]])[: len(side)], ends))
-        counts.append(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
-    (a, b), (a_span, b_span), (n_a, n_b) = sides, spans, counts
-    group = coalesce(np.concatenate([a_span[0], b_span[0]]), np.concatenate([a_span[1], b_span[1]]))
-    side = np.repeat([0, 1], [len(a), len(b)])
-    order = np.lexsort((side, group))  # stable, so tokens stay in text order
-    marks = np.where(np.diff(group[order], prepend=-1) > 0, 0, np.where(np.diff(side[order], prepend=0) > 0, 1, 2))
-    piece = np.concatenate([np.repeat(np.arange(len(known)), n) for n in (n_a, n_b)])[order]
-    linked_a, linked_b = overlaps(*a_span, *b_span)
-    pairs, links = np.unique(a[linked_a] << 32 | b[linked_b], return_inverse=True)
-    n_links = np.bincount(np.repeat(np.arange(len(known)), n_a)[linked_a], minlength=len(known))
-    totals = np.stack([n_a, n_b, np.bincount(piece[marks == 0], minlength=len(known)), n_links], axis=1)
-
-    # How many documents hold each pair: distinct pieces of a document first, then distinct pairs.
-    sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-    codes = np.fromiter(chain.from_iterable(coded), dtype=np.int64)
-    held = _distinct(np.repeat(np.arange(len(coded)), sizes) * len(known) + codes)
+    flat = lambda lists: np.fromiter(chain.from_iterable(lists), dtype=np.int64)
+    sizes = lambda lists: np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
+    bag = {"a": flat(a_ids), "b": flat(b_ids), "n_a": sizes(a_ids), "n_b": sizes(b_ids)}
+    pieces = Pieces(tokenizers, **bag)
+    bag |= {"codes": flat(coded), "code_counts": sizes(coded)}
+
+    # Distinct pieces of each document first, then its distinct pairs.
+    held = _distinct(np.repeat(np.arange(len(coded)), bag["code_counts"]) * len(known) + bag["codes"])
     doc, code = np.divmod(held, max(1, len(known)))
-    of_doc = links[_spread((np.cumsum(n_links) - n_links)[code], n_links[code])]
-    in_docs = _distinct(np.repeat(doc, n_links[code]) * len(pairs) + of_doc) % max(1, len(pairs))
-    return {
-        "codes": codes.astype(np.int32),
-        "code_counts": sizes.astype(np.int32),
-        "tokens": np.concatenate([a, b])[order].astype(np.int32),
-        "marks": marks.astype(np.int8),
-        "token_counts": (n_a + n_b).astype(np.int32),
-        "totals": totals.ravel().astype(np.int32),
-        "links": links.astype(np.int32),
-        "pair_a": pairs >> 32,
-        "pair_b": pairs & 0xFFFFFFFF,
-        "pair_docs": np.bincount(in_docs, minlength=len(pairs)),
-    }
-
-
-def finish_bag(bag: dict[str, np.ndarray], count: np.ndarray, best: np.ndarray) -> dict:
+    n_links = pieces.n_links
+    of_doc = pieces.links[_spread((np.cumsum(n_links) - n_links)[code], n_links[code])]
+    pairs = pieces.pairs.shape[1]
+    in_docs = _distinct(np.repeat(doc, n_links[code]) * pairs + of_doc) % max(1, pairs)
+    return bag, np.vstack([pieces.pairs, np.bincount(in_docs, minlength=pairs)])
+
+
+def finish_bag(bag: dict[str, np.ndarray], tokenizers: TokenizerPair, count: np.ndarray, best: np.ndarray) -> dict:
     """Totals and groups of every document, given the corpus-wide count of each pair of the bag."""
-    totals, links, codes = bag["totals"].reshape(-1, 4), bag["links"], bag["codes"]
-    per_piece = np.column_stack([totals, _sums(best[links], totals[:, 3]), _sums(count[links], totals[:, 3])])
-    sums = [_sums(column[codes], bag["code_counts"]) for column in per_piece.T]
-    parts = [MARKS[m] + str(t) for m, t in zip(bag["marks"].tolist(), bag["tokens"].tolist())]
-    ends = np.cumsum(bag["token_counts"])
-    texts = ["".join(parts[x:y]) for x, y in zip((ends - bag["token_counts"]).tolist(), ends.tolist())]
-    codes, ends = codes.tolist(), np.cumsum(bag["code_counts"]).tolist()
+    codes, code_counts = bag.pop("codes"), bag.pop("code_counts")
+    pieces = Pieces(tokenizers, **bag)
+    per_piece = [*pieces.totals, _sums(best[pieces.links], pieces.n_links), _sums(count[pieces.links], pieces.n_links)]
+    sums = [_sums(column[codes], code_counts) for column in per_piece]
+    parts = [MARKS[m] + str(t) for m, t in zip(pieces.marks.tolist(), pieces.tokens.tolist())]
+    ends = np.cumsum(pieces.token_counts)
+    texts = ["".join(parts[x:y]) for x, y in zip((ends - pieces.token_counts).tolist(), ends.tolist())]
+    codes, ends = codes.tolist(), np.cumsum(code_counts).tolist()
     groups = ["".join([texts[c] for c in codes[x:y]])[1:] for x, y in zip([0, *ends], ends)]
     return dict(zip(["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"], sums)) | {"groups": groups}
 
 
-def pack(arrays: dict) -> bytes:
-    """Arrays of any lengths as one compressed Arrow message."""
-    row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], pa.array(array)) for name, array in arrays.items()})
+def pack(ids: pa.Array, arrays: dict[str, np.ndarray]) -> bytes:
+    """``doc_id`` and arrays of any lengths without negative values as one compressed Arrow message."""
+    columns = {"doc_id": ids} | {n: pa.array(x.astype(np.min_scalar_type(x.max(initial=0)))) for n, x in arrays.items()}
+    row = pa.record_batch({n: pa.ListArray.from_arrays([0, len(x)], x) for n, x in columns.items()})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_batch(row)
@@ -200,23 +201,23 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     Null and empty texts have no tokens, nor do texts that either side can't give back byte by
     byte: zeros and an empty ``groups``. Repeated rows count as documents of their own.
 
-    Each bag of texts is aligned once and written to the shared work folder, packed, with its
-    distinct pieces. Only its distinct id pairs are shuffled to be counted, and come back as one group.
+    Each bag of texts is encoded once and written to the shared work folder, as ids of its
+    distinct pieces. Only the distinct id pairs of a bag are shuffled to be counted; the counts
+    come back to the bag as one group.
     """
     spark = docs.sparkSession
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, bag = tokenizer_pair(byte_level, pieces), TaskContext.get().partitionId() << 32
+        tokenizers, bag = tokenizer_pair(byte_level, pieces), TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, texts = (batch.column(n) for n in ("doc_id", "text"))
             ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             cuts = [0, *(np.flatnonzero(np.diff(ends // BAG_BYTES)) + 1).tolist(), len(ids)]
             for first, last in zip(cuts, cuts[1:]):
                 if last > first:
-                    found = align_bag(texts[first:last].to_pylist(), pair)
-                    pairs = [pa.array([found.pop(n).astype(np.int32)]) for n in ("pair_a", "pair_b", "pair_docs")]
-                    packed = pack({"doc_id": ids[first:last]} | found)
-                    yield pa.RecordBatch.from_arrays([pa.array([bag]), pa.array([packed]), *pairs], names=["bag", "packed", "pair_a", "pair_b", "pair_docs"])
+                    found, pairs = align_bag(texts[first:last].to_pylist(), tokenizers)
+                    columns = [[bag], [pack(ids[first:last], found)], *([x] for x in pairs.astype(np.int32))]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bag", "packed", "pair_a", "pair_b", "pair_docs"])
                     bag += 1
 
     folder = work_path(spark, "aligned-tokens")
@@ -234,8 +235,8 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
         count[place], best[place] = counts.column("count").to_numpy(), counts.column("best").to_numpy()
         bag = unpack(own.column("packed")[0].as_py())
         ids = bag.pop("doc_id")
-        rows = finish_bag({n: x.to_numpy() for n, x in bag.items()}, count, best)
-        return pa.table({"doc_id": ids} | rows)
+        bag = {n: x.to_numpy().astype(np.int64) for n, x in bag.items()}
+        return pa.table({"doc_id": ids} | finish_bag(bag, tokenizer_pair(byte_level, pieces), count, best))
 
     bags = bags.select("bag", "packed", F.size("pair_a").alias("pairs"))
     return bags.groupBy("bag").cogroup(known.groupBy("bag")).applyInArrow(finish, ALIGNED_SCHEMA)
