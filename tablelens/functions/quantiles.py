@@ -1,18 +1,16 @@
 """Exact, linearly interpolated quantiles that scale with the data.
 
-Spark's ``percentile`` keeps every distinct value of a column in one task. This helper finds
+Spark's ``percentile`` keeps every distinct value of a column in one task. These helpers find
 the same numbers (position ``(n - 1) * q`` in the sorted values, interpolated between its two
-neighbours) without that limit:
+neighbours) by bracketing:
 
-1. count rows per distinct value (map-side combined);
-2. cut the distinct values into ``buckets`` ranges at approximate quantiles (a fixed-size
-   sketch) and count rows per range, a table of ``columns x buckets`` rows;
-3. running totals over that small table give each range's first rank, so every wanted rank
-   is located in one range;
-4. only the ranges that hold a wanted rank are ordered, each in its own task.
+1. one pass counts the values and takes approximate quantiles on both sides of each wanted one;
+   the sketch's error bound makes sure that the wanted ranks lie between them;
+2. a second pass counts the values below each bracket and, one by one, those inside it;
+3. only the values inside are ordered, about one in ``1 / SPAN`` of the rows.
 
-The value counts of step 1 are checkpointed (one job) so the later passes do not re-read the
-input; nothing is collected to the Spark driver.
+Nothing is stored between the passes, and nothing is collected to the Spark driver. All columns
+or groups share the two passes.
 """
 
 from __future__ import annotations
@@ -20,86 +18,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.session import checkpoint_root
+# Relative error of the sketch, and how far the brackets reach to either side of a quantile.
+ERROR, SPAN = 1e-4, 5e-4
+# With fewer values, rounding could put a wanted rank outside; the bracket is then the whole range.
+FEWEST = 10_000
 
 
-def _long(df: DataFrame, cols: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])
-    return df.select(F.explode(pairs).alias("p")).select("p.column", "p.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
+def _quantiles(values: DataFrame, probs: list[float], few_keys: bool) -> DataFrame:
+    """``key``, ``n`` and ``q``, an array of quantiles, for every key of ``values(key, x)``.
 
-
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], buckets: int = 64) -> DataFrame:
-    """One row per column: ``column``, ``n`` (present values) and ``q``, an array of the
-    quantiles in ``probs`` order (null for a column without values)."""
-    checkpoint_root(df.sparkSession)
-    # The value counts feed several passes; they are written once to the shared checkpoint
-    # folder so the input is read once and the passes read the (much smaller) counts.
-    values = _long(df, cols).groupBy("column", "x").agg(F.count(F.lit(1)).alias("w")).checkpoint()
-    cut_probs = [i / buckets for i in range(1, buckets)]
-    cuts = values.groupBy("column").agg(F.percentile_approx("x", cut_probs, 10 * buckets).alias("cuts"))
-    bucketed = values.join(F.broadcast(cuts), "column").withColumn(
-        "b", F.size(F.filter(F.col("cuts"), lambda c: c < F.col("x")))
-    ).drop("cuts")
-    per_bucket = bucketed.groupBy("column", "b").agg(F.sum("w").alias("bw"))
-    order = Window.partitionBy("column").orderBy("b")
-    ranges = per_bucket.select(
-        "column",
-        "b",
-        "bw",
-        F.coalesce(F.sum("bw").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
-        F.sum("bw").over(Window.partitionBy("column")).alias("n"),
+    The brackets, one row per key, are broadcast only if the caller knows that there are few keys.
+    """
+    values = values.where(F.col("x").isNotNull() & ~F.isnan("x"))
+    sides = [min(1.0, max(0.0, p + side)) for p in probs for side in (-SPAN, SPAN)]
+    sketched = values.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("most"), F.percentile_approx("x", sides, round(1 / ERROR)).alias("near")
     )
-    wanted = F.array(
+    few = F.col("n") < FEWEST
+    brackets = F.array(
         *[
-            F.struct(F.lit(i).alias("i"), F.lit(float(q)).alias("q"), F.lit(side).alias("side"))
-            for i, q in enumerate(probs)
-            for side in (0, 1)
+            F.struct(
+                F.lit(i).alias("i"),
+                F.when(few, F.col("least")).otherwise(F.col("near")[2 * i]).alias("low"),
+                F.when(few, F.col("most")).otherwise(F.col("near")[2 * i + 1]).alias("high"),
+                ((F.col("n") - 1) * F.lit(float(p))).alias("pos"),
+            )
+            for i, p in enumerate(probs)
         ]
     )
-    targets = (
-        ranges.select("column", "n").distinct()
-        .select("column", "n", F.explode(wanted).alias("t"))
-        .select(
-            "column",
-            "n",
-            "t.i",
-            "t.q",
-            "t.side",
-            ((F.col("n") - 1) * F.col("t.q")).alias("pos"),
-        )
-        .withColumn("k", F.when(F.col("side") == 0, F.floor("pos")).otherwise(F.ceil("pos")).cast("long"))
-    )
-    located = targets.join(ranges.drop("n"), "column").where((F.col("k") >= F.col("start")) & (F.col("k") < F.col("start") + F.col("bw")))
-    needed = located.select("column", "b").distinct()
-    inside = Window.partitionBy("column", "b").orderBy("x")
-    ordered = bucketed.join(F.broadcast(needed), ["column", "b"]).select(
-        "column",
-        "b",
-        "x",
-        F.coalesce(F.sum("w").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        "w",
-    )
-    picked = (
-        located.join(ordered, ["column", "b"])
-        .where((F.col("k") - F.col("start") >= F.col("before")) & (F.col("k") - F.col("start") < F.col("before") + F.col("w")))
-        .select("column", "n", "i", "q", "pos", "side", "x")
-    )
-    per_q = picked.groupBy("column", "n", "i", "pos").agg(
-        F.max(F.when(F.col("side") == 0, F.col("x"))).alias("lo"), F.max(F.when(F.col("side") == 1, F.col("x"))).alias("hi")
-    )
-    interpolated = per_q.select(
-        "column", "n", "i", (F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("pos") - F.floor("pos"))).alias("v")
-    )
-    found = interpolated.groupBy("column", "n").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "v"))), lambda s: s["v"]).alias("q")
-    )
+    sketched = sketched.select(F.col("key").alias("of"), "n", brackets.alias("brackets"))
+    sketched = F.broadcast(sketched) if few_keys else sketched
+    reached = F.filter("brackets", lambda b: F.col("x") <= b["high"])
+    inside = values.join(sketched, F.col("key").eqNullSafe(F.col("of"))).select("key", "n", "x", F.explode(reached).alias("b"))
+    # All values below a bracket count as one, ordered first.
+    x = F.when(F.col("x") >= F.col("b.low"), F.col("x")).alias("x")
+    counted = inside.groupBy("key", "n", "b.i", "b.pos", x).agg(F.count("*").alias("w"))
+    order = Window.partitionBy("key", "i").orderBy(F.asc_nulls_first("x"))
+    ranked = counted.withColumn("end", F.sum("w").over(order))
+    holds = lambda k: F.max(F.when((k >= F.col("end") - F.col("w")) & (k < F.col("end")), F.col("x")))
+    found = ranked.groupBy("key", "n", "i", "pos").agg(holds(F.floor("pos")).alias("low"), holds(F.ceil("pos")).alias("high"))
+    v = F.col("low") + (F.col("high") - F.col("low")) * (F.col("pos") - F.floor("pos"))
+    in_order = F.array_sort(F.collect_list(F.struct("i", v.alias("v"))))
+    return found.groupBy("key", "n").agg(F.transform(in_order, lambda s: s["v"]).alias("q"))
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
+    """One row per column: ``column``, ``n`` (present values) and ``q``, an array of the
+    quantiles in ``probs`` order (null for a column without values)."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("x")) for c in cols])
+    found = _quantiles(df.select(F.explode(pairs).alias("p")).select("p.*"), probs, few_keys=True)
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return names.join(F.broadcast(found), "column", "left").select(
-        "column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.coalesce("q", F.array_repeat(F.lit(None).cast("double"), len(probs))).alias("q")
-    )
+    nothing = F.array_repeat(F.lit(None).cast("double"), len(probs))
+    found = found.withColumnRenamed("key", "column")
+    return names.join(F.broadcast(found), "column", "left").select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.coalesce("q", nothing).alias("q"))
+
+
+def group_quantiles(df: DataFrame, group: str, col: str, probs: list[float]) -> DataFrame:
+    """``group``, ``n`` and ``q`` for every group with values; null is a group of its own."""
+    return _quantiles(df.select(F.col(group).alias("key"), F.col(col).cast("double").alias("x")), probs, few_keys=False).withColumnRenamed("key", group)
 
 
-def quantile_row(df: DataFrame, cols: list[str], probs: list[float], prefix: str = "__q_", buckets: int = 64) -> DataFrame:
+def quantile_row(df: DataFrame, cols: list[str], probs: list[float], prefix: str = "__q_") -> DataFrame:
     """The quantiles as one row with a column ``<prefix><col>`` (an array in ``probs`` order) per column."""
-    long = exact_quantiles(df, cols, probs, buckets)
+    long = exact_quantiles(df, cols, probs)
     return long.agg(*[F.first(F.when(F.col("column") == c, F.col("q")), ignorenulls=True).alias(f"{prefix}{c}") for c in cols])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.quantiles import quantile_row
+from tablelens.functions.quantiles import group_quantiles, quantile_row
 
 
 def fill_median(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -33,6 +33,24 @@ def fill_median(df: DataFrame, cols: list[str]) -> DataFrame:
     return filled.select(*out)
 
 
+def fill_group_median(df: DataFrame, col: str, group: str) -> DataFrame:
+    """Adds ``<col>_filled``; where it is true, a null or NaN took the exact median of its group.
+
+    Rows without a group, and groups without values, take the median of all values; if there are
+    none, null. One search finds the medians of all groups and of the whole column.
+    """
+    none = F.lit(None).cast(df.schema[group].dataType)
+    keys = F.array(F.struct(F.lit(False).alias("whole"), F.col(group).alias("group")), F.struct(F.lit(True).alias("whole"), none.alias("group")))
+    medians = group_quantiles(df.select(F.explode(keys).alias("of"), col), "of", col, [0.5]).select("of.*", F.col("q")[0].alias("__median"))
+    whole = medians.where("whole").agg(F.first("__median").alias("__whole"))
+    medians = medians.where("not whole and group is not null").select(F.col("group").alias(group), "__median")
+    own = F.nullif(F.col(col).cast("double"), F.lit(float("nan")))
+    filled = F.coalesce(own, "__median", "__whole")
+    joined = df.join(medians, group, "left").crossJoin(F.broadcast(whole))
+    others = [filled.alias(c) if c == col else F.col(c) for c in df.columns]
+    return joined.select(*others, (own.isNull() & filled.isNotNull()).alias(f"{col}_filled"))
+
+
 def fill_constants(df: DataFrame, constants: dict[str, object]) -> DataFrame:
     """Replace nulls by fixed values, e.g. ``{"Cabin": "Unknown"}``."""
     return df.select(
@@ -63,6 +81,19 @@ def clean_passengers(passengers: DataFrame) -> DataFrame:
     return clean(passengers, median_cols=["Age"], constants={"Cabin": "Unknown"}, required=["Embarked"])
 
 
+def fill_ages_by_group(passengers: DataFrame) -> DataFrame:
+    """The cleaned passengers, with missing ages filled by the median of men, women or children.
+
+    ``who`` is ``child`` below 16 years, and for boys of unknown age, who carry the title Master;
+    otherwise ``man`` or ``woman`` by sex, or null. Medians are taken before any row is dropped.
+    """
+    age = F.nullif("Age", F.lit(float("nan")))
+    child = (age < 16) | (age.isNull() & F.contains("Name", F.lit(", Master.")))
+    who = F.when(child, "child").when(F.col("Sex") == "male", "man").when(F.col("Sex") == "female", "woman")
+    filled = fill_group_median(passengers.withColumn("who", who), "Age", "who")
+    return clean(filled, constants={"Cabin": "Unknown"}, required=["Embarked"])
+
+
 def iqr_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """One row with ``<col>__lower`` and ``<col>__upper`` per column: ``q25 - k*IQR`` and ``q75 + k*IQR``."""
     wide = quantile_row(df, cols, [0.25, 0.75], prefix="__q_")

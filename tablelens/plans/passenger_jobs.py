@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.operators import cleaning, distributions, profiling, stats
+from tablelens.operators import cleaning, distributions, profiling, stats, survival
 from tablelens.session import work_path
 from tablelens.sources.tables import read_table, schema_of
 
@@ -182,6 +182,30 @@ def run_cleaning_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("column", "missing_before", "missing_after", "rows_before", "rows_after")
 
 
+def run_fill_age_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned passengers whose missing ages take the median of men, women or children."""
+    filled = cleaning.fill_ages_by_group(passengers(spark, data_dir))
+    return filled.select("PassengerId", "who", "Age", F.col("Age_filled").alias("age_filled"))
+
+
+FILL_AGE_BY_GROUP_SQL = """
+WITH known AS (SELECT * REPLACE (CASE WHEN isnan(Age) THEN NULL ELSE Age END AS Age) FROM passengers),
+grouped AS (
+  SELECT *, CASE WHEN Age < 16 OR (Age IS NULL AND contains(Name, ', Master.')) THEN 'child'
+                 WHEN Sex = 'male' THEN 'man' WHEN Sex = 'female' THEN 'woman' END AS who
+  FROM known
+), medians AS (SELECT who, median(Age) AS m FROM grouped WHERE who IS NOT NULL GROUP BY who)
+SELECT PassengerId, g.who, COALESCE(Age, m, (SELECT median(Age) FROM known)) AS Age,
+       Age IS NULL AND COALESCE(m, (SELECT median(Age) FROM known)) IS NOT NULL AS age_filled
+FROM grouped g LEFT JOIN medians USING (who) WHERE Embarked IS NOT NULL
+"""
+
+
+def run_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each passenger factor matters to two models of survival."""
+    return survival.factor_importance(passengers(spark, data_dir))
+
+
 def run_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows whose fare lies outside the 1.5 IQR fences (reported, not removed)."""
     return cleaning.iqr_outliers(cleaned(spark, data_dir), "Fare", k=1.5)

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelens.operators import commerce
 from tablelens.plans import commerce_jobs as cj
@@ -189,7 +190,7 @@ def test_rank_by_value_ranges_matches_window_rank(spark):
     rng = random.Random(9)
     rows = [("hot", rng.choice([None, 5, 5, rng.randint(0, 1000)])) for _ in range(2000)] + [("cold", v) for v in (3, 3, 1)]
     df = spark.createDataFrame(rows, "g string, v int").repartition(6).withColumn("id", F.monotonically_increasing_id())
-    got = rank_desc_within(df, "g", "v", buckets=16).select("id", "rank")
+    got = rank_desc_within(df, "g", "v").select("id", "rank")
     want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))).alias("rank"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -228,3 +229,16 @@ def test_ranks_keep_rows_without_a_group(spark):
 
     rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 7), (None, 9)], "g string, v int")
     assert {(r.g, r.v, r["rank"]) for r in rank_desc_within(rows, "g", "v").collect()} == {("a", 2, 1), ("a", 1, 2), (None, 9, 1), (None, 7, 2)}
+
+
+def test_value_shared_by_most_rows_is_ranked_by_its_count(spark):
+    from pyspark.sql import Window
+
+    from tablelens.functions.ranking import auc_within, rank_desc_within
+
+    rows = spark.range(20_000).select("id", (F.col("id") % 2).alias("g"), F.when(F.col("id") % 5 > 0, 7).otherwise(F.col("id") % 11).alias("v"))
+    want = rows.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v"))).alias("rank"))
+    got = rank_desc_within(rows, "g", "v").select("id", "rank")
+    assert got.exceptAll(want).isEmpty() and got.count() == 20_000
+    scored = spark.createDataFrame([("a", 3, True), ("a", 2, False), ("a", 2, True), ("a", 1, False), ("b", 1, True)], "g string, s int, y boolean")
+    assert {r.g: r.auc for r in auc_within(scored, "g", "s", "y").collect()} == {"a": 0.875, "b": None}

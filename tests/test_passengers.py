@@ -20,6 +20,7 @@ QUERIES_WITH_SQL = [
     "missing_profile",
     "missing_patterns",
     "clean_passengers",
+    "fill_age_by_group",
     "iqr_outliers",
     "outlier_summary",
     "encode_values",
@@ -45,7 +46,7 @@ def test_matches_sql(spark, sf001, duck, name):
     assert normalise(got.collect()) == duck.rows(getattr(pj, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", ["describe_categorical", "clean_passengers", "crosstab", "box_stats", "missing_profile"])
+@pytest.mark.parametrize("name", ["describe_categorical", "clean_passengers", "fill_age_by_group", "crosstab", "box_stats", "missing_profile"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     got = getattr(pj, f"run_{name}")(spark, odd_dir)
     assert normalise(got.collect()) == duck_odd.rows(getattr(pj, f"{name.upper()}_SQL"))
@@ -212,7 +213,7 @@ def test_exact_quantiles_equal_spark_percentile(spark, seed):
     rows = [(rng.choice([None, rng.random() * 100, float(rng.randint(0, 20))]), float(rng.randint(0, 3))) for _ in range(3000)]
     df = spark.createDataFrame(rows, "a double, b double").repartition(5)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
-    got = {r["column"]: r["q"] for r in exact_quantiles(df, ["a", "b"], probs, buckets=8).collect()}
+    got = {r["column"]: r["q"] for r in exact_quantiles(df, ["a", "b"], probs).collect()}
     want = df.agg(*[F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs])).alias(c) for c in "ab"]).first()
     for c in "ab":
         assert got[c] == pytest.approx(want[c])
@@ -231,3 +232,46 @@ def test_median_of_whole_numbers_may_lie_between_them(spark):
 
     filled = fill_median(spark.createDataFrame([(1,), (2,), (None,)], "x int"), ["x"])
     assert sorted(r.x for r in filled.collect()) == [1.0, 1.5, 2.0]
+
+
+def test_quantiles_of_long_columns_and_groups(spark):
+    from pyspark.sql import functions as F
+
+    from tablelens.functions.quantiles import exact_quantiles, group_quantiles
+
+    # Most rows share one value; the others are all distinct.
+    x = F.when(F.col("id") % 10 < 7, 5.0).otherwise(F.hash("id") / 1e6)
+    df = spark.range(60_000).select(x.alias("x"), F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.999, 1.0]
+    exact = F.percentile("x", F.array(*map(F.lit, probs))).alias("q")
+    assert exact_quantiles(df, ["x"], probs).first()["q"] == pytest.approx(df.agg(exact).first()["q"])
+    got = {r["g"]: r["q"] for r in group_quantiles(df, "g", "x", probs).collect()}
+    want = {r["g"]: r["q"] for r in df.groupBy("g").agg(exact).collect()}
+    assert got.keys() == want.keys() == {None, 1, 2} and all(got[g] == pytest.approx(want[g]) for g in want)
+
+
+def test_group_medians_fall_back_to_the_whole_column(spark):
+    rows = [(1, "a", 1.0), (2, "a", 4.0), (3, "a", None), (4, "b", float("nan")), (5, None, None), (6, None, 10.0)]
+    filled = cleaning.fill_group_median(spark.createDataFrame(rows, "id int, g string, x double"), "x", "g").collect()
+    assert sorted((r.id, r.x, r.x_filled) for r in filled) == [(1, 1.0, False), (2, 4.0, False), (3, 2.5, True), (4, 4.0, True), (5, 4.0, True), (6, 10.0, False)]
+    nothing = cleaning.fill_group_median(spark.createDataFrame([(1, "a", None)], "id int, g string, x double"), "x", "g").first()
+    assert nothing.x is None and nothing.x_filled is False
+
+
+def test_survival_model_laws(spark, sf001):
+    rows = pj.run_survival_model(spark, sf001).collect()
+    assert rows and sorted(map(tuple, rows)) == sorted(map(tuple, pj.run_survival_model(spark, sf001).collect()))
+    assert len({(r.model, r.factor) for r in rows}) == len(rows) == 14
+    for model in {r.model for r in rows}:
+        own = [r for r in rows if r.model == model]
+        assert len({r.auc for r in own}) == 1 and own[0].auc >= 0.65
+        assert max(own, key=lambda r: r.importance).factor == "Sex"
+
+
+def test_shuffling_keeps_every_row_once(spark, monkeypatch):
+    from tablelens.operators import survival
+
+    monkeypatch.setattr(survival, "SHUFFLED_TOGETHER", 30)
+    pairs = survival.shuffled_pairs(spark.range(200).withColumnRenamed("id", "k"), "k", 3).collect()
+    assert sorted(r.own.k for r in pairs) == sorted(r.other.k for r in pairs) == list(range(200))
+    assert sum(r.own.k == r.other.k for r in pairs) < 30
