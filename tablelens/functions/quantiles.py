@@ -73,9 +73,9 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataF
     return names.join(F.broadcast(found), "column", "left").select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.coalesce("q", nothing).alias("q"))
 
 
-def group_quantiles(df: DataFrame, group: str, col: str, probs: list[float]) -> DataFrame:
+def group_quantiles(df: DataFrame, group: str, col: str, probs: list[float], few_groups: bool = False) -> DataFrame:
     """``group``, ``n`` and ``q`` for every group with values; null is a group of its own."""
-    return _quantiles(df.select(F.col(group).alias("key"), F.col(col).cast("double").alias("x")), probs, few_keys=False).withColumnRenamed("key", group)
+    return _quantiles(df.select(F.col(group).alias("key"), F.col(col).cast("double").alias("x")), probs, few_keys=few_groups).withColumnRenamed("key", group)
 
 
 def quantile_row(df: DataFrame, cols: list[str], probs: list[float], prefix: str = "__q_") -> DataFrame:

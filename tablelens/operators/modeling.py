@@ -14,17 +14,20 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import month_start, percent, round_half_even
-from tablelens.functions.ranking import rank_desc_within
-from tablelens.operators.credit import CreditPreprocessor, align_features
+from tablelens.functions.quantiles import group_quantiles
+from tablelens.functions.ranking import auc_within, rank_desc_within
+from tablelens.operators.boosting import Run, train_together
+from tablelens.operators.credit import CreditPreprocessor, align_features, log1p_features, replace_sentinels
 from tablelens.session import checkpoint_root
 from tablelens.sources.tables import CREDIT_FEATURES
 
@@ -32,7 +35,7 @@ LABEL = "label"
 GOOD = "Good"
 
 # Boosted-tree settings published for the tuned credit model.
-TUNED_BOOSTING = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
+TUNED_BOOSTING = Run(depth=4, rate=0.05, rounds=100, row_share=0.8, feature_share=0.8)
 # Boosted-tree grid searched by cross-validation.
 GRID_DEPTHS = (3, 4, 5)
 GRID_RATES = (0.05, 0.1)
@@ -146,11 +149,6 @@ def monthly_outcomes(scored: DataFrame, outcomes: DataFrame, id_col: str, at_col
     )
 
 
-def boosted_trees(**params) -> GBTClassifier:
-    """The boosted-tree classifier on the assembled features; ``params`` override MLlib defaults."""
-    return GBTClassifier(featuresCol="features", labelCol=LABEL, seed=params.pop("seed", 17), **params)
-
-
 def random_forest(**params) -> RandomForestClassifier:
     """The random-forest candidate; by default 100 trees of depth 8."""
     settings = {"numTrees": 100, "maxDepth": 8, "seed": 17}
@@ -228,58 +226,57 @@ def score_preview(scored: DataFrame, id_col: str, n: int = 10) -> DataFrame:
     return scored.orderBy(id_col).limit(n)
 
 
-def grid_search(
-    train: DataFrame,
-    id_col: str,
-    k: int = 5,
-    depths: tuple[int, ...] = GRID_DEPTHS,
-    rates: tuple[float, ...] = GRID_RATES,
-    base: dict | None = None,
-    parallelism: int = 16,
-    seed: int = 11,
-):
-    """Cross-validated AUC of boosted trees over depth x learning rate.
-
-    Folds are stratified by label and the labelled rows with their folds are checkpointed
-    once. For each fold the preprocessing (medians) is fitted on the training part only and
-    applied to both parts; it does not depend on the tree settings, so it is fitted once per
-    fold rather than once per grid point. All ``k x grid`` tree fits then run side by side in a
-    pool of ``parallelism`` threads, each one its own Spark jobs. The mean over folds of the
-    validation AUC (exact, ties one half) picks the settings.
-
-    Returns ``(table, fold_aucs, best)``: the table has ``params``, ``mean_auc`` and ``is_best``
-    (ties: smaller depth, then smaller rate); ``best`` holds ``maxDepth`` and ``stepSize``.
+def fold_medians(rows: DataFrame, features: list[str], k: int) -> dict[int | None, list[float]]:
+    """Exact medians of what remains without each of ``k`` folds, and (None) of all rows, in one search."""
+    parts = F.array_compact(F.array(F.lit(k), *[F.when(F.col("fold") != fold, F.lit(fold)) for fold in range(k)]))
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
+    long = rows.select(F.explode(parts).alias("part"), values.alias("values")).select("part", F.explode("values").alias("v"))
+    found = group_quantiles(long.select(F.struct("part", "v.feature").alias("of"), "v.x"), "of", "x", [0.5], few_groups=True)
+    medians = {(r["of"]["part"], r["of"]["feature"]): r["q"][0] for r in found.collect()}
+    return {None if part == k else part: [medians.get((part, f), 0.0) for f in features] for part in range(k + 1)}
+
+
+def fit_boosted(train: DataFrame, id_col: str, runs: dict[str, Run], k: int = 0, seed: int = 11) -> tuple[dict[str, PipelineModel], dict[str, list[float]]]:
+    """Boosted-tree models of labelled rows for every setting, all trained together.
+
+    With ``k`` folds, each setting is also trained without every fold and tried on it; folds are
+    stratified by label, and medians come from the training part alone. Returns the models
+    trained on all rows, with their preprocessing, and each setting's AUC by fold.
     """
-    settings = dict(TUNED_BOOSTING if base is None else base)
-    settings.pop("maxDepth", None)
-    settings.pop("stepSize", None)
     checkpoint_root(train.sparkSession)
-    folded = stratified_folds(train, id_col, LABEL, k=k, seed=seed).checkpoint()
-    prepared = {}
-    for fold in range(k):
-        fit_rows = folded.where(F.col("fold") != fold)
-        held_out = folded.where(F.col("fold") == fold)
-        pre = CreditPreprocessor().fit(fit_rows)
-        assembler = VectorAssembler(inputCols=pre.output_columns(), outputCol="features", handleInvalid="keep")
-        to_vectors = PipelineModel(stages=[pre, assembler])
-        prepared[fold] = (to_vectors.transform(fit_rows), to_vectors.transform(held_out))
-    grid = [(d, r) for d in depths for r in rates]
-
-    def fit_and_score(task: tuple[int, int, float]) -> tuple[int, int, float, float]:
-        fold, depth, rate = task
-        fit_rows, held_out = prepared[fold]
-        model = boosted_trees(maxDepth=depth, stepSize=rate, **settings).fit(fit_rows)
-        scored = model.transform(held_out).select(prob_good().alias("p"), LABEL)
-        return fold, depth, rate, roc_auc(scored, "p", LABEL).first()["auc"]
-
-    tasks = [(fold, d, r) for fold in range(k) for d, r in grid]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(fit_and_score, tasks))
-    fold_aucs = {(d, r): [auc for _, dd, rr, auc in results if (dd, rr) == (d, r)] for d, r in grid}
-    rows = [(d, r, sum(a) / len(a)) for (d, r), a in fold_aucs.items()]
-    best = sorted(rows, key=lambda row: (-row[2], row[0], row[1]))[0]
-    spark = train.sparkSession
-    table = spark.createDataFrame(
-        [(f"depth={d},rate={r}", m, (d, r, m) == best) for d, r, m in rows], "params string, mean_auc double, is_best boolean"
-    )
-    return table, fold_aucs, {"maxDepth": best[0], "stepSize": best[1]}
+    prepared = log1p_features(replace_sentinels(train.select(F.col(id_col).alias("id"), LABEL, *CREDIT_FEATURES)))
+    rows = (stratified_folds(prepared, "id", LABEL, k, seed) if k else prepared.withColumn("fold", F.lit(0))).checkpoint()
+    tried = [(name, fold) for name in runs for fold in [None, *range(k)]]
+    fills = fold_medians(rows, CREDIT_FEATURES, k)
+    models, left_out = train_together(rows, CREDIT_FEATURES, [replace(runs[name], fold=fold) for name, fold in tried], fills, seed)
+    preprocessor = CreditPreprocessor().fit(train)
+    fitted, aucs = {}, {name: [] for name in runs}
+    scores = {} if not k else {r["run"]: r["auc"] for r in auc_within(left_out.withColumn("good", F.col("label") == 1), "run", "score", "good").collect()}
+    for i, ((name, fold), trees) in enumerate(zip(tried, models)):
+        if fold is None:
+            trees._set(inputCols=preprocessor.output_columns())
+            fitted[name] = PipelineModel(stages=[preprocessor, trees])
+        elif scores.get(i) is not None:
+            aucs[name].append(scores[i])
+    return fitted, aucs
+
+
+def cross_validate(train: DataFrame, classifier, id_col: str, k: int = 5, seed: int = 11) -> float | None:
+    """Mean AUC of an MLlib classifier over the folds, which are fitted side by side."""
+    checkpoint_root(train.sparkSession)
+    rows = stratified_folds(train, id_col, LABEL, k, seed).checkpoint()
+    auc = lambda fold: test_auc(fit_model(rows.where(F.col("fold") != fold), classifier), rows.where(F.col("fold") == fold)).first()["auc"]
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        found = [a for a in pool.map(auc, range(k)) if a is not None]
+    return sum(found) / len(found) if found else None
+
+
+def grid(depths: tuple[int, ...] = GRID_DEPTHS, rates: tuple[float, ...] = GRID_RATES, base: Run = TUNED_BOOSTING) -> dict[str, Run]:
+    """Boosting settings by name, smaller depths and rates first."""
+    return {f"depth={d},rate={r}": replace(base, depth=d, rate=r) for d in sorted(depths) for r in sorted(rates)}
+
+
+def best_of(aucs: dict[str, list[float]]) -> tuple[dict[str, float | None], str]:
+    """Each setting's mean AUC, and the setting with the largest; the first one wins ties."""
+    means = {name: sum(a) / len(a) if a else None for name, a in aucs.items()}
+    return means, max(means, key=lambda name: -1.0 if means[name] is None else means[name])

@@ -1,13 +1,15 @@
 """Credit jobs: feature checks, preprocessing, training, model selection and batch scoring.
 
 Each job reads ``applicants`` (labelled training data) and/or ``score_requests`` (batches to
-score) under ``data_dir``. The scoring jobs train the published boosted-tree model on the
-training four fifths of the applicants once per session and data folder, and reuse it.
+score) under ``data_dir``. Models are fitted on the training four fifths of the applicants, once per
+session; they are remembered by a checksum of those rows, so new applicants mean new models.
 """
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,15 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tablelens.operators import credit, modeling
+from tablelens.operators.boosting import Run
 from tablelens.operators.distributions import histogram
 from tablelens.session import work_path
 from tablelens.sources.csv import read_csv, write_csv
 from tablelens.sources.tables import CREDIT_FEATURES, read_table, table_path
 
 _F = CREDIT_FEATURES
-_MODELS: dict[tuple, PipelineModel] = {}
-_GRIDS: dict[tuple, tuple] = {}
-_LOCK = threading.Lock()
+_FITTED: dict[tuple, object] = {}
+_LOCK = threading.RLock()
 
 
 def applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,42 +43,37 @@ def labelled_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
-def candidate_settings(best: dict | None = None) -> dict[str, tuple[str, dict]]:
-    """Classifier kind and settings of each candidate; ``best`` overrides the tuned depth and rate."""
-    tuned = dict(modeling.TUNED_BOOSTING)
-    if best:
-        tuned.update(best)
-    return {
-        "boosted_default": ("boosted", {}),
-        "boosted_tuned": ("boosted", tuned),
-        "forest": ("forest", {}),
-    }
-
-
-def fitted_candidate(spark: SparkSession, data_dir: str, kind: str, settings: dict) -> PipelineModel:
-    """A candidate fitted on the training applicants, fitted once per application, data folder
-    and settings; later calls (scoring, comparison, saving) reuse it."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, tuple(sorted(settings.items())))
+def _once(train: DataFrame, what: str, fit: Callable[[], object]) -> object:
+    """``fit()``, remembered by the application and the training rows themselves."""
+    rows = train.agg(F.count("*"), F.sum(F.xxhash64(*train.columns).cast("decimal(38,0)"))).first()
+    key = (train.sparkSession.sparkContext.applicationId, what, *rows)
     with _LOCK:
-        if key not in _MODELS:
-            train, _ = labelled_split(spark, data_dir)
-            clf = modeling.boosted_trees(**settings) if kind == "boosted" else modeling.random_forest(**settings)
-            _MODELS[key] = modeling.fit_model(train, clf)
-        return _MODELS[key]
+        if key not in _FITTED:
+            _FITTED[key] = fit()
+        return _FITTED[key]
 
 
 def published_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The boosted-tree model with the published settings, fitted on the training applicants."""
-    kind, settings = candidate_settings()["boosted_tuned"]
-    return fitted_candidate(spark, data_dir, kind, settings)
+    train, _ = labelled_split(spark, data_dir)
+    return _once(train, "published", lambda: modeling.fit_boosted(train, "applicant_id", {"published": modeling.TUNED_BOOSTING})[0]["published"])
+
+
+def forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The random forest, fitted on the training applicants."""
+    train, _ = labelled_split(spark, data_dir)
+    return _once(train, "forest", lambda: modeling.fit_model(train, modeling.random_forest()))
+
+
+def searched_boosting(spark: SparkSession, data_dir: str) -> tuple[dict[str, PipelineModel], dict[str, list[float]]]:
+    """Models and fold AUCs of the whole grid and of the default settings, trained together."""
+    train, _ = labelled_split(spark, data_dir)
+    return _once(train, "grid", lambda: modeling.fit_boosted(train, "applicant_id", {**modeling.grid(), "boosted_default": Run()}, k=5))
 
 
 def stored_model(spark: SparkSession, data_dir: str, model_path: str | None) -> PipelineModel:
-    """The model saved at ``model_path``; without a path, the published model is saved first."""
-    if model_path is None:
-        model_path = work_path(spark, "credit_model")
-        published_model(spark, data_dir).write().save(model_path)
-    return PipelineModel.load(model_path)
+    """The model saved at ``model_path``; without a path, the one that is selected and saved for these applicants."""
+    return PipelineModel.load(model_path or selected_model(spark, data_dir)[0])
 
 
 def _sql_features(expr) -> str:
@@ -227,66 +224,61 @@ def run_train_boosted(spark: SparkSession, data_dir: str, out_path: str | None =
 
 def run_train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest candidate on the same split, with its held-out AUC."""
-    kind, settings = candidate_settings()["forest"]
-    return _held_out_report(spark, data_dir, fitted_candidate(spark, data_dir, kind, settings))
+    return _held_out_report(spark, data_dir, forest_model(spark, data_dir))
 
 
-def _compare(spark: SparkSession, data_dir: str, best: dict | None = None) -> tuple[DataFrame, dict]:
-    """Test-fifth AUC of every candidate, all fitted on the same training rows."""
+def _test_aucs(spark: SparkSession, data_dir: str, models: dict[str, PipelineModel]) -> DataFrame:
+    """``model, auc`` on the test fifth, for models fitted on the same training rows."""
     _, test = labelled_split(spark, data_dir)
-    models, reports = {}, []
-    for name, (kind, settings) in candidate_settings(best).items():
-        models[name] = fitted_candidate(spark, data_dir, kind, settings)
-        reports.append(modeling.test_auc(models[name], test).select(F.lit(name).alias("model"), "auc"))
-    table = reports[0]
-    for r in reports[1:]:
-        table = table.unionByName(r)
-    return table, models
+    reports = [modeling.test_auc(model, test).select(F.lit(name).alias("model"), "auc") for name, model in models.items()]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default boosted trees, tuned boosted trees and a random forest on the same split."""
-    table, _ = _compare(spark, data_dir)
+    train, _ = labelled_split(spark, data_dir)
+    default = _once(train, "default", lambda: modeling.fit_boosted(train, "applicant_id", {"boosted_default": Run()})[0])
+    table = _test_aucs(spark, data_dir, default | {"boosted_tuned": published_model(spark, data_dir), "forest": forest_model(spark, data_dir)}).checkpoint()
     base = table.where(F.col("model") == "boosted_default").select(F.col("auc").alias("__base"))
-    return (
-        table.crossJoin(F.broadcast(base))
-        .select(
-            "model",
-            "auc",
-            F.when(F.col("model") == "boosted_default", F.lit(0.0)).otherwise(F.col("auc") / F.col("__base") - 1).alias("gain_vs_default"),
-            F.rank().over(Window.orderBy(F.desc("auc"))).cast("int").alias("rank"),
-        )
-    )
-
-
-def searched_grid(spark: SparkSession, data_dir: str) -> tuple[list[tuple], dict]:
-    """Grid-search rows ``(params, mean_auc, is_best)`` and the best settings on the training
-    applicants, searched once per application and data folder."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    with _LOCK:
-        if key not in _GRIDS:
-            train, _ = labelled_split(spark, data_dir)
-            table, _, best = modeling.grid_search(train, "applicant_id")
-            _GRIDS[key] = ([tuple(r) for r in table.collect()], best)
-        return _GRIDS[key]
+    gain = F.when(F.col("model") == "boosted_default", F.lit(0.0)).otherwise(F.col("auc") / F.col("__base") - 1)
+    rank = F.rank().over(Window.orderBy(F.desc("auc"))).cast("int")
+    return table.crossJoin(F.broadcast(base)).select("model", "auc", gain.alias("gain_vs_default"), rank.alias("rank"))
 
 
 def run_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified five-fold cross-validated AUC of boosted trees over depth 3-5 and rate 0.05/0.1."""
-    rows, _ = searched_grid(spark, data_dir)
-    return spark.createDataFrame(rows, "params string, mean_auc double, is_best boolean")
+    _, aucs = searched_boosting(spark, data_dir)
+    means, best = modeling.best_of({name: aucs[name] for name in modeling.grid()})
+    return spark.createDataFrame([(name, auc, name == best) for name, auc in means.items()], "params string, mean_auc double, is_best boolean")
+
+
+def selected_model(spark: SparkSession, data_dir: str, out_path: str | None = None) -> tuple[str, dict[str, PipelineModel]]:
+    """Where the selected model is saved, and all candidates.
+
+    The candidate with the best mean AUC over five folds of the training rows wins; the test fifth
+    has no say. It is saved as one unit with its medians, feature order and preprocessing order.
+    """
+    train, _ = labelled_split(spark, data_dir)
+
+    def select() -> tuple[str, dict[str, PipelineModel]]:
+        boosted, aucs = searched_boosting(spark, data_dir)
+        _, tuned = modeling.best_of({name: aucs[name] for name in modeling.grid()})
+        models = {"boosted_default": boosted["boosted_default"], "boosted_tuned": boosted[tuned], "forest": forest_model(spark, data_dir)}
+        forest = modeling.cross_validate(train, modeling.random_forest(), "applicant_id")
+        _, winner = modeling.best_of({"boosted_tuned": aucs[tuned], "boosted_default": aucs["boosted_default"], "forest": [forest] if forest else []})
+        path = work_path(spark, "credit_model")
+        models[winner].write().save(path)
+        return path, models
+
+    path, models = _once(train, "selected", select)
+    if out_path:
+        PipelineModel.load(path).write().overwrite().save(out_path)
+    return path, models
 
 
 def run_credit_model_training(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Select the credit model: grid search on the training rows, compare candidates on the test
-    fifth, save the best as one unit (medians, feature order, preprocessing order, model)."""
-    _, best = searched_grid(spark, data_dir)
-    table, models = _compare(spark, data_dir, best)
-    rows = table.collect()
-    winner = max(rows, key=lambda r: (r["auc"] if r["auc"] is not None else -1.0))["model"]
-    path = out_path or work_path(spark, "credit_model")
-    models[winner].write().overwrite().save(path)
-    return spark.createDataFrame([(r["model"], r["auc"]) for r in rows], "model string, auc double")
+    """Select the credit model by cross-validation, save it, and report all candidates on the test fifth."""
+    return _test_aucs(spark, data_dir, selected_model(spark, data_dir, out_path)[1])
 
 
 def run_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,8 +309,8 @@ def run_probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_credit_batch_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Score the request batch with a stored model; export predictions as CSV with summary and histogram.
 
-    Loads the model saved at ``model_path`` (trains and saves the published model first when no
-    path is given). Writes ``predictions`` (CSV with header), ``summary`` and ``histogram``
+    Loads the model saved at ``model_path``, or else the one that model selection saved for the
+    stored applicants. Writes ``predictions`` (CSV with header), ``summary`` and ``histogram``
     under ``out_dir`` and returns the scored rows as exported.
     """
     model = stored_model(spark, data_dir, model_path)

@@ -164,31 +164,64 @@ def test_roundtrip_scores_identically(spark, sf001, published, tmp_dir):
     assert list(stage.fitted_medians()) == CREDIT_FEATURES
 
 
-def test_batch_scoring_exports_csv(spark, sf001, published, tmp_dir):
-    out = f"{tmp_dir}/scoring"
-    exported = kj.run_credit_batch_scoring(spark, sf001, out_dir=out)
-    direct = kj.run_score_batch(spark, sf001)
+def test_model_selection_and_batch_scoring(spark, sf001, tmp_dir):
+    candidates = {r.model: r.auc for r in kj.run_credit_model_training(spark, sf001, out_path=f"{tmp_dir}/model").collect()}
+    assert candidates.keys() == {"boosted_default", "boosted_tuned", "forest"} and min(candidates.values()) >= 0.75
+    grid = kj.run_grid_search(spark, sf001).collect()
+    assert [r.params for r in grid] == [f"depth={d},rate={r}" for d in (3, 4, 5) for r in (0.05, 0.1)]
+    assert min(r.mean_auc for r in grid) >= 0.7 and [r.mean_auc for r in grid if r.is_best] == [max(r.mean_auc for r in grid)]
+    # Batch scoring uses the selected model, and exports what it returns.
+    exported = kj.run_credit_batch_scoring(spark, sf001, out_dir=f"{tmp_dir}/scoring")
+    direct = modeling.score_batch(kj.requests(spark, sf001), PipelineModel.load(f"{tmp_dir}/model"), keep=("request_id",))
     assert normalise(exported.collect()) == normalise(direct.collect())
-    header = spark.read.text(out + "/predictions").first()["value"]
+    header = spark.read.text(f"{tmp_dir}/scoring/predictions").first()["value"]
     assert header.startswith("request_id,ExternalRiskEstimate")
 
 
+def test_compare_models(spark, sf001, published):
+    rows = sorted(kj.run_compare_models(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert {r.model for r in rows} == {"boosted_default", "boosted_tuned", "forest"} and rows[0]["rank"] == 1
+    base = next(r.auc for r in rows if r.model == "boosted_default")
+    assert all(r.auc >= 0.75 and r.gain_vs_default == pytest.approx(r.auc / base - 1) for r in rows)
+
+
 def test_train_forest_quality(spark, sf001):
     row = kj.run_train_forest(spark, sf001).first()
     assert row["auc"] >= 0.75
     assert row["n_train"] + row["n_test"] == kj.applicants(spark, sf001).count()
 
 
-def test_grid_search_picks_one_best_row(spark, sf001):
-    train, _ = kj.labelled_split(spark, sf001)
-    table, fold_aucs, best = modeling.grid_search(train, "applicant_id", depths=(2, 3), rates=(0.1, 0.3), base={"maxIter": 5})
-    rows = table.collect()
-    assert sorted(r["params"] for r in rows) == ["depth=2,rate=0.1", "depth=2,rate=0.3", "depth=3,rate=0.1", "depth=3,rate=0.3"]
-    assert sum(r["is_best"] for r in rows) == 1
-    assert all(len(a) == 5 for a in fold_aucs.values())
-    top = max(rows, key=lambda r: r["mean_auc"])
-    assert top["is_best"] and top["params"] == f"depth={best['maxDepth']},rate={best['stepSize']}"
-    assert all(0.5 < r["mean_auc"] <= 1.0 for r in rows)
+def test_models_trained_together_equal_those_trained_alone(spark):
+    from tablelens.operators.boosting import Run, train_together
+
+    import numpy as np
+
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(3000, 3))
+    label = (x[:, 0] + 0.5 * x[:, 1] ** 2 + draw.normal(size=3000) > 0.5).astype(float)
+    data = [(i, *map(float, row), y, i % 3) for i, (row, y) in enumerate(zip(x, label.tolist()))]
+    data += [(4000 + i, None, 0.0, None, 1.0, 0) for i in range(5)]
+    rows = spark.createDataFrame(data, "id long, a double, b double, c double, label double, fold int").repartition(4)
+    fills = {None: [0.0] * 3, 1: [0.1] * 3}
+    runs = [Run(depth=3, rounds=6), Run(depth=2, rate=0.3, rounds=4, row_share=0.7, feature_share=0.7, fold=1)]
+    together, left_out = train_together(rows, ["a", "b", "c"], runs, fills)
+    alone = [train_together(rows, ["a", "b", "c"], [run], fills)[0][0] for run in runs]
+    assert [m.getOrDefault(m.trees) for m in together] == [m.getOrDefault(m.trees) for m in alone]
+    # The fitted stage gives the left-out rows the scores that training kept for them.
+    scored = together[1].transform(rows.where("fold = 1")).select("probability").collect()
+    kept = sorted(1 / (1 + np.exp(-r.score)) for r in left_out.collect())
+    assert np.allclose(sorted(r.probability[1] for r in scored), kept)
+    # A plain search for the first split of the first tree: the gain of halving at any cut.
+    best = max(((f, c) for f in range(3) for c in np.quantile(x[:, f], np.arange(1, 32) / 32)), key=lambda fc: _gain(x[:, fc[0]] <= fc[1], label))
+    import json
+
+    feature, cut, _ = json.loads(together[0].getOrDefault(together[0].trees))[0]
+    assert feature[0] == best[0] and abs(cut[0] - best[1]) < 0.05
+
+
+def _gain(left, label):
+    side = lambda rows: (label[rows] - 0.5).sum() ** 2 / (0.25 * rows.sum() + 1)
+    return side(left) + side(~left)
 
 
 def test_auc_without_rows_is_null(spark):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tablelens.operators.cleaning import fill_median
-from tablelens.operators.modeling import boosted_trees, fit_model, monthly_outcomes, score_batch
+from tablelens.operators.boosting import Run
+from tablelens.operators.modeling import fit_boosted, monthly_outcomes, score_batch
 from tablelens.plans import credit_jobs, customer_jobs, io_jobs, passenger_jobs
 from tablelens.sources.csv import write_csv
 from tablelens.sources.tables import CREDIT_FEATURES, MissingColumnsError, read_table
@@ -72,7 +73,7 @@ def test_monthly_outcomes(spark):
 
 def test_forms_and_files_are_scored(spark, sf0001, tmp_dir):
     train, _ = credit_jobs.labelled_split(spark, sf0001)
-    fit_model(train, boosted_trees(maxIter=3)).write().save(f"{tmp_dir}/model")
+    fit_boosted(train, "applicant_id", {"small": Run(rounds=3)})[0]["small"].write().save(f"{tmp_dir}/model")
     forms = credit_jobs.run_form_scoring(spark, sf0001, f"{tmp_dir}/model").collect()
     assert {r.accepted for r in forms} == {True, False}
     for r in forms:
