@@ -326,6 +326,7 @@ def run_credit_batch_scoring(spark: SparkSession, data_dir: str, model_path: str
 def run_csv_scoring(spark: SparkSession, data_dir: str, csv_path: str, model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Score a CSV of applicants that has the 23 features in any order; other columns are dropped.
 
+    Whole numbers may be written as 70.0. Anything else that isn't one stops the job with an error.
     Writes ``predictions`` (CSV with header) and ``summary`` under ``out_dir``.
     """
     features = StructType([StructField(c, IntegerType()) for c in _F])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablelens.plans import commerce_jobs, io_jobs
 from tablelens.sources.csv import read_csv, write_csv
@@ -48,6 +50,28 @@ def test_csv_reader_binds_by_header_and_reads_na_as_null(spark, tmp_dir):
     assert "Survived" in str(err.value) and "Cabin" in str(err.value)
 
 
+def test_whole_numbers_with_a_point_and_unreadable_values(spark, tmp_dir):
+    # Made-up file: whole numbers as written next to gaps, and values that are no numbers.
+    with open(f"{tmp_dir}/n.csv", "w", encoding="utf-8") as f:
+        f.write("a,b,c\n70.0,1e3,x\n,9007199254740993.0,1.5\n-7,5,2\n")
+    assert sorted(read_csv(spark, f"{tmp_dir}/n.csv", schema=StructType.fromDDL("b bigint, a int")).collect()) == [(5, -7), (1000, 70), (9007199254740993, None)]
+    with pytest.raises(Exception, match="uploads: column c should be int, but holds x|column c should be int, but holds 1.5"):
+        read_csv(spark, f"{tmp_dir}/n.csv", schema=StructType.fromDDL("c int"), table="uploads").collect()
+    counted = Observation()
+    rows = read_csv(spark, f"{tmp_dir}/n.csv", schema=StructType.fromDDL("a int, c int"), unreadable=counted).collect()
+    assert sorted(r.c or 0 for r in rows) == [0, 0, 2] and counted.get == {"a": 0, "c": 2}
+
+
+def test_inferred_types_take_the_expected_one_where_open(spark, tmp_dir):
+    with open(f"{tmp_dir}/t.csv", "w", encoding="utf-8", newline="") as f:
+        f.write('id,age,ticket,cabin,fare,code,name\n1,30,0071,,NaN,5D,"two\r\nlines"\n2,31,12,NA,1.5,3F,"a, ""b"""\n')
+    expected = StructType.fromDDL("id bigint, age double, ticket string, cabin string, fare double, code double, name string")
+    got = read_csv(spark, f"{tmp_dir}/t.csv", expected=expected, multiline=True)
+    assert dict(got.dtypes) == {"id": "bigint", "age": "double", "ticket": "string", "cabin": "string", "fare": "double", "code": "string", "name": "string"}
+    rows = sorted(got.drop("fare").collect())
+    assert list(map(tuple, rows)) == [(1, 30.0, "0071", None, "5D", "two\r\nlines"), (2, 31.0, "12", None, "3F", 'a, "b"')]
+
+
 def test_csv_export_job_round_trips(spark, sf001, duck, tmp_dir):
     back = io_jobs.run_csv_export(spark, sf001, out_dir=f"{tmp_dir}/export")
     assert normalise(back.collect()) == duck.rows(io_jobs.CSV_EXPORT_SQL)
