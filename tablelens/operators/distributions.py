@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.quantiles import quantile_row
 
+# Moments kept of each interval for kernel densities.
+MOMENTS = 13
+
 
 def box_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values inside the fences) and outlier counts per column."""
@@ -58,9 +61,9 @@ def grouped_density(df: DataFrame, col: str, by: str, grid: int = 100, cut: floa
     """Gaussian kernel density of ``col`` per group on an even grid (the shape of a violin plot).
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule), grid from ``min - cut*h`` to ``max + cut*h``.
-    Values are first counted per (group, value); each distinct value then adds its weighted
-    kernel to all grid points, and the per-(group, point) sums combine map-side. Work grows
-    with ``grid x distinct values`` and the shuffle with ``grid x groups`` per partition.
+    Values are summed up in intervals half a bandwidth wide, as the first ``MOMENTS`` moments
+    around the middle; the kernels of an interval's values then come from its moments, to within
+    1e-11 of their sum. The grid thus meets a few intervals instead of all values.
     Groups with fewer than two values or no spread give no rows.
     """
     data = df.select(F.col(by).alias("__g"), F.col(col).cast("double").alias("__x")).where(
@@ -80,17 +83,27 @@ def grouped_density(df: DataFrame, col: str, by: str, grid: int = 100, cut: floa
         .withColumn("__lo", F.col("__min") - F.lit(cut) * F.col("__h"))
         .withColumn("__step", (F.col("__max") + F.lit(cut) * F.col("__h") - F.col("__lo")) / F.lit(grid - 1))
     )
-    norm = F.col("__n") * F.col("__h") * F.lit(math.sqrt(2.0 * math.pi))
-    points = weights.join(stats, "__g").select(
-        "__g", "__x", "__w", "__h", "__lo", "__step", norm.alias("__norm"), F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("i")
+    place = (F.col("__x") - F.col("__lo")) / F.col("__h")
+    interval = F.floor(place * 2)
+    offset = place - (interval + 0.5) / 2
+    moments = [F.sum(F.col("__w") * F.pow("__off", F.lit(p)) / math.factorial(p)).alias(f"m{p}") for p in range(MOMENTS)]
+    placed = weights.join(stats, "__g").select("__g", "__w", "__h", "__lo", "__step", "__n", interval.alias("__i"), offset.alias("__off"))
+    intervals = placed.groupBy("__g", "__h", "__lo", "__step", "__n", "__i").agg(*moments)
+    points = intervals.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
+    z = F.col("i") * F.col("__step") / F.col("__h") - (F.col("__i") + 0.5) / 2
+    points = points.withColumn("__z", z)
+    # exp(-(z - t)^2 / 2) is exp(-z^2 / 2) times the sum of He_p(z) t^p / p!, with Hermite polynomials He_p.
+    start = F.struct(F.lit(0.0).alias("before"), F.lit(1.0).alias("now"), F.lit(0.0).alias("total"))
+    terms = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col(f"m{p}").alias("m")) for p in range(MOMENTS)])
+    step = lambda s, t: F.struct(
+        s["now"].alias("before"), (F.col("__z") * s["now"] - t["p"] * s["before"]).alias("now"), (s["total"] + t["m"] * s["now"]).alias("total")
     )
-    xi = F.col("__lo") + F.col("i") * F.col("__step")
-    z = (xi - F.col("__x")) / F.col("__h")
-    contrib = F.col("__w") * F.exp(-0.5 * z * z) / F.col("__norm")
+    kernels = F.exp(-0.5 * F.col("__z") * F.col("__z")) * F.aggregate(terms, start, step, lambda s: s["total"])
+    norm = F.col("__n") * F.col("__h") * F.lit(math.sqrt(2.0 * math.pi))
     return (
         points.groupBy("__g", "i")
-        .agg(F.first(xi).alias("x"), F.sum(contrib).alias("density"))
-        .select(F.col("__g").alias(by), F.col("i").cast("int").alias("i"), "x", "density")
+        .agg(F.first(F.col("__lo") + F.col("i") * F.col("__step")).alias("x"), F.sum(kernels / norm).alias("density"))
+        .select(F.col("__g").alias(by), F.col("i").cast("int").alias("i"), "x", F.greatest("density", F.lit(0.0)).alias("density"))
     )
 
 

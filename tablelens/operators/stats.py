@@ -7,6 +7,10 @@ that are null are left out, as a data-frame group-by does.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,26 +39,47 @@ def _r(tag: str, diagonal: bool = False):
     return F.when((sx > 0) & (sy > 0) & F.col(f"cov_{tag}").isNotNull(), r)
 
 
+def pair_sums(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``i, j`` and ``n, x, y, xx, yy, xy``: count and sums over rows where both columns are present.
+
+    Every task adds up one matrix for all pairs, measured from each column's least value. Only
+    these sums are shuffled: one row per pair and task, whatever the number of rows. NaN counts
+    as missing.
+    """
+    present = df.select(*[F.nullif(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"c{i}") for i, c in enumerate(cols)])
+    least = present.agg(*[F.min(c).alias(c) for c in present.columns]).first()
+    least = np.array([least[c] or 0.0 for c in present.columns])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((6, len(cols), len(cols)))
+        for batch in batches:
+            x = np.column_stack([column.to_numpy(zero_copy_only=False).astype(float) for column in batch.columns]) - least
+            there = ~np.isnan(x)
+            x, there = np.where(there, x, 0.0), there.astype(float)
+            sums += there.T @ there, x.T @ there, there.T @ x, (x * x).T @ there, there.T @ (x * x), x.T @ x
+        i, j = np.indices(sums.shape[1:])
+        yield pa.RecordBatch.from_arrays([pa.array(v.ravel()) for v in (i, j, *sums)], names=["i", "j", "n", "x", "y", "xx", "yy", "xy"])
+
+    found = present.mapInArrow(add_up, "i long, j long, n double, x double, y double, xx double, yy double, xy double")
+    return found.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns, over pairwise complete rows.
 
-    One aggregation computes the upper triangle; the lower triangle mirrors it. r is null for
-    fewer than two complete rows or a constant column, and the diagonal is exactly 1.
+    r is null for fewer than two complete rows or a column that is constant over them, and the
+    diagonal is exactly 1.
     """
-    aggs, pairs = [], []
-    for i, x in enumerate(cols):
-        for j in range(i, len(cols)):
-            tag = f"{i}_{j}"
-            aggs += _pair_stats(x, cols[j], tag)
-            pairs.append((i, j, tag))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, j, tag in pairs:
-        r = _r(tag, diagonal=(i == j))
-        rows.append(F.struct(F.lit(cols[i]).alias("col_x"), F.lit(cols[j]).alias("col_y"), r.alias("r")))
-        if i != j:
-            rows.append(F.struct(F.lit(cols[j]).alias("col_x"), F.lit(cols[i]).alias("col_y"), r.alias("r")))
-    return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    n = F.col("n")
+    spread = lambda square, total: n * F.col(square) - F.col(total) * F.col(total)
+    varies = lambda square, total: spread(square, total) > 1e-14 * n * F.col(square)  # more than rounding
+    r = F.try_divide(n * F.col("xy") - F.col("x") * F.col("y"), F.sqrt(spread("xx", "x")) * F.sqrt(spread("yy", "y")))
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    names = F.array(*map(F.lit, cols))
+    name = lambda place: names[F.col(place).cast("int")]
+    return pair_sums(df, cols).select(
+        name("i").alias("col_x"), name("j").alias("col_y"), F.when((n >= 2) & varies("xx", "x") & varies("yy", "y"), r).alias("r")
+    )
 
 
 def target_correlations(df: DataFrame, target: str, cols: list[str]) -> DataFrame:

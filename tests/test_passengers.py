@@ -275,3 +275,25 @@ def test_shuffling_keeps_every_row_once(spark, monkeypatch):
     pairs = survival.shuffled_pairs(spark.range(200).withColumnRenamed("id", "k"), "k", 3).collect()
     assert sorted(r.own.k for r in pairs) == sorted(r.other.k for r in pairs) == list(range(200))
     assert sum(r.own.k == r.other.k for r in pairs) < 30
+
+
+def test_density_from_moments_equals_the_plain_sum(spark):
+    import numpy as np
+
+    x = np.concatenate([np.random.default_rng(2).normal(size=2000), [12.0]])
+    df = spark.createDataFrame([(float(v), "a") for v in x], "x double, g string")
+    got = distributions.grouped_density(df, "x", "g", grid=40).toPandas()
+    h = x.std(ddof=1) * len(x) ** -0.2
+    want = np.exp(-0.5 * ((got.x.to_numpy()[:, None] - x) / h) ** 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+    assert np.abs(got.density - want).max() < 1e-9
+
+
+def test_correlations_of_many_columns_with_gaps(spark):
+    import numpy as np
+
+    draw = np.random.default_rng(4)
+    table = pd.DataFrame(draw.normal(1e6, 3, size=(400, 30)) + draw.normal(size=(400, 1)) * 4, columns=[f"c{i}" for i in range(30)])
+    table = table.mask(draw.random(table.shape) < 0.3).assign(one=7.7)
+    got = stats.correlation_matrix(spark.createDataFrame(table).repartition(3), list(table.columns)).toPandas().pivot(index="col_x", columns="col_y", values="r")
+    want = table.corr(min_periods=2).loc[got.index, got.columns]
+    assert got.isna().equals(want.isna()) and np.nanmax(np.abs(got - want)) < 1e-9
