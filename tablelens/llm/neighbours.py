@@ -17,6 +17,7 @@ GRAPH_NEIGHBOURS = 12
 ROWS_PER_PARTITION = 2_000
 BLOCK = 4_096
 WANTED_RECALL = 0.95
+TRIALS = 300
 SEED = 31
 
 
@@ -82,10 +83,10 @@ class Router:
 
 
 def learn_router(vectors: np.ndarray, parts: int) -> Router:
-    """Partition the sample's neighbour graph, learn the parts, and measure the probes needed.
+    """Partition the sample's neighbour graph and learn the parts.
 
-    The classifier learns where a vector's neighbours lie, not just its own part. Probes rise
-    until the sample's own neighbours are found with ``WANTED_RECALL``.
+    The classifier learns where a vector's neighbours lie, not just its own part. Its router looks
+    in all parts until :func:`probes_needed` has set their number.
     """
     dimension = vectors.shape[1]
     parts = max(1, min(parts, len(vectors) // 32))
@@ -105,13 +106,37 @@ def learn_router(vectors: np.ndarray, parts: int) -> Router:
         slope = inputs.T @ (chance - goal) / len(vectors)
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         weights -= 0.3 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    router = Router(weights, parts)
-    order = router.ranked(vectors, parts)
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(parts)[None, :], axis=1)
-    needed = np.take_along_axis(place, order[:, 0][graph], axis=1)
-    router.probes = int(np.quantile(needed, WANTED_RECALL, method="higher")) + 1
-    return router
+    return Router(weights, parts)
+
+
+def probes_needed(stored: DataFrame, trials: pd.DataFrame, router: Router, k: int) -> int:
+    """How many parts to look in, so that ``trials`` find ``WANTED_RECALL`` of their true neighbours.
+
+    One scan of all stored vectors finds the neighbours, with the k best per trial from each task.
+    """
+    if not len(trials):
+        return 1
+    ids, asked = trials["vec_id"].to_numpy(), np.array(trials["embedding"].tolist(), dtype=float)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), dtype=np.int64)
+        for batch in batches:
+            for a in range(0, len(batch), BLOCK):
+                rows = batch.iloc[a : a + BLOCK]
+                scores = asked @ np.stack(rows["embedding"]).T
+                scores[ids[:, None] == rows["vec_id"].to_numpy()] = -np.inf
+                scores, parts = np.hstack([best[0], scores]), np.hstack([best[1], np.broadcast_to(rows["part"].to_numpy(), (len(ids), len(rows)))])
+                top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                best = np.take_along_axis(scores, top, axis=1), np.take_along_axis(parts, top, axis=1)
+        yield pd.DataFrame({"trial": np.repeat(np.arange(len(ids)), k), "score": best[0].ravel(), "part": best[1].ravel()})
+
+    order = Window.partitionBy("trial").orderBy(F.desc("score"))
+    found = stored.mapInPandas(scan, "trial int, score double, part int").where(F.col("score") > float("-inf"))
+    found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("trial", "part").toPandas()
+    if not len(found):
+        return 1
+    place = np.argsort(router.ranked(asked, router.probes), axis=1)
+    return 1 + int(np.quantile(place[found["trial"], found["part"]], WANTED_RECALL, method="higher"))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -121,8 +146,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     vectors tie exactly; ties go to the smaller ``vec_id``. A query's own row is no candidate.
 
     The partitions are learned from up to ``SAMPLE`` vectors (those with the lowest hashed ids);
-    every vector is then indexed in its most probable partition, and queries look in as many as
-    the sample needed for ``WANTED_RECALL``. Partitions are cut into blocks of about ``BLOCK``
+    every vector is then indexed in its most probable partition. Queries look in as many as up to
+    ``TRIALS`` of them needed to find ``WANTED_RECALL`` of their true neighbours in the whole table. Partitions are cut into blocks of about ``BLOCK``
     vectors, and so are their queries: a vector repeated any number of times fills more blocks,
     not a larger one.
 
@@ -151,7 +176,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         found = rows.mapInPandas(route, "vec_id long, embedding array<double>, parts array<int>")
         return found.select("vec_id", "embedding", F.explode("parts").alias("part"))
 
-    stored, asked = routed(vectors, 1).checkpoint(), routed(queries, router.probes).checkpoint()
+    stored = routed(vectors, 1).checkpoint()
+    # The queries with the highest hashed ids: on all but small tables none of them is in the sample.
+    trials = queries.orderBy(F.desc(F.xxhash64("vec_id", F.lit(SEED))), "vec_id").limit(TRIALS).toPandas()
+    router.probes = probes_needed(stored, trials, router, k)
+    asked = routed(queries, router.probes).checkpoint()
     cuts = lambda rows, name: rows.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     blocks = F.broadcast(cuts(stored, "blocks").join(cuts(asked, "query_blocks"), "part"))  # one row per partition
     deal = lambda own, others: F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(own)
