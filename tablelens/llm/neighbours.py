@@ -174,7 +174,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
                     yield batch.assign(parts=list(router.ranked(np.stack(batch["embedding"]), probes)))
 
         found = rows.mapInPandas(route, "vec_id long, embedding array<double>, parts array<int>")
-        return found.select("vec_id", "embedding", F.explode("parts").alias("part"))
+        return found.select("vec_id", "embedding", F.posexplode("parts").alias("turn", "part"))
 
     stored = routed(vectors, 1).checkpoint()
     # The queries with the highest hashed ids: on all but small tables none of them is in the sample.
@@ -186,28 +186,36 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     deal = lambda own, others: F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(own)
     place = lambda count: F.pmod(F.xxhash64("vec_id"), count).cast("int")
     candidates = stored.join(blocks, "part").select("part", place(F.col("blocks")).alias("block"), deal("query_block", "query_blocks"), "vec_id", "embedding")
-    asking = asked.join(blocks, "part").select("part", deal("block", "blocks"), place(F.col("query_blocks")).alias("query_block"), "vec_id", "embedding")
-
     def search(own: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(own) and len(rows):
             rows = rows.sort_values("vec_id")
             ids, matrix = rows["vec_id"].to_numpy(), np.stack(rows["embedding"]).T.copy()
-            for query, vector in zip(own["vec_id"], own["embedding"]):
+            for query, vector, cutoff in zip(own["vec_id"], own["embedding"], own["cutoff"]):
                 scores = np.zeros(len(ids))
                 for value, column in zip(vector, matrix):
                     scores += value * column
                 scores[ids == query] = -np.inf
                 least = np.partition(scores, -k)[-k] if len(ids) > k else -np.inf
-                near = np.flatnonzero((scores >= least) & (scores > -np.inf))
+                near = np.flatnonzero((scores >= max(least, cutoff)) & (scores > -np.inf))
                 near = near[np.argsort(-scores[near], kind="stable")][:k]
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "score": scores[near]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    keys = ["part", "block", "query_block"]
-    found = asking.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+    def searched(asked: DataFrame) -> DataFrame:
+        keys = ["part", "block", "query_block"]
+        asking = asked.join(blocks, "part").select("part", deal("block", "blocks"), place(F.col("query_blocks")).alias("query_block"), "vec_id", "embedding", "cutoff")
+        found = asking.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+        order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    # The most probable partition goes first; the others return only what reaches its k-th score.
+    first = searched(asked.where("turn = 0").withColumn("cutoff", F.lit(float("-inf")))).checkpoint()
+    cutoffs = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
+    others = searched(asked.where("turn > 0").join(cutoffs, "vec_id", "left").fillna(float("-inf"), "cutoff"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = first.union(others).withColumn("rank", F.row_number().over(order))
+    return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def run_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
