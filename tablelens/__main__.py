@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; left as submitted if not given")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()

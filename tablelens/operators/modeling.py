@@ -62,7 +62,8 @@ def stratified_folds(df: DataFrame, id_col: str, label_col: str, k: int = 5, see
     Rows are ordered within (label, hash bucket) by a seeded hash of the id and dealt out
     round robin. Each bucket starts where the previous bucket of the same label stopped (its
     offset comes from a small table of bucket sizes, broadcast back), so the deal is one
-    continuous round robin per label while every bucket is numbered in its own task.
+    continuous round robin per label while every bucket is numbered in its own task. A row's fold
+    therefore also depends on which other rows there are.
     """
     h = F.xxhash64(F.lit(seed), F.col(id_col))
     keyed = df.withColumn("__b", F.pmod(h, F.lit(buckets)).cast("int")).withColumn("__h", h)
