@@ -64,8 +64,9 @@ def _is_iban(match: Column) -> Column:
 class Kind:
     """One kind of personal data.
 
-    A match of ``pattern`` that passes ``check`` scores ``score``, and ``lift`` more if a
-    ``context`` pattern is found in the text just before it. Spans of ``MIN_SCORE`` count. Texts without the
+    A match of ``pattern`` that passes ``check`` scores ``score``, and ``lift`` more if the
+    ``context`` pattern is found in the text just before it, earlier matches included, or the
+    ``after`` pattern in the text that follows, up to the first characters of the next match. Spans of ``MIN_SCORE`` count. Texts without the
     characters in ``needs`` can't have a match and aren't searched.
     """
 
@@ -75,6 +76,7 @@ class Kind:
     score: float = 1.0
     lift: float = 0.0
     context: str = ""
+    after: str = ""
     needs: str = ""
 
 
@@ -89,9 +91,10 @@ OTHER_KINDS = (
     Kind(
         "ssn", r"(?<![0-9A-Za-z-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z-])",
         needs="-", score=0.3, lift=0.4, context=r"(?i)\b(?:ssn|social\s+security|tax\s+id|taxpayer)\b",
+        after=r"(?i)^[^\n]{0,20}\b(?:ssn|social\s+security|tax\s+id|taxpayer)\b(?!(?:\s*(?:number|no[.]?|is|[:=#]))*\s*[0-9])",
     ),
     Kind(
-        "secret", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,200}+(?![A-Za-z0-9_/+-])",
+        "secret", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,}+(?![A-Za-z0-9_/+-])",
         score=0.3, lift=0.4,
         context=r"(?i)(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key|private[_ -]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?$",
     ),
@@ -106,27 +109,33 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
     Splitting a text by the pattern gives what stands between its matches; the lengths of these
     gaps and of the matches add up to the places.
     """
-    parts = F.arrays_zip(
-        F.split(text, kind.pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"),
-    )
+    gaps, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    columns = [gaps.alias("gap"), matches.alias("match")]
+    if kind.after:
+        columns += [F.slice(gaps, F.lit(2), F.size(gaps)).alias("next"), F.slice(matches, F.lit(2), F.size(gaps)).alias("then")]
+    parts = F.arrays_zip(*columns)
 
     def step(state: Column, part: Column) -> Column:
         match = part["match"]
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(match), F.lit(0))
-        score = F.lit(kind.score)
+        score, before = F.lit(kind.score), F.lit("")
         if kind.context:
-            near = F.right(part["gap"], F.lit(CONTEXT_CHARS))
-            score = score + F.when(near.rlike(kind.context), kind.lift).otherwise(0.0)
+            before = F.right(F.concat(state["before"], part["gap"]), F.lit(CONTEXT_CHARS))
+            near = before.rlike(kind.context)
+            if kind.after:
+                follows = F.concat(F.left(part["next"], F.lit(CONTEXT_CHARS)), F.coalesce(F.left(part["then"], F.lit(3)), F.lit("")))
+                near = near | F.coalesce(follows.rlike(kind.after), F.lit(False))
+            score = score + F.when(near, kind.lift).otherwise(0.0)
+            before = F.concat(before, F.coalesce(F.right(match, F.lit(CONTEXT_CHARS)), F.lit("")))
         span = F.struct(
             start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"), score.alias("score")
         )
         confirmed = match.isNotNull() & (score >= MIN_SCORE) & kind.check(match)
         spans = F.when(confirmed, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.cast(_SPANS).alias("spans"))
+        return F.struct(end.alias("at"), before.alias("before"), spans.cast(_SPANS).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPANS).alias("spans"))
     found = F.aggregate(parts, start, step, lambda state: state["spans"])
     return F.when(text.contains(kind.needs), found).otherwise(F.array().cast(_SPANS)) if kind.needs else found
 

@@ -55,6 +55,10 @@ def test_other_kinds_need_checks_or_context(spark):
         "pay to GB83 WEST 1234 5698 7654 32 now": [],
         "his SSN is 123-45-6789": ["ssn"],
         "part no 123-45-6789": [],
+        "SSN: 123-45-6789, 321-54-9876": ["ssn", "ssn"],
+        "123-45-6789 is my social security number": ["ssn"],
+        "part 123-45-6789, SSN: 321-54-9876": ["ssn"],
+        "token: " + "aB3" * 400: ["secret"],
         'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"': ["secret"],
         "commit zz1b2c3d4e5f60718293a4b5c6d7e8f90123456x": [],
     }
