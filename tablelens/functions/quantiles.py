@@ -15,7 +15,7 @@ or groups share the two passes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative error of the sketch, and how far the brackets reach to either side of a quantile.
@@ -24,16 +24,20 @@ ERROR, SPAN = 1e-4, 5e-4
 FEWEST = 10_000
 
 
-def _quantiles(values: DataFrame, probs: list[float], few_keys: bool) -> DataFrame:
+def _quantiles(values: DataFrame, probs: list[float], few_keys: bool, also: dict[str, Column] | None = None) -> DataFrame:
     """``key``, ``n`` and ``q``, an array of quantiles, for every key of ``values(key, x)``.
 
+    The first pass takes the aggregates of ``x`` in ``also`` along.
+
     The brackets, one row per key, are broadcast only if the caller knows that there are few keys.
     """
     values = values.where(F.col("x").isNotNull() & ~F.isnan("x"))
     sides = [min(1.0, max(0.0, p + side)) for p in probs for side in (-SPAN, SPAN)]
     sketched = values.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("most"), F.percentile_approx("x", sides, round(1 / ERROR)).alias("near")
+        F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("most"), F.percentile_approx("x", sides, round(1 / ERROR)).alias("near"),
+        *[value.alias(name) for name, value in (also or {}).items()],
     )
+    own = F.struct("n", *(also or {}))
     few = F.col("n") < FEWEST
     brackets = F.array(
         *[
@@ -46,31 +50,33 @@ def _quantiles(values: DataFrame, probs: list[float], few_keys: bool) -> DataFra
             for i, p in enumerate(probs)
         ]
     )
-    sketched = sketched.select(F.col("key").alias("of"), "n", brackets.alias("brackets"))
+    sketched = sketched.select(F.col("key").alias("of"), own.alias("own"), brackets.alias("brackets"))
     sketched = F.broadcast(sketched) if few_keys else sketched
     reached = F.filter("brackets", lambda b: F.col("x") <= b["high"])
-    inside = values.join(sketched, F.col("key").eqNullSafe(F.col("of"))).select("key", "n", "x", F.explode(reached).alias("b"))
+    inside = values.join(sketched, F.col("key").eqNullSafe(F.col("of"))).select("key", "own", "x", F.explode(reached).alias("b"))
     # All values below a bracket count as one, ordered first.
     x = F.when(F.col("x") >= F.col("b.low"), F.col("x")).alias("x")
-    counted = inside.groupBy("key", "n", "b.i", "b.pos", x).agg(F.count("*").alias("w"))
+    counted = inside.groupBy("key", "own", "b.i", "b.pos", x).agg(F.count("*").alias("w"))
     order = Window.partitionBy("key", "i").orderBy(F.asc_nulls_first("x"))
     ranked = counted.withColumn("end", F.sum("w").over(order))
     holds = lambda k: F.max(F.when((k >= F.col("end") - F.col("w")) & (k < F.col("end")), F.col("x")))
-    found = ranked.groupBy("key", "n", "i", "pos").agg(holds(F.floor("pos")).alias("low"), holds(F.ceil("pos")).alias("high"))
+    found = ranked.groupBy("key", "own", "i", "pos").agg(holds(F.floor("pos")).alias("low"), holds(F.ceil("pos")).alias("high"))
     v = F.col("low") + (F.col("high") - F.col("low")) * (F.col("pos") - F.floor("pos"))
     in_order = F.array_sort(F.collect_list(F.struct("i", v.alias("v"))))
-    return found.groupBy("key", "n").agg(F.transform(in_order, lambda s: s["v"]).alias("q"))
+    return found.groupBy("key", "own").agg(F.transform(in_order, lambda s: s["v"]).alias("q")).select("key", "own.*", "q")
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], also: dict[str, Column] | None = None) -> DataFrame:
     """One row per column: ``column``, ``n`` (present values) and ``q``, an array of the
-    quantiles in ``probs`` order (null for a column without values)."""
+    quantiles in ``probs`` order (null for a column without values).
+
+    ``also`` names further aggregates of the values, called ``x``, which cost no pass of their own."""
     pairs = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("x")) for c in cols])
-    found = _quantiles(df.select(F.explode(pairs).alias("p")).select("p.*"), probs, few_keys=True)
+    found = _quantiles(df.select(F.explode(pairs).alias("p")).select("p.*"), probs, True, also)
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
     nothing = F.array_repeat(F.lit(None).cast("double"), len(probs))
     found = found.withColumnRenamed("key", "column")
-    return names.join(F.broadcast(found), "column", "left").select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.coalesce("q", nothing).alias("q"))
+    return names.join(F.broadcast(found), "column", "left").select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.coalesce("q", nothing).alias("q"), *(also or {}))
 
 
 def group_quantiles(df: DataFrame, group: str, col: str, probs: list[float], few_groups: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tablelens.functions.columns import present
-from tablelens.functions.quantiles import quantile_row
+from tablelens.functions.quantiles import exact_quantiles
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
@@ -64,38 +64,14 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
     Quartiles interpolate linearly between neighbours (1, 2, 3, 4 give 1.75, 2.5, 3.25) and are
     found without holding a column's distinct values in one task (see
-    :mod:`tablelens.functions.quantiles`). Nulls are ignored; a column without values gives
+    :mod:`tablelens.functions.quantiles`). Nulls and NaN are ignored; a column without values gives
     null statistics.
     """
-    cols = cols or numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs).crossJoin(quantile_row(df, cols, [0.25, 0.5, 0.75], prefix="q_"))
-    return _rows(
-        wide,
-        [
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"n{i}").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("std"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"q_{c}")[0].alias("q25"),
-                F.col(f"q_{c}")[1].alias("q50"),
-                F.col(f"q_{c}")[2].alias("q75"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, c in enumerate(cols)
-        ],
-    )
+    x = F.col("x")
+    also = {"mean": F.avg(x), "std": F.stddev_samp(x), "min": F.min(x), "max": F.max(x)}
+    found = exact_quantiles(df, cols or numeric_columns(df), [0.25, 0.5, 0.75], also)
+    quartiles = [F.col("q")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75"])]
+    return found.select("column", F.col("n").alias("count"), "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min", *quartiles, "max")
 
 
 def melt_values(df: DataFrame, cols: list[str]) -> DataFrame:
