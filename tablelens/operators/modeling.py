@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import month_start, percent, round_half_even
 from tablelens.functions.quantiles import group_quantiles
-from tablelens.functions.ranking import auc_within, rank_desc_within
+from tablelens.functions.ranking import auc_within, rank_desc_within, totals_above
 from tablelens.operators.boosting import Run, train_together
-from tablelens.operators.credit import CreditPreprocessor, align_features, log1p_features, replace_sentinels
+from tablelens.operators.credit import SENTINEL_CODES, CreditPreprocessor, align_features, log1p_features, replace_sentinels
 from tablelens.session import checkpoint_root
 from tablelens.sources.tables import CREDIT_FEATURES
 
@@ -131,8 +131,7 @@ def monthly_outcomes(scored: DataFrame, outcomes: DataFrame, id_col: str, at_col
     ``scored`` has one row per id with ``prob_good``; of several outcomes the latest counts. The
     AUC of a month comes from ranks that are taken in ranges, so a busy month spreads over tasks.
     """
-    latest = outcomes.groupBy(id_col).agg(F.max_by("outcome", "observed_at").alias("outcome"))
-    rows = scored.select(id_col, month_start(at_col).alias("month"), "prob_good").join(latest, id_col, "left")
+    rows = scored.select(id_col, month_start(at_col).alias("month"), "prob_good").join(latest_outcomes(outcomes, id_col), id_col, "left")
     ranked = rank_desc_within(rows.where(F.col("outcome").isNotNull()), "month", "prob_good", name="above")
     good = F.count_if(F.col("outcome") == GOOD)
     ties = ranked.groupBy("month", "prob_good", "above").agg(good.alias("pos"), F.count(F.lit(1)).alias("n"))
@@ -150,6 +149,79 @@ def monthly_outcomes(scored: DataFrame, outcomes: DataFrame, id_col: str, at_col
     )
 
 
+def latest_outcomes(outcomes: DataFrame, id_col: str) -> DataFrame:
+    """``outcome`` of every id as observed last."""
+    return outcomes.groupBy(id_col).agg(F.max_by("outcome", "observed_at").alias("outcome"))
+
+
+def latest_fifth(df: DataFrame, at_col: str) -> DataFrame:
+    """Adds ``newest``: true where at least four fifths of the rows have a strictly earlier ``at_col``."""
+    # The time left until a far day is largest for the earliest row.
+    left = df.withColumns({"__all": F.lit(0), "__left": F.expr("timestamp_ntz'9999-01-01 00:00:00'") - F.col(at_col)})
+    ranked = rank_desc_within(left, "__all", "__left", name="__rank")
+    total = df.agg(F.count("*").alias("__total"))
+    return ranked.crossJoin(F.broadcast(total)).select(*df.columns, (5 * (F.col("__rank") - 1).cast("long") >= 4 * F.col("__total")).alias("newest"))
+
+
+def feature_drift(applicants: DataFrame, requests: DataFrame, at_col: str, features: list[str] = CREDIT_FEATURES) -> DataFrame:
+    """How far each month's requests have moved from the applicants, feature by feature.
+
+    ``drift`` is the largest distance between the two cumulative distributions (Kolmogorov-Smirnov),
+    missing values aside. Both are step functions, so it is reached at one of the month's values or
+    just below it. Rows are counted per distinct value before any shuffle; later steps see only counts.
+    """
+
+    def counted(df: DataFrame, month: Column) -> DataFrame:
+        values = [F.struct(F.lit(f).alias("feature"), F.when(~F.col(f).isin(*SENTINEL_CODES), F.col(f)).alias("value")) for f in features]
+        long = df.select(month.alias("month"), F.explode(F.array(*values)).alias("v")).select("month", "v.feature", "v.value")
+        return long.groupBy("month", "feature", "value").agg(F.count("*").alias("n"))
+
+    checkpoint_root(requests.sparkSession)
+    present = F.sum(F.when(F.col("value").isNotNull(), F.col("n")))
+    missing = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+    now, then = counted(requests, month_start(at_col)).checkpoint(), counted(applicants, F.lit(None).cast("date")).checkpoint()
+    known = then.unionByName(now.withColumn("n", F.lit(0))).where("value is not null").groupBy("feature", "value").agg(F.sum("n").alias("a"))
+    reference = totals_above(known, "feature", "value", ["a"])
+    of = now.where("value is not null").select(F.struct("month", "feature").alias("of"), "value", "n")
+    monthly = totals_above(of, "of", "value", ["n"]).select("of.month", "of.feature", "value", "n", "above_n")
+    months = now.groupBy("month", "feature").agg(F.sum("n").alias("n_requests"), missing.alias("missing"), present.alias("n_present"))
+    base = then.groupBy("feature").agg(percent(missing, F.sum("n")).alias("applicants_missing_pct"), present.alias("a_present"))
+    sizes = months.join(base, "feature", "left")
+
+    def apart(n: Column, a: Column) -> Column:
+        return F.abs(n / F.col("n_present") - a / F.col("a_present"))
+
+    widest = F.greatest(apart(F.col("above_n"), F.col("above_a")), apart(F.col("above_n") + F.col("n"), F.col("above_a") + F.col("a")))
+    return (
+        sizes.join(monthly, ["month", "feature"], "left").join(reference, ["feature", "value"], "left")
+        .groupBy("month", "feature", "n_requests", "missing", "applicants_missing_pct").agg(F.max(widest).alias("drift"))
+        .select("month", "feature", "n_requests", percent("missing", "n_requests").alias("missing_pct"), "applicants_missing_pct", "drift")
+    )
+
+
+def score_reasons(requests: DataFrame, model: PipelineModel, id_col: str, features: list[str] = CREDIT_FEATURES) -> DataFrame:
+    """Why a request is rated Bad: the features whose absence would raise its probability of Good.
+
+    ``requests`` has one row per id. Each Bad request is scored once more for every feature that it
+    has, with that feature missing. ``reasons`` are the features that gain by it, largest gain first,
+    then in the order of ``features``; ``gains`` are the gains. Good requests have no reasons.
+    """
+    scored = score_batch(requests, model, features, keep=(id_col,))
+    given = [F.when((F.col("class") == "Bad") & ~F.col(f).isin(*SENTINEL_CODES), F.lit(i)) for i, f in enumerate(features)]
+    # The row without a feature left out keeps requests that have nothing to explain.
+    trials = scored.select(
+        F.struct(id_col, "prob_good", "class").alias("__of"), *features, F.explode(F.array_compact(F.array(F.lit(-1), *given))).alias("__without")
+    )
+    trials = trials.select("__of", "__without", *[F.when(F.col("__without") != i, F.col(f)).alias(f) for i, f in enumerate(features)])
+    gain = prob_good() - F.col("__of.prob_good")
+    found = F.when((F.col("__without") >= 0) & (gain > 0), F.struct((-gain).alias("loss"), F.col("__without").alias("position")))
+    reasons = model.transform(trials).select("__of", found.alias("reason")).groupBy("__of").agg(F.sort_array(F.collect_list("reason")).alias("r"))
+    names = F.array(*[F.lit(f) for f in features])
+    return reasons.select(
+        "__of.*", F.transform("r", lambda x: F.get(names, x["position"])).alias("reasons"), F.transform("r", lambda x: -x["loss"]).alias("gains")
+    )
+
+
 def random_forest(**params) -> RandomForestClassifier:
     """The random-forest candidate; by default 100 trees of depth 8."""
     settings = {"numTrees": 100, "maxDepth": 8, "seed": 17}

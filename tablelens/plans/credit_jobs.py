@@ -356,6 +356,69 @@ def run_credit_model_monitoring(spark: SparkSession, data_dir: str, model_path:
     return modeling.monthly_outcomes(scored, read_table(spark, data_dir, "request_outcomes"), "request_id", "submitted_at")
 
 
+def run_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far credit requests have moved from the applicants the model knows."""
+    return modeling.feature_drift(applicants(spark, data_dir), requests(spark, data_dir).dropDuplicates(["request_id"]), "submitted_at")
+
+
+def _feature_values(table: str, month: str) -> str:
+    values = ", ".join(f"{{'f': '{c}', 'v': {c}}}" for c in _F)
+    return f"SELECT month, u.f, CASE WHEN u.v NOT IN (-7, -8, -9) THEN u.v END AS v FROM (SELECT {month} AS month, UNNEST([{values}]) AS u FROM {table})"
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH r AS ({_feature_values("(SELECT DISTINCT ON (request_id) * FROM score_requests)", "date_trunc('month', submitted_at)::DATE")}),
+a AS ({_feature_values("applicants", "NULL")}),
+rc AS (SELECT month, f, v, COUNT(*) AS n FROM r GROUP BY ALL),
+x AS (SELECT DISTINCT f, v AS x FROM (FROM r SELECT f, v UNION ALL FROM a SELECT f, v) WHERE v IS NOT NULL),
+fa AS (SELECT x.f, x, COUNT(*) FILTER (WHERE v <= x) / COUNT(v) AS share FROM x JOIN a USING (f) GROUP BY ALL),
+fr AS (SELECT month, x.f, x, SUM(n) FILTER (WHERE v <= x) / SUM(n) FILTER (WHERE v IS NOT NULL) AS share FROM x JOIN rc USING (f) GROUP BY ALL),
+d AS (SELECT month, f, MAX(ABS(COALESCE(fr.share, 0) - fa.share)) AS drift FROM fr JOIN fa USING (f, x) GROUP BY ALL)
+SELECT month, f, COUNT(*), 100.0 * COUNT(*) FILTER (WHERE v IS NULL) / COUNT(*),
+       (SELECT 100.0 * COUNT(*) FILTER (WHERE v IS NULL) / COUNT(*) FROM a WHERE a.f = r.f), ANY_VALUE(drift)
+FROM r LEFT JOIN d USING (month, f) GROUP BY ALL
+"""
+
+
+def run_score_reasons(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The features that count against every applicant rated Bad, strongest first.
+
+    Loads the model saved at ``model_path``, or else saves and loads the published one, which batches are scored with.
+    """
+    if not model_path:
+        model_path = work_path(spark, "published_model")
+        published_model(spark, data_dir).write().save(model_path)
+    once = requests(spark, data_dir).dropDuplicates(["request_id"])
+    return modeling.score_reasons(once, PipelineModel.load(model_path), "request_id")
+
+
+def run_credit_model_retraining(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, out_path: str | None = None, settings: Run = modeling.TUNED_BOOSTING
+) -> DataFrame:
+    """Train again with the outcomes observed since; the new model replaces the stored one only if it predicts better.
+
+    The latest fifth of the requests with an outcome is the test of both. The better model is saved at
+    ``out_path`` with its medians and feature order; the stored one wins ties.
+    """
+    stored = stored_model(spark, data_dir, model_path)
+    once = requests(spark, data_dir).dropDuplicates(["request_id"])
+    outcomes = modeling.latest_outcomes(read_table(spark, data_dir, "request_outcomes"), "request_id")
+    observed = modeling.latest_fifth(once.join(outcomes, "request_id"), "submitted_at").checkpoint()
+    added, test = (modeling.with_label(observed.where(F.col("newest") == newest), "outcome") for newest in (False, True))
+    # Requests get negative ids, which no applicant has.
+    rows = modeling.with_label(applicants(spark, data_dir)).select(F.col("applicant_id").alias("id"), modeling.LABEL, *_F)
+    rows = rows.union(added.select(-1 - F.col("request_id"), modeling.LABEL, *_F))
+    retrained = modeling.fit_boosted(rows, "id", {"retrained": settings})[0]["retrained"]
+    old, new = (modeling.test_auc(model, test).first()["auc"] for model in (stored, retrained))
+    better = old is not None and new > old
+    (retrained if better else stored).write().overwrite().save(out_path or work_path(spark, "credit_model"))
+    n_added, n_test = added.count(), test.count()
+    return spark.createDataFrame(
+        [("stored", 0, n_test, old, not better), ("retrained", n_added, n_test, new, better)],
+        "model string, n_added long, n_test long, auc double, selected boolean",
+    )
+
+
 def run_model_roundtrip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Fit, save, reload and score the request batch with both models in one pass."""
     model = published_model(spark, data_dir)
