@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tablelens.plans import commerce_jobs, credit_jobs, customer_jobs, io_jobs, passenger_jobs, stream_jobs
+from tablelens.plans import commerce_jobs, credit_jobs, customer_jobs, io_jobs, market_jobs, passenger_jobs, stream_jobs
 
-MODULES = (commerce_jobs, customer_jobs, passenger_jobs, credit_jobs, io_jobs, stream_jobs)
+MODULES = (commerce_jobs, customer_jobs, market_jobs, passenger_jobs, credit_jobs, io_jobs, stream_jobs)
 
 
 def jobs() -> dict:
