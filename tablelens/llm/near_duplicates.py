@@ -19,6 +19,9 @@ MAX_SUBSET_SIZE = 200
 COST_SAMPLE = 64
 SHORT_LIST = 50
 BLOCK_DOCS = 1_000
+# A row of keys is written, sorted and read; a visit looks at one number of an array.
+ROW_COST = 20
+FILTER_BITS = 1 << 26
 
 _SIGNED = "doc_id long, n long, sum long, check long, need int, shared int, keys array<long>"
 
@@ -85,6 +88,24 @@ def _shingles(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
+def _probably_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text`` of all documents in ``ids`` and of few others, without a shuffle of the texts.
+
+    Hashed ids mark bits in a map of ``FILTER_BITS``, 8 MB for any number of documents. With more
+    than about that many ids it lets all others pass too; what follows must check the ids itself.
+    """
+
+    def place(of: str) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(FILTER_BITS)) + 1
+
+    marked = ids.select(F.bitmap_bucket_number(place("doc_id")).alias("part"), F.bitmap_bit_position(place("doc_id")).alias("bit"))
+    maps = marked.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bit = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    texts = docs.select("doc_id", "text")
+    return texts.join(F.broadcast(maps), F.bitmap_bucket_number(place("doc_id")) == F.col("part")).where(F.getbit(byte, bit % 8) == 1).select("doc_id", "text")
+
+
 def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles that each set shares with others, rarest first, for sets that may have a link.
 
@@ -113,19 +134,22 @@ def _subsets() -> Column:
 def _boundary(sets: DataFrame, percent: int) -> int:
     """The set size up to which keys of two shingles cost less than inverted lists of single ones.
 
-    A key costs the row that it makes and a visit to each entry of its list. The lists of single
-    shingles are known; those of subsets are estimated from one in ``COST_SAMPLE`` keys. Among
+    A key costs the row that it makes (``ROW_COST``) and a visit to each entry of its list. The lists of single
+    shingles are known; those of subsets are estimated from one in ``COST_SAMPLE`` keys. A list longer
+    than ``SHORT_LIST`` is compared with one member, so its length no longer counts. Among
     copies, a subset's list is as long as a single shingle's and there are more of them.
     """
     small = sets.where(F.col("n") <= MAX_SUBSET_SIZE)
     pairs = (F.col("spare") + 2) * (F.col("spare") + 1) / 2
-    visits = F.aggregate("docs", F.lit(0).cast("long"), lambda a, x: a + x + 1)
-    rows = small.groupBy("n").agg(F.sum(pairs).alias("pairs"), F.sum(visits).alias("visits")).collect()
+    visits = F.aggregate("docs", F.lit(0).cast("long"), lambda a, x: a + F.least(x, F.lit(SHORT_LIST)) + 1)
+    rows = small.groupBy("n").agg(
+        F.sum(pairs * ROW_COST).alias("pairs"), F.sum((F.col("spare") + 1) * ROW_COST + visits).alias("visits")
+    ).collect()
     some = small.select("n", F.explode(F.filter(_subsets(), lambda k: F.pmod(k, F.lit(COST_SAMPLE)) == 0)).alias("key"))
     lists = (
         some.groupBy("key", "n").agg(F.count("*").alias("own")).groupBy("key")
         .agg(F.sum("own").alias("docs"), F.collect_list(F.struct("n", "own")).alias("sizes"))
-        .select("docs", F.inline("sizes")).groupBy("n").agg(F.sum(F.col("own") * F.col("docs")).alias("visits"))
+        .select("docs", F.inline("sizes")).groupBy("n").agg(F.sum(F.col("own") * F.least("docs", F.lit(SHORT_LIST))).alias("visits"))
     )
     sampled = {r.n: r.visits * COST_SAMPLE for r in lists.collect()}
     cost = {r.n: (r.pairs + sampled.get(r.n, 0), r.visits) for r in rows}
@@ -159,48 +183,62 @@ def _links_of_short_lists(keys: DataFrame, sets: DataFrame, percent: int) -> Dat
     return both.where(_is_link(F.size(F.array_intersect("of_a", "of_b")), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
+def _scan(percent: int, rows: pd.DataFrame) -> pd.DataFrame:
+    """Links of the rows to try with the others; documents known to be ``joined`` count as one."""
+    tried, listed = rows[rows["tried"]], rows[~rows["tried"]]
+    if tried.empty or listed.empty:
+        return pd.DataFrame([], columns=["a", "b"], dtype="int64")
+    ids, sizes = listed["doc_id"].to_numpy(), listed["n"].to_numpy()
+    counts = listed["shingles"].map(len).to_numpy()
+    values = np.concatenate(listed["shingles"].to_numpy())
+    order = np.argsort(values, kind="stable")
+    entries, values = np.repeat(np.arange(len(ids)), counts)[order], values[order]
+    group = np.where(listed["joined"], -1, np.arange(len(ids)))
+    links = []
+    for doc_id, n, own in zip(tried["doc_id"].tolist(), tried["n"].tolist(), tried["shingles"]):
+        starts, length = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
+        length -= starts
+        index = np.repeat(starts - np.cumsum(length) + length, length) + np.arange(length.sum())
+        common = np.bincount(entries[index], minlength=len(ids))
+        linked = np.flatnonzero((100 * common >= percent * (sizes + n - common)) & (ids != doc_id))
+        groups, first = np.unique(group[linked], return_index=True)
+        links.extend((doc_id, other) for other in ids[linked[first]].tolist())
+        if len(groups) > 1:
+            group[np.isin(group, groups)] = groups[0]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def _links_of_long_lists(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among documents that long lists hold together, found by scanning the lists in blocks.
+    """Links among documents that long lists hold together.
 
-    Documents joined by long lists form a group. A group is cut into blocks of about
-    ``BLOCK_DOCS`` documents and each pair of blocks is scanned by one task, which returns only
-    as many links as connect what is connected.
+    Documents joined by long lists form a group. All are compared with one member first, the one
+    with the largest share of shingles that others have, such as the text that the others were copied from.
+    What links to it is connected. Only the rest is compared with the whole group, in
+    blocks of about ``BLOCK_DOCS`` documents on either side, and returns only as many links as connect.
     """
     heads = keys.groupBy("key").agg(F.min("doc_id").alias("b"))
-    groups = connected_components(keys.join(heads, "key").select(F.col("doc_id").alias("a"), "b"))
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.col("node").alias("doc_id"), "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
-
-    def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, sizes, low = rows["doc_id"].to_numpy(), rows["n"].to_numpy(), rows["own"].to_numpy() == rows["low"].iloc[0]
-        counts = rows["shingles"].map(len).to_numpy()
-        _, code = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)
-        ends = np.cumsum(counts)
-        owner = np.repeat(np.arange(len(ids)), counts)
-        order = np.argsort(code, kind="stable")
-        entries = owner[order]
-        starts = np.searchsorted(code[order], np.arange(code.max() + 2))
-        parent = np.arange(len(ids))
-        links = []
-        for i in np.flatnonzero(low).tolist():
-            own = code[ends[i] - counts[i] : ends[i]]
-            length = starts[own + 1] - starts[own]
-            index = np.repeat(starts[own] - np.cumsum(length) + length, length) + np.arange(length.sum())
-            common = np.bincount(entries[index], minlength=len(ids))
-            linked = np.flatnonzero(100 * common >= percent * (sizes + sizes[i] - common))
-            for root in np.unique(parent[linked]).tolist():
-                if root != parent[i]:
-                    j = linked[parent[linked] == root][0]
-                    links.append((ids[i], ids[j]))
-                    parent[parent == root] = parent[i]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    return (
-        dealt.join(sets.select("doc_id", "n", "shingles"), "doc_id").groupBy("component", "low", "high").applyInPandas(scan, "a long, b long")
-    )
+    groups = connected_components(keys.join(heads, "key").select(F.col("doc_id").alias("a"), "b")).withColumnRenamed("node", "doc_id")
+    placed = groups.join(sets.select("doc_id", "n", "shingles", "docs"), "doc_id")
+    known = F.struct(F.size("shingles") / F.col("n"), F.get("docs", F.lit(0)), -F.col("doc_id"))
+    leaders = placed.groupBy("component").agg(F.max_by(F.struct("doc_id", "n", "shingles"), known).alias("leader"))
+    joined = _is_link(F.size(F.array_intersect("shingles", "leader.shingles")), F.col("n"), F.col("leader.n"), percent)
+    compared = placed.join(leaders, "component").select(
+        "component", "doc_id", "n", "shingles", F.col("leader.doc_id").alias("leader"), joined.alias("joined")
+    ).checkpoint()
+
+    rest = compared.groupBy("component").agg(F.count("*").alias("docs"), F.count_if(~F.col("joined")).alias("left")).where("left > 0")
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK_DOCS).cast("int")
+    sized = compared.join(rest.select("component", blocks("docs").alias("blocks"), blocks("left").alias("tries")), "component")
+
+    def dealt(tried: bool) -> DataFrame:
+        own, others = ("tries", "blocks") if tried else ("blocks", "tries")
+        places = [F.pmod(F.xxhash64("doc_id"), own).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(others)]
+        rows = sized.where(~F.col("joined")) if tried else sized
+        return rows.select("component", "doc_id", "n", "shingles", "joined", F.lit(tried).alias("tried"), *places)
+
+    tasks = dealt(True).unionByName(dealt(False)).groupBy("component", "blocks", "tries")
+    scanned = tasks.applyInPandas(lambda rows: _scan(percent, rows), "a long, b long")
+    return compared.where("joined and doc_id != leader").select("doc_id", "leader").union(scanned)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -217,8 +255,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     3. Sets are ordered from the rarest shared shingle. Small sets are looked up by subsets of two
        shingles, large ones by inverted lists of single shingles; the boundary is where the
        estimated cost is least.
-    4. Pairs from short lists are compared; long lists (large groups of copies) are scanned in
-       blocks. Every comparison is exact, and connected components follow from the links.
+    4. Pairs from short lists are compared. Long lists (large groups of copies) are compared with one
+       member, and only what doesn't link to it with the rest. Every comparison is exact, and connected components follow from the links.
     """
     checkpoint_root(docs.sparkSession)
     signed = _signed(docs, words, percent).checkpoint()
@@ -233,7 +271,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = possible.join(same, ["n", "sum", "check"]).select("doc_id", "first").distinct().checkpoint()
 
     heads = members.where("doc_id = first").select("doc_id")
-    texts = docs.select("doc_id", "text").join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Not a semi-join: Spark would move that below the rough choice, to the whole table.
+    texts = _probably_among(docs, heads).join(heads, "doc_id").dropDuplicates(["doc_id"])
     sets = _rare_first(_shingles(texts, words).checkpoint(), percent).checkpoint()
     keys = _keys(sets, _boundary(sets, percent), percent)
     listed = keys.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1")
