@@ -2,13 +2,14 @@
 
 Cross-validation needs a model for every fold and setting. Trained one by one, each level of each
 tree is a Spark job of its own. Here all runs grow side by side: a tree level is one pass over the
-rows, which adds up the gradients of every run by node, feature and bin, and the sums of all runs
-come back together. Their size depends on the settings, not on the rows.
+rows, which adds up the gradients of every run by node, feature and bin. The sums of a run meet in
+one task, which finds the best splits; only these come back to the Spark driver.
 """
 
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +24,13 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.session import checkpoint_root
+from tablelens.session import ROWS_PER_BLOCK, checkpoint_root, task_count
 
 BINS = 32
-MISSING = 255
+MISSING = BINS  # the bin of absent values, after all others
 PENALTY, LEAST_WEIGHT = 1.0, 1.0
-ROWS_PER_BLOCK = 50_000
+# Gradients are added up as whole multiples of 1 / UNIT, so the order of the rows makes no difference.
+UNIT = 2.0**30
 ROUNDS_PER_CHECKPOINT = 25
 
 
@@ -56,17 +58,25 @@ class Tree:
     def empty(cls, depth: int) -> Tree:
         return cls(np.zeros(2**depth - 1, dtype=np.int64), np.full(2**depth - 1, BINS, dtype=np.int64), np.zeros(2**depth))
 
-    def place(self, bins: np.ndarray, depth: int) -> np.ndarray:
-        """Where each row stands after ``depth`` levels, from the left."""
-        node, rows = np.zeros(len(bins), dtype=np.int64), np.arange(len(bins))
-        for _ in range(depth):
-            node = 2 * node + 1 + (bins[rows, self.feature[node]] > self.split[node])
-        return node - (2**depth - 1)
+    def place(self, bins: np.ndarray, fill: np.ndarray, depth: int) -> np.ndarray:
+        """Where each row stands after ``depth`` levels, from the left; absent values count as ``fill``."""
+        place = np.zeros(bins.shape[1], dtype=np.uint8 if depth <= 8 else np.uint32)
+        for level in range(depth):
+            right = np.zeros(len(place), dtype=bool)
+            for i in range(2**level):
+                feature, split = int(self.feature[2**level - 1 + i]), int(self.split[2**level - 1 + i])
+                if split < BINS:
+                    above = bins[feature] > split
+                    if fill[feature] <= split:
+                        above &= bins[feature] != MISSING
+                    right |= above & (place == i)
+            place = 2 * place + right
+        return place
 
 
 @dataclass
 class Block:
-    """Some rows: the bin of every feature, the label, the fold, a random key, and each run's score so far."""
+    """Some rows: the bins by feature and row, the label, the fold, a random key, and each run's score so far."""
 
     bins: np.ndarray
     label: np.ndarray
@@ -74,9 +84,6 @@ class Block:
     key: np.ndarray
     scores: np.ndarray
 
-    def filled(self, fill: np.ndarray) -> np.ndarray:
-        return np.where(self.bins == MISSING, fill, self.bins)
-
     def drawn(self, turn: int, share: float) -> np.ndarray:
         """Whether each row takes part in a round; the same for all runs, and in every attempt of a task."""
         mixed = (self.key ^ np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -86,63 +93,107 @@ class Block:
 def _add_trees(block: Block, trees: dict[int, Tree], runs: list[Run], fills: dict) -> Block:
     scores = block.scores.copy()
     for r, tree in trees.items():
-        scores[r] += tree.value[tree.place(block.filled(fills[runs[r].fold]), runs[r].depth)]
+        scores[r] += tree.value[tree.place(block.bins, fills[runs[r].fold], runs[r].depth)]
     return Block(block.bins, block.label, block.fold, block.key, scores)
 
 
-def _sum_gradients(block: Block, trees: dict[int, Tree], runs: list[Run], fills: dict, level: int, turn: int) -> dict[int, np.ndarray]:
-    """Gradients and their weights of each growing run, summed by node, feature and bin."""
-    sums, features = {}, block.bins.shape[1]
-    for r, tree in trees.items():
-        used = block.drawn(turn, runs[r].row_share) & (block.fold != (-1 if runs[r].fold is None else runs[r].fold))
-        bins, chance = block.filled(fills[runs[r].fold])[used], 1 / (1 + np.exp(-block.scores[r][used]))
-        cell = ((tree.place(bins, level)[:, None] * features + np.arange(features)) * BINS + bins).ravel()
-        add = lambda values: np.bincount(cell, np.repeat(values, features), 2**level * features * BINS)
-        sums[r] = np.stack([add(block.label[used] - chance), add(chance * (1 - chance))], axis=-1).reshape(2**level, features, BINS, 2)
-    return sums
-
-
-def _grow(tree: Tree, run: Run, sums: np.ndarray, level: int, allowed: np.ndarray) -> None:
-    """Split every node of a level where that gains most; the last level also sets the leaves."""
-    left = np.cumsum(sums, axis=2)
-    whole = left[:, :, -1:, :]
-    right, gain = whole - left, lambda s: s[..., 0] ** 2 / (s[..., 1] + PENALTY)
+def _allowed(order: np.ndarray, run: Run) -> np.ndarray:
+    """The features that a run may split on in a round, given their random order."""
+    return np.flatnonzero(order < max(1, round(run.feature_share * len(order))))
+
+
+def _sum_gradients(block: Block, trees: dict[int, Tree], runs: list[Run], fills: dict, level: int, turn: int, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Gradients and their weights of each growing run, summed by node, allowed feature and bin.
+
+    Features are counted in pairs, by both bins at once, which takes half the passes over the rows.
+    """
+    width = BINS + 1
+    for row_share, feature_share in {(runs[r].row_share, runs[r].feature_share) for r in trees}:
+        alike = [r for r in trees if (runs[r].row_share, runs[r].feature_share) == (row_share, feature_share)]
+        rows, features = np.flatnonzero(block.drawn(turn, row_share)), _allowed(order, runs[alike[0]])
+        bins, label, fold = block.bins[:, rows], block.label[rows], block.fold[rows]
+        pairs = [(i, min(i + 1, len(features) - 1)) for i in range(0, len(features), 2)]
+        cells = [bins[features[i]].astype(np.int64) * width + bins[features[j]] for i, j in pairs]
+        for r in alike:
+            fill, chance = fills[runs[r].fold], 1 / (1 + np.exp(-block.scores[r][rows]))
+            unit = UNIT if runs[r].fold is None else np.where(fold == runs[r].fold, 0.0, UNIT)
+            weights = [np.rint((label - chance) * unit), np.rint(chance * (1 - chance) * unit)]
+            node = trees[r].place(bins, fill, level).astype(np.int64) * width**2
+            sums, at = np.empty((2, 2**level, len(features), width)), np.empty_like(node)
+            for (i, j), cell in zip(pairs, cells):
+                cell = np.add(cell, node, out=at) if level else cell
+                for side, weight in zip(sums, weights):
+                    both = np.bincount(cell, weight, 2**level * width**2).reshape(-1, width, width)
+                    side[:, i], side[:, j] = both.sum(axis=2), both.sum(axis=1)
+            sums[:, :, np.arange(len(features)), fill[features]] += sums[..., MISSING]
+            yield r, sums[..., :BINS]
+
+
+def _best_splits(sums: np.ndarray, run: Run, last: bool, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Feature and bin of the split that gains most, for every node of a level; on the last one also the leaves."""
+    left = np.cumsum(sums, axis=3) / UNIT
+    whole = left[..., -1:]
+    right, gain = whole - left, lambda s: s[0] ** 2 / (s[1] + PENALTY)
     gains = gain(left) + gain(right) - gain(whole)
-    gains[(left[..., 1] < LEAST_WEIGHT) | (right[..., 1] < LEAST_WEIGHT)] = 0
-    gains[:, ~allowed] = 0
+    gains[(left[1] < LEAST_WEIGHT) | (right[1] < LEAST_WEIGHT)] = 0
     flat = gains.reshape(len(gains), -1)
     best, nodes = flat.argmax(axis=1), np.arange(len(gains))
     feature, split = np.divmod(best, BINS)
-    splits = flat[nodes, best] > 1e-9
-    tree.feature[2**level - 1 : 2 ** (level + 1) - 1] = feature
-    tree.split[2**level - 1 : 2 ** (level + 1) - 1] = np.where(splits, split, BINS)
-    if level == run.depth - 1:
-        value = lambda s: run.rate * s[..., 0] / (s[..., 1] + PENALTY)
-        tree.value[0::2] = np.where(splits, value(left[nodes, feature, split]), value(whole[:, 0, 0]))
-        tree.value[1::2] = value(right[nodes, feature, split])
+    splits, leaves = flat[nodes, best] > 1e-9, None
+    if last:
+        value = lambda s: run.rate * s[0] / (s[1] + PENALTY)
+        below = np.where(splits, value(left[:, nodes, feature, split]), value(whole[:, :, 0, 0]))
+        leaves = np.column_stack([below, value(right[:, nodes, feature, split])]).ravel()
+    return features[feature], np.where(splits, split, BINS), leaves
+
+
+def _grow(state: RDD, trees: dict[int, Tree], runs: list[Run], fills: dict, level: int, turn: int, order: np.ndarray) -> None:
+    """Add a level to every tree. One pass over the rows; the sums of a run are put together in one task."""
+
+    def add_up(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        sums: dict[int, np.ndarray] = {}
+        for block in blocks:
+            for r, found in _sum_gradients(block, trees, runs, fills, level, turn, order):
+                sums[r] = sums[r] + found if r in sums else found
+        return iter(sums.items())
+
+    sums, tasks = state.mapPartitions(add_up), state.getNumPartitions()
+    if tasks > 1:
+        sums = sums.reduceByKey(operator.add, min(tasks, len(trees)))
+    best = sums.map(lambda of: (of[0], _best_splits(of[1], runs[of[0]], level == runs[of[0]].depth - 1, _allowed(order, runs[of[0]]))))
+    for r, (feature, split, leaves) in best.collect():
+        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+        trees[r].feature[nodes], trees[r].split[nodes] = feature, split
+        if leaves is not None:
+            trees[r].value[:] = leaves
 
 
 def _blocks(rows: DataFrame, features: list[str], cuts: list[list[float]], runs: int) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(f).to_numpy(zero_copy_only=False).astype(float) for f in features]
-            bins = np.column_stack([np.where(np.isnan(x), MISSING, np.searchsorted(c, x)) for x, c in zip(columns, cuts)]).astype(np.uint8)
-            label, fold, key = (batch.column(c).to_numpy() for c in ("label", "fold", "key"))
+            bins = np.stack([np.where(np.isnan(x), MISSING, np.searchsorted(c, x)) for x, c in zip(columns, cuts)], axis=1).astype(np.uint8)
+            parts = [bins, *(batch.column(c).to_numpy() for c in ("label", "fold", "key"))]
             for a in range(0, len(bins), ROWS_PER_BLOCK):
-                b = slice(a, a + ROWS_PER_BLOCK)
-                parts = [x[b].tobytes() for x in (bins, label.astype(float), fold.astype(np.int64), key)]
-                yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in parts], names=["bins", "label", "fold", "key"])
-
-    def block(row) -> Block:
-        label = np.frombuffer(row.label)
-        bins = np.frombuffer(row.bins, dtype=np.uint8).reshape(len(label), -1)
-        return Block(bins, label, np.frombuffer(row.fold, dtype=np.int64), np.frombuffer(row.key, dtype=np.uint64), np.zeros((runs, len(label))))
+                packed = [pa.array([p[a : a + ROWS_PER_BLOCK].tobytes()], pa.binary()) for p in parts]
+                yield pa.RecordBatch.from_arrays(packed, names=["bins", "label", "fold", "key"])
 
-    return rows.mapInArrow(pack, "bins binary, label binary, fold binary, key binary").rdd.map(block)
+    def block(packed: list) -> Block:
+        bins, label, fold, key = (np.frombuffer(b"".join(p), dtype=t) for p, t in zip(zip(*packed), (np.uint8, float, np.int64, np.uint64)))
+        return Block(np.ascontiguousarray(bins.reshape(len(label), -1).T), label, fold, key, np.zeros((runs, len(label))))
 
+    def gather(packed: Iterator) -> Iterator[Block]:
+        waiting, size = [], 0
+        for row in packed:
+            waiting.append(row)
+            size += len(row.label) // 8
+            if size >= ROWS_PER_BLOCK:
+                yield block(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield block(waiting)
 
-def _join_sums(a: dict[int, np.ndarray], b: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    return {r: a[r] + b[r] for r in a}
+    return rows.mapInArrow(pack, "bins binary, label binary, fold binary, key binary").rdd.mapPartitions(gather)
 
 
 def train_together(rows: DataFrame, features: list[str], runs: list[Run], fills: dict[int | None, list[float]], seed: int = 17) -> tuple[list[BoostedTrees], DataFrame]:
@@ -150,44 +201,46 @@ def train_together(rows: DataFrame, features: list[str], runs: list[Run], fills:
 
     ``rows`` has the feature columns, ``label`` (0 or 1), ``fold`` and ``id``. Nulls take the value
     that ``fills`` has for the run's fold, in feature order. Features are cut into ``BINS`` bins at
-    approximate quantiles. The scores of all runs stay with the rows, which are written to the
-    checkpoint folder every ``ROUNDS_PER_CHECKPOINT`` rounds.
+    approximate quantiles. The rows are dealt evenly to the cores, however few files they come from.
+    The scores of all runs stay with the rows, which are written to the checkpoint folder every
+    ``ROUNDS_PER_CHECKPOINT`` rounds.
 
     Returns the models and a table ``run, score, label`` of the left-out rows.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
     spread = [i / BINS for i in range(1, BINS)]
-    found = rows.agg(*[F.percentile_approx(F.col(f).cast("double"), spread, 10_000).alias(f) for f in features]).first()
+    found = rows.agg(F.count("*").alias("__rows"), *[F.percentile_approx(F.col(f).cast("double"), spread, 10_000).alias(f) for f in features]).first()
+    if not found["__rows"]:
+        raise ValueError("there are no rows to train on")
     cuts = [sorted(set(found[f] or [0.0])) for f in features]
     fill_bins = {fold: np.array([np.searchsorted(c, x) for c, x in zip(cuts, fill)], dtype=np.uint8) for fold, fill in fills.items()}
     keyed = rows.select(*[F.col(f).cast("double") for f in features], F.col("label").cast("double"), F.col("fold").cast("long"), F.xxhash64("id", F.lit(seed)).alias("key"))
-    state = _blocks(keyed, features, cuts, len(runs)).persist(StorageLevel.MEMORY_AND_DISK)
+    state = _blocks(keyed.repartition(task_count(spark, found["__rows"])), features, cuts, len(runs)).persist(StorageLevel.MEMORY_AND_DISK)
     before, done = None, [[] for _ in runs]
     for turn in range(max(run.rounds for run in runs)):
         trees = {r: Tree.empty(run.depth) for r, run in enumerate(runs) if turn < run.rounds}
         order = np.random.default_rng([seed, turn]).permutation(len(features))
         for level in range(max(runs[r].depth for r in trees)):
             growing = {r: tree for r, tree in trees.items() if level < runs[r].depth}
-            sums = state.map(lambda block, growing=growing, level=level, turn=turn: _sum_gradients(block, growing, runs, fill_bins, level, turn)).treeReduce(_join_sums)
+            _grow(state, growing, runs, fill_bins, level, turn, order)
             if before:
                 before.unpersist()
                 before = None
-            for r, tree in growing.items():
-                _grow(tree, runs[r], sums[r], level, order < max(1, round(runs[r].feature_share * len(features))))
         before, state = state, state.map(lambda block, trees=trees: _add_trees(block, trees, runs, fill_bins)).persist(StorageLevel.MEMORY_AND_DISK)
         if turn % ROUNDS_PER_CHECKPOINT == ROUNDS_PER_CHECKPOINT - 1:
             state.checkpoint()
         for r, tree in trees.items():
             done[r].append(tree)
 
-    def left_out(block: Block) -> Iterator[tuple[int, float, float]]:
+    def left_out(block: Block) -> Iterator[tuple[int, list[float], list[float]]]:
         for r, run in enumerate(runs):
             own = block.fold == (-1 if run.fold is None else run.fold)
-            yield from zip([r] * int(own.sum()), block.scores[r][own].tolist(), block.label[own].tolist())
+            yield r, block.scores[r][own].tolist(), block.label[own].tolist()
 
     models = [BoostedTrees.of(features, trees, cuts) for trees in done]
-    return models, spark.createDataFrame(state.flatMap(left_out), "run int, score double, label double")
+    scored = spark.createDataFrame(state.flatMap(left_out), "run int, score array<double>, label array<double>", verifySchema=False)
+    return models, scored.select("run", F.explode(F.arrays_zip("score", "label")).alias("row")).select("run", "row.*")
 
 
 class BoostedTrees(Model, DefaultParamsReadable, DefaultParamsWritable):

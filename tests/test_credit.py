@@ -219,6 +219,25 @@ def test_models_trained_together_equal_those_trained_alone(spark):
     assert feature[0] == best[0] and abs(cut[0] - best[1]) < 0.05
 
 
+def test_training_sends_only_splits_to_the_spark_driver(spark, monkeypatch):
+    """Forty models on made-up rows; the sums of one tree level take more than the 300 kB allowed here."""
+    from tablelens import session
+    from tablelens.operators.boosting import Run, train_together
+
+    columns = [((F.xxhash64("id", F.lit(i)) % 1000) / 1000.0).alias(f) for i, f in enumerate("abc")]
+    rows = spark.range(2000).select("id", *columns).withColumns({"label": (F.col("a") + F.col("b") > 0.2).cast("double"), "fold": F.lit(0)}).repartition(4)
+    runs = [Run(depth=4, rate=0.01 * i, rounds=2) for i in range(1, 41)]
+    train = lambda: [m.getOrDefault(m.trees) for m in train_together(rows, ["a", "b", "c"], runs, {None: [0.0] * 3})[0]]
+    conf = spark.sparkContext._jsc.sc().conf()
+    conf.set("spark.driver.maxResultSize", "300k")
+    try:
+        in_one_task = train()
+        monkeypatch.setattr(session, "ROWS_PER_BLOCK", 300)
+        assert train() == in_one_task
+    finally:
+        conf.remove("spark.driver.maxResultSize")
+
+
 def _gain(left, label):
     side = lambda rows: (label[rows] - 0.5).sum() ** 2 / (0.25 * rows.sum() + 1)
     return side(left) + side(~left)
