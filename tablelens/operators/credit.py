@@ -19,7 +19,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.quantiles import quantile_row
+from tablelens.functions.quantiles import medians
 from tablelens.sources.tables import CREDIT_FEATURES, MissingColumnsError
 
 # Special codes meaning "no usable value" in the bureau features.
@@ -107,8 +107,8 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
 
     Returns one number per column to the Spark driver: the fitted state of the imputer.
     """
-    row = quantile_row(df, cols, [0.5], prefix="m_").first()
-    return {c: (None if row[f"m_{c}"][0] is None else float(row[f"m_{c}"][0])) for c in cols}
+    found = medians(df, cols, [F.lit(True)])[0]
+    return {c: found.get(c) for c in cols}
 
 
 def fill_medians(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:

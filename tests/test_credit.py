@@ -238,6 +238,19 @@ def test_training_sends_only_splits_to_the_spark_driver(spark, monkeypatch):
         conf.remove("spark.driver.maxResultSize")
 
 
+def test_medians_of_parts(spark):
+    """Made-up values with ties, nulls and a column without values, against Python's median."""
+    from statistics import median
+
+    from tablelens.functions.quantiles import medians
+
+    values = [(i % 4, float(i * 7 % 11) if i % 5 else None, None) for i in range(41)]
+    df = spark.createDataFrame(values, "fold int, x double, y double")
+    got = medians(df, ["x", "y"], [F.lit(True), F.col("fold") != 1, F.col("fold") == 9])
+    present = [(fold, x) for fold, x, _ in values if x is not None]
+    assert got == [{"x": median(x for _, x in present)}, {"x": median(x for fold, x in present if fold != 1)}, {}]
+
+
 def _gain(left, label):
     side = lambda rows: (label[rows] - 0.5).sum() ** 2 / (0.25 * rows.sum() + 1)
     return side(left) + side(~left)
