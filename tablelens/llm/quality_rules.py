@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.llm.words import mix, shingle_hashes, span_hashes, text_bytes, text_slices, word_spans
 
 SAMPLE_DOCS = 200
+# The measures of a batch take some 35 bytes for each byte of its texts.
+BATCH_BYTES = 2 << 20
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -141,6 +143,11 @@ def passing(measures: Measures, rules: Sequence[Rule]) -> np.ndarray:
     return rows
 
 
+def _good_rows(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, size=BATCH_BYTES):
+        yield batch.take(pa.array(passing(Measures(batch["text"]), rules)))
+
+
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_docs: int = SAMPLE_DOCS) -> list[Rule]:
     """The rules by rejections per second of work, measured on the first ``sample_docs`` documents.
 
@@ -171,7 +178,7 @@ def quality_verdicts(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=BATCH_BYTES):
             measures = Measures(batch["text"])
             failed = np.zeros(len(batch), dtype=bool)
             for rule in BASE_RULES:
@@ -191,12 +198,7 @@ def quality_verdicts(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + RULES) -> DataFrame:
     """The documents that no rule rejects, with all their columns."""
     ordered = order_rules(docs, rules)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield batch.take(pa.array(passing(Measures(batch["text"]), ordered)))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(lambda batches: _good_rows(batches, ordered), docs.schema)
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
-from tablelens.llm.quality_rules import BASE_RULES, RULES, keep_good_documents, order_rules, quality_verdicts
+import pyarrow as pa
+
+from tablelens.llm.quality_rules import BASE_RULES, RULES, _good_rows, keep_good_documents, order_rules, quality_verdicts
 
 
 def plain(text: str | None) -> tuple:
@@ -48,3 +51,17 @@ def test_labelled_documents(spark, sf001):
     good, bad = [r.kept for r in rows if r.quality == 1], [r.kept for r in rows if r.quality == 0]
     assert sum(good) >= 0.99 * len(good)
     assert sum(bad) <= 0.1 * len(bad)
+
+
+def test_memory_of_a_large_batch():
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(500)) for _ in range(2_000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    try:
+        kept = sum(map(len, _good_rows(iter([batch]), BASE_RULES + RULES)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert kept == len(texts)
+    assert peak < 120e6
