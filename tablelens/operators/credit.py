@@ -153,10 +153,15 @@ class CreditPreprocessor(Estimator, _PreprocessorParams, DefaultParamsReadable,
         order = self.getOrDefault(self.order)
         if order == "documented":
             prepared = log1p_features(replace_sentinels(dataset.select(*feats), feats), feats)
-            medians = exact_medians(prepared, feats)
-            second = {}
-        else:
-            medians = exact_medians(dataset.select(*feats), feats)
+            return self.with_medians(exact_medians(prepared, feats))
+        return self.with_medians(exact_medians(dataset.select(*feats), feats))
+
+    def with_medians(self, medians: dict[str, float | None]) -> "CreditPreprocessorModel":
+        """The fitted stage for medians that are known already: on the log scale, or raw in ``app`` order."""
+        feats = self.getOrDefault(self.features)
+        order = self.getOrDefault(self.order)
+        second = {}
+        if order == "app":
             # After the log, codes become null; they are filled with the log of the raw median.
             second = {
                 c: (None if m is None or m <= -1 else float(math.log1p(m))) for c, m in medians.items()
@@ -166,7 +171,7 @@ class CreditPreprocessor(Estimator, _PreprocessorParams, DefaultParamsReadable,
             features=feats,
             order=order,
             outputPrefix=self.getOrDefault(self.outputPrefix),
-            medians=json.dumps([medians[c] for c in feats]),
+            medians=json.dumps([medians.get(c) for c in feats]),
             secondMedians=json.dumps([second.get(c) for c in feats]),
         )
         return model

@@ -238,6 +238,34 @@ def test_training_sends_only_splits_to_the_spark_driver(spark, monkeypatch):
         conf.remove("spark.driver.maxResultSize")
 
 
+def test_training_uses_all_cores_for_rows_of_one_part(spark, monkeypatch):
+    """Made-up applicants in one part; what the classifier and the boosted trees get must come in several."""
+    from pyspark.ml import Estimator
+    from pyspark.ml.feature import VectorAssembler
+
+    from tablelens import session
+    from tablelens.operators import modeling
+
+    parts = []
+
+    class Counting(Estimator):
+        def _fit(self, dataset):
+            parts.append(dataset.rdd.getNumPartitions())
+            return VectorAssembler(inputCols=["features"], outputCol="again")
+
+    def train(rows, features, runs, fills, seed):
+        parts.append(rows.rdd.getNumPartitions())
+        return [VectorAssembler(inputCols=["x_" + features[0]], outputCol="again")], None
+
+    monkeypatch.setattr(session, "ROWS_PER_BLOCK", 300)
+    monkeypatch.setattr(modeling, "train_together", train)
+    features = [(F.col("id") * (i + 3) % 50).cast("int").alias(f) for i, f in enumerate(CREDIT_FEATURES)]
+    rows = spark.range(0, 600, 1, 1).select("id", (F.col("id") % 2).cast("double").alias("label"), *features)
+    modeling.fit_model(rows, Counting())
+    modeling.fit_boosted(rows, "id", {"one": modeling.TUNED_BOOSTING})
+    assert parts == [2, 2]
+
+
 def test_medians_of_parts(spark):
     """Made-up values with ties, nulls and a column without values, against Python's median."""
     from statistics import median
