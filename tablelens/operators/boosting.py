@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import operator
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablelens.session import ROWS_PER_BLOCK, checkpoint_root, task_count
@@ -32,6 +32,7 @@ PENALTY, LEAST_WEIGHT = 1.0, 1.0
 # Gradients are added up as whole multiples of 1 / UNIT, so the order of the rows makes no difference.
 UNIT = 2.0**30
 ROUNDS_PER_CHECKPOINT = 25
+BYTES_PER_PART = 200_000  # rows travel between Spark and Python fastest in small parts
 
 
 @dataclass(frozen=True)
@@ -84,17 +85,41 @@ class Block:
     key: np.ndarray
     scores: np.ndarray
 
+    def parts(self) -> Iterator[Block]:
+        """The same rows in parts of about ``BYTES_PER_PART``."""
+        size = max(1, BYTES_PER_PART // (len(self.bins) + 4 * len(self.scores) + 13))
+        for a in range(0, len(self.label), size):
+            b = slice(a, a + size)
+            yield Block(self.bins[:, b], self.label[b], self.fold[b], self.key[b], self.scores[:, b])
+
+    @classmethod
+    def joined(cls, parts: Iterator[Block]) -> Iterator[Block]:
+        """Parts put together to blocks of ``ROWS_PER_BLOCK`` rows or a little more."""
+        waiting, size = [], 0
+        for part in parts:
+            waiting.append(part)
+            size += len(part.label)
+            if size >= ROWS_PER_BLOCK:
+                yield cls._whole(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield cls._whole(waiting)
+
+    @classmethod
+    def _whole(cls, parts: list[Block]) -> Block:
+        return cls(*(np.concatenate([getattr(p, f.name) for p in parts], axis=-1) for f in fields(cls)))
+
     def drawn(self, turn: int, share: float) -> np.ndarray:
         """Whether each row takes part in a round; the same for all runs, and in every attempt of a task."""
         mixed = (self.key ^ np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
         return (mixed >> np.uint64(40)).astype(float) < share * 2**24
 
 
-def _add_trees(block: Block, trees: dict[int, Tree], runs: list[Run], fills: dict) -> Block:
-    scores = block.scores.copy()
-    for r, tree in trees.items():
-        scores[r] += tree.value[tree.place(block.bins, fills[runs[r].fold], runs[r].depth)]
-    return Block(block.bins, block.label, block.fold, block.key, scores)
+def _add_trees(parts: Iterator[Block], trees: dict[int, Tree], runs: list[Run], fills: dict) -> Iterator[Block]:
+    for block in Block.joined(parts):
+        for r, tree in trees.items():
+            block.scores[r] += tree.value[tree.place(block.bins, fills[runs[r].fold], runs[r].depth)]
+        yield from block.parts()
 
 
 def _allowed(order: np.ndarray, run: Run) -> np.ndarray:
@@ -108,16 +133,17 @@ def _sum_gradients(block: Block, trees: dict[int, Tree], runs: list[Run], fills:
     Features are counted in pairs, by both bins at once, which takes half the passes over the rows.
     """
     width = BINS + 1
-    for row_share, feature_share in {(runs[r].row_share, runs[r].feature_share) for r in trees}:
-        alike = [r for r in trees if (runs[r].row_share, runs[r].feature_share) == (row_share, feature_share)]
-        rows, features = np.flatnonzero(block.drawn(turn, row_share)), _allowed(order, runs[alike[0]])
-        bins, label, fold = block.bins[:, rows], block.label[rows], block.fold[rows]
+    for row_share, feature_share, fold in {(runs[r].row_share, runs[r].feature_share, runs[r].fold) for r in trees}:
+        alike = [r for r in trees if (runs[r].row_share, runs[r].feature_share, runs[r].fold) == (row_share, feature_share, fold)]
+        drawn = block.drawn(turn, row_share)
+        rows = np.flatnonzero(drawn if fold is None else drawn & (block.fold != fold))
+        features, fill = _allowed(order, runs[alike[0]]), fills[fold]
+        bins, label = block.bins[:, rows], block.label[rows]
         pairs = [(i, min(i + 1, len(features) - 1)) for i in range(0, len(features), 2)]
         cells = [bins[features[i]].astype(np.int64) * width + bins[features[j]] for i, j in pairs]
         for r in alike:
-            fill, chance = fills[runs[r].fold], 1 / (1 + np.exp(-block.scores[r][rows]))
-            unit = UNIT if runs[r].fold is None else np.where(fold == runs[r].fold, 0.0, UNIT)
-            weights = [np.rint((label - chance) * unit), np.rint(chance * (1 - chance) * unit)]
+            chance = 1 / (1 + np.exp(-block.scores[r][rows].astype(float)))
+            weights = [np.rint((label - chance) * UNIT), np.rint(chance * (1 - chance) * UNIT)]
             node = trees[r].place(bins, fill, level).astype(np.int64) * width**2
             sums, at = np.empty((2, 2**level, len(features), width)), np.empty_like(node)
             for (i, j), cell in zip(pairs, cells):
@@ -150,9 +176,9 @@ def _best_splits(sums: np.ndarray, run: Run, last: bool, features: np.ndarray) -
 def _grow(state: RDD, trees: dict[int, Tree], runs: list[Run], fills: dict, level: int, turn: int, order: np.ndarray) -> None:
     """Add a level to every tree. One pass over the rows; the sums of a run are put together in one task."""
 
-    def add_up(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+    def add_up(parts: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
         sums: dict[int, np.ndarray] = {}
-        for block in blocks:
+        for block in Block.joined(parts):
             for r, found in _sum_gradients(block, trees, runs, fills, level, turn, order):
                 sums[r] = sums[r] + found if r in sums else found
         return iter(sums.items())
@@ -174,49 +200,48 @@ def _blocks(rows: DataFrame, features: list[str], cuts: list[list[float]], runs:
             columns = [batch.column(f).to_numpy(zero_copy_only=False).astype(float) for f in features]
             bins = np.stack([np.where(np.isnan(x), MISSING, np.searchsorted(c, x)) for x, c in zip(columns, cuts)], axis=1).astype(np.uint8)
             parts = [bins, *(batch.column(c).to_numpy() for c in ("label", "fold", "key"))]
-            for a in range(0, len(bins), ROWS_PER_BLOCK):
-                packed = [pa.array([p[a : a + ROWS_PER_BLOCK].tobytes()], pa.binary()) for p in parts]
-                yield pa.RecordBatch.from_arrays(packed, names=["bins", "label", "fold", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts], names=["bins", "label", "fold", "key"])
 
-    def block(packed: list) -> Block:
-        bins, label, fold, key = (np.frombuffer(b"".join(p), dtype=t) for p, t in zip(zip(*packed), (np.uint8, float, np.int64, np.uint64)))
-        return Block(np.ascontiguousarray(bins.reshape(len(label), -1).T), label, fold, key, np.zeros((runs, len(label))))
+    def block(packed: Row) -> Iterator[Block]:
+        bins, label, fold, key = (np.frombuffer(p, dtype=t) for p, t in zip(packed, (np.uint8, np.uint8, np.int32, np.uint64)))
+        return Block(bins.reshape(len(label), -1).T, label, fold, key, np.zeros((runs, len(label)), dtype=np.float32)).parts()
 
-    def gather(packed: Iterator) -> Iterator[Block]:
-        waiting, size = [], 0
-        for row in packed:
-            waiting.append(row)
-            size += len(row.label) // 8
-            if size >= ROWS_PER_BLOCK:
-                yield block(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield block(waiting)
+    return rows.mapInArrow(pack, "bins binary, label binary, fold binary, key binary").rdd.flatMap(block)
 
-    return rows.mapInArrow(pack, "bins binary, label binary, fold binary, key binary").rdd.mapPartitions(gather)
+
+def binned(rows: DataFrame, features: list[str], runs: int, seed: int) -> tuple[list[list[float]], RDD]:
+    """Where each feature is cut into ``BINS`` bins (approximate quantiles), and the rows as parts of blocks.
+
+    The rows are dealt evenly to the cores, however few files they come from.
+    """
+    spread = [i / BINS for i in range(1, BINS)]
+    found = rows.agg(F.count("*").alias("__rows"), *[F.percentile_approx(F.col(f).cast("double"), spread, 10_000).alias(f) for f in features]).first()
+    if not found["__rows"]:
+        raise ValueError("there are no rows to train on")
+    cuts = [sorted(set(found[f] or [0.0])) for f in features]
+    keyed = rows.select(*[F.col(f).cast("double") for f in features], F.col("label").cast("byte"), F.col("fold").cast("int"), F.xxhash64("id", F.lit(seed)).alias("key"))
+    dealt = keyed.repartition(task_count(rows.sparkSession, found["__rows"]))
+    return cuts, _blocks(dealt, features, cuts, runs).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def bins_of(values: list[float], cuts: list[list[float]]) -> np.ndarray:
+    """The bin of one value per feature."""
+    return np.array([np.searchsorted(c, x) for c, x in zip(cuts, values)], dtype=np.uint8)
 
 
 def train_together(rows: DataFrame, features: list[str], runs: list[Run], fills: dict[int | None, list[float]], seed: int = 17) -> tuple[list[BoostedTrees], DataFrame]:
     """Train all ``runs`` on the same rows, and score each run's left-out fold.
 
     ``rows`` has the feature columns, ``label`` (0 or 1), ``fold`` and ``id``. Nulls take the value
-    that ``fills`` has for the run's fold, in feature order. Features are cut into ``BINS`` bins at
-    approximate quantiles. The rows are dealt evenly to the cores, however few files they come from.
-    The scores of all runs stay with the rows, which are written to the checkpoint folder every
-    ``ROUNDS_PER_CHECKPOINT`` rounds.
+    that ``fills`` has for the run's fold, in feature order. The scores of all runs stay with the
+    rows, which are written to the checkpoint folder every ``ROUNDS_PER_CHECKPOINT`` rounds.
 
     Returns the models and a table ``run, score, label`` of the left-out rows.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
-    spread = [i / BINS for i in range(1, BINS)]
-    found = rows.agg(F.count("*").alias("__rows"), *[F.percentile_approx(F.col(f).cast("double"), spread, 10_000).alias(f) for f in features]).first()
-    if not found["__rows"]:
-        raise ValueError("there are no rows to train on")
-    cuts = [sorted(set(found[f] or [0.0])) for f in features]
-    fill_bins = {fold: np.array([np.searchsorted(c, x) for c, x in zip(cuts, fill)], dtype=np.uint8) for fold, fill in fills.items()}
-    keyed = rows.select(*[F.col(f).cast("double") for f in features], F.col("label").cast("double"), F.col("fold").cast("long"), F.xxhash64("id", F.lit(seed)).alias("key"))
-    state = _blocks(keyed.repartition(task_count(spark, found["__rows"])), features, cuts, len(runs)).persist(StorageLevel.MEMORY_AND_DISK)
+    cuts, state = binned(rows, features, len(runs), seed)
+    fill_bins = {fold: bins_of(fill, cuts) for fold, fill in fills.items()}
     before, done = None, [[] for _ in runs]
     for turn in range(max(run.rounds for run in runs)):
         trees = {r: Tree.empty(run.depth) for r, run in enumerate(runs) if turn < run.rounds}
@@ -227,7 +252,7 @@ def train_together(rows: DataFrame, features: list[str], runs: list[Run], fills:
             if before:
                 before.unpersist()
                 before = None
-        before, state = state, state.map(lambda block, trees=trees: _add_trees(block, trees, runs, fill_bins)).persist(StorageLevel.MEMORY_AND_DISK)
+        before, state = state, state.mapPartitions(lambda parts, trees=trees: _add_trees(parts, trees, runs, fill_bins)).persist(StorageLevel.MEMORY_AND_DISK)
         if turn % ROUNDS_PER_CHECKPOINT == ROUNDS_PER_CHECKPOINT - 1:
             state.checkpoint()
         for r, tree in trees.items():
@@ -236,7 +261,7 @@ def train_together(rows: DataFrame, features: list[str], runs: list[Run], fills:
     def left_out(block: Block) -> Iterator[tuple[int, list[float], list[float]]]:
         for r, run in enumerate(runs):
             own = block.fold == (-1 if run.fold is None else run.fold)
-            yield r, block.scores[r][own].tolist(), block.label[own].tolist()
+            yield r, block.scores[r][own].tolist(), block.label[own].astype(float).tolist()
 
     models = [BoostedTrees.of(features, trees, cuts) for trees in done]
     scored = spark.createDataFrame(state.flatMap(left_out), "run int, score array<double>, label array<double>", verifySchema=False)
@@ -260,9 +285,16 @@ class BoostedTrees(Model, DefaultParamsReadable, DefaultParamsWritable):
         stored = [[t.feature.tolist(), [above[f][s] for f, s in zip(t.feature, t.split)], t.value.round(9).tolist()] for t in trees]
         return cls(inputCols=list(features), trees=json.dumps(stored))
 
+    @staticmethod
+    def chance_of(score: np.ndarray) -> np.ndarray:
+        """The chance of a positive label, given the sum of a row's leaf values."""
+        return 1 / (1 + np.exp(-score))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         trees = [(np.array(f), np.array([np.inf if s is None else s for s in split]), np.array(v)) for f, split, v in json.loads(self.getOrDefault(self.trees))]
 
+        chance_of = self.chance_of
+
         @F.pandas_udf("double")
         def positive(*columns: pd.Series) -> pd.Series:
             x = np.column_stack([c.to_numpy(dtype=float) for c in columns])
@@ -272,7 +304,7 @@ class BoostedTrees(Model, DefaultParamsReadable, DefaultParamsWritable):
                 for _ in range(int(np.log2(len(value)))):
                     node = 2 * node + 1 + (x[rows, feature[node]] > split[node])
                 score += value[node - len(feature)]
-            return pd.Series(1 / (1 + np.exp(-score)))
+            return pd.Series(chance_of(score))
 
         # Marked as if by chance, so that Spark keeps it in a step of its own and runs it once.
         chance = positive.asNondeterministic()(*[F.col(c).cast("double") for c in self.getOrDefault(self.inputCols)])

@@ -266,6 +266,16 @@ def test_training_uses_all_cores_for_rows_of_one_part(spark, monkeypatch):
     assert parts == [2, 2]
 
 
+def test_training_rows_are_stored_in_small_parts(spark):
+    """Made-up rows; parts of many megabytes take several times as long to reach Python."""
+    from tablelens.operators.boosting import binned
+
+    rows = spark.range(20_000).select("id", (F.col("id") % 97).cast("double").alias("a"), (F.col("id") % 2).alias("label"), F.lit(0).alias("fold"))
+    _, state = binned(rows, ["a"], 40, 1)
+    sizes = state.map(lambda part: (len(part.label), part.scores.nbytes)).collect()
+    assert sum(n for n, _ in sizes) == 20_000 and max(size for _, size in sizes) <= 200_000
+
+
 def test_medians_of_parts(spark):
     """Made-up values with ties, nulls and a column without values, against Python's median."""
     from statistics import median
