@@ -62,7 +62,7 @@ def published_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 def forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The random forest, fitted on the training applicants."""
     train, _ = labelled_split(spark, data_dir)
-    return _once(train, "forest", lambda: modeling.fit_model(train, modeling.random_forest()))
+    return _once(train, "forest", lambda: modeling.fit_forest(train, "applicant_id")[0])
 
 
 def searched_boosting(spark: SparkSession, data_dir: str) -> tuple[dict[str, PipelineModel], dict[str, list[float]]]:
@@ -262,10 +262,10 @@ def selected_model(spark: SparkSession, data_dir: str, out_path: str | None = No
 
     def select() -> tuple[str, dict[str, PipelineModel]]:
         boosted, aucs = searched_boosting(spark, data_dir)
+        forest, forest_aucs = modeling.fit_forest(train, "applicant_id", k=5)
         _, tuned = modeling.best_of({name: aucs[name] for name in modeling.grid()})
-        models = {"boosted_default": boosted["boosted_default"], "boosted_tuned": boosted[tuned], "forest": forest_model(spark, data_dir)}
-        forest = modeling.cross_validate(train, modeling.random_forest(), "applicant_id")
-        _, winner = modeling.best_of({"boosted_tuned": aucs[tuned], "boosted_default": aucs["boosted_default"], "forest": [forest] if forest else []})
+        models = {"boosted_default": boosted["boosted_default"], "boosted_tuned": boosted[tuned], "forest": forest}
+        _, winner = modeling.best_of({"boosted_tuned": aucs[tuned], "boosted_default": aucs["boosted_default"], "forest": forest_aucs})
         path = work_path(spark, "credit_model")
         models[winner].write().save(path)
         return path, models

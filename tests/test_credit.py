@@ -276,6 +276,29 @@ def test_training_rows_are_stored_in_small_parts(spark):
     assert sum(n for n, _ in sizes) == 20_000 and max(size for _, size in sizes) <= 200_000
 
 
+def test_forest_learns_from_other_folds_only(spark, monkeypatch):
+    """Made-up rows: the labels of fold 1 are turned around in one of two tables, which must not matter to its forest."""
+    from tablelens import session
+    from tablelens.operators.boosting import binned, bins_of
+    from tablelens.operators.forest import train_forest
+
+    columns = [((F.xxhash64("id", F.lit(i)) % 1000) / 1000.0).alias(f) for i, f in enumerate("abc")]
+    rows = spark.range(4000).select("id", *columns, (F.col("id") % 4).alias("fold")).withColumn("label", (F.col("a") > F.col("b")).cast("int"))
+    turned = rows.withColumn("label", F.when(F.col("fold") == 1, 1 - F.col("label")).otherwise(F.col("label")))
+
+    def forest(df, fold):
+        cuts, state = binned(df, ["a", "b", "c"], 0, 5)
+        return train_forest(state, ["a", "b", "c"], cuts, bins_of([0.0] * 3, cuts), fold, trees=10, depth=5)
+
+    grown = lambda df, fold: (model := forest(df, fold)).getOrDefault(model.trees)
+    alone = grown(rows, 1)
+    assert grown(turned, 1) == alone and grown(turned, None) != grown(rows, None)
+    monkeypatch.setattr(session, "ROWS_PER_BLOCK", 600)
+    assert grown(rows, 1) == alone
+    scored = forest(rows, 1).transform(rows.where("fold = 1")).select(modeling.prob_good().alias("p"), "label")
+    assert modeling.roc_auc(scored, "p", "label").first()["auc"] > 0.95
+
+
 def test_medians_of_parts(spark):
     """Made-up values with ties, nulls and a column without values, against Python's median."""
     from statistics import median
