@@ -268,6 +268,14 @@ def test_survival_model_laws(spark, sf001):
         assert max(own, key=lambda r: r.importance).factor == "Sex"
 
 
+def test_survival_model_after_an_observed_query(spark, sf0001):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
+    assert len(pj.run_survival_model(spark, sf0001).collect()) == 14
+
+
 def test_shuffling_keeps_every_row_once(spark, monkeypatch):
     from tablelens.operators import survival
 
